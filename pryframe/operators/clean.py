@@ -8,6 +8,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pryframe.functions.nulls import nan_to_null
 from pryframe.operators.quantiles import exact_median
@@ -158,3 +159,65 @@ def latest_unique_delivery(df: DataFrame, key: str, order_col: str) -> DataFrame
     row = F.struct(*[_c(c) for c in cols])
     g = top.groupBy(_c(key).alias("_key")).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
     return g.where(F.col("_a").eqNullSafe(F.col("_b"))).select("_a.*")
+
+
+def column_decisions(df: DataFrame) -> DataFrame:
+    """Which columns carry no information: at most one distinct value ('constant'), or a
+    non-numeric column whose distinct count equals the row count ('identifier').
+
+    Integer, floating and boolean columns count as numeric, so a unique numeric
+    column is kept.  Distinct counts skip NULLs and the row count does not, so a
+    unique text column with one NULL is kept too.
+    """
+    from pryframe.operators.profile import distinct_counts
+
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.BooleanType))}
+    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    d = distinct_counts(df).crossJoin(F.broadcast(rows))
+    is_num = F.col("column_name").isin(*numeric) if numeric else F.lit(False)
+    const = F.col("distinct") <= 1
+    ident = ~is_num & (F.col("distinct") == F.col("rows"))
+    return d.select(
+        "position", "column_name", "distinct", "rows",
+        (const | ident).alias("dropped"),
+        F.when(const, F.lit("constant")).when(ident, F.lit("identifier")).alias("reason"),
+    )
+
+
+def drop_uninformative(df: DataFrame) -> DataFrame:
+    """Drop the columns ``column_decisions`` marks, keeping table order.
+
+    The output schema depends on the data, so this runs one job and brings one row
+    per column (never row-level data) to the driver.
+    """
+    dropped = {r["column_name"] for r in column_decisions(df).where("dropped").select("column_name").collect()}
+    return df.select(*[_c(c) for c in df.columns if c not in dropped])
+
+
+def bin_rare_categories(
+    df: DataFrame, cols: Sequence[str], threshold: float = 0.05, other: str = "Other"
+) -> DataFrame:
+    """Replace values whose share of a column's non-null rows is strictly below
+    ``threshold`` by ``other``; NULLs stay.
+
+    At most ``1 / threshold`` values per column are frequent, so the frequent-value
+    lists form one small row that is broadcast to every row.
+    """
+    cols = list(cols)
+    if not cols:
+        return df
+    from pryframe.operators.profile import category_frequencies
+
+    freq = category_frequencies(df, cols)
+    keep = freq.where(F.col("percent") >= 100.0 * threshold)
+    lists = keep.groupBy().agg(
+        *[F.collect_list(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_keep{i}") for i, c in enumerate(cols)]
+    )
+    j = df.crossJoin(F.broadcast(lists))
+    out = j.withColumns(
+        {
+            c: F.when(_c(c).isNull() | F.array_contains(F.col(f"_keep{i}"), _c(c)), _c(c)).otherwise(F.lit(other))
+            for i, c in enumerate(cols)
+        }
+    )
+    return out.drop(*[f"_keep{i}" for i in range(len(cols))])
