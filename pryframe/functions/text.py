@@ -30,3 +30,48 @@ def value_text(c: Column, dt: T.DataType) -> Column:
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, CR, LF); ``trim`` removes only spaces."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+# Accepted date-time spellings: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, MM/dd/yyyy.
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+_US = r"^(\d{2})/(\d{2})/(\d{4})$"
+
+
+def parse_datetime(c: Column) -> Column:
+    """Parse trimmed text in the accepted spellings to ``timestamp_ntz``; anything else,
+    including impossible dates such as 2025-13-45, is NULL."""
+    s = strip_ws(c)
+
+    def part(pattern: str, i: int) -> Column:
+        return F.regexp_extract(s, pattern, i)
+
+    def num(pattern: str, i: int, default: int = 0) -> Column:
+        v = part(pattern, i)
+        return F.when(v == "", F.lit(default)).otherwise(v.cast("int"))
+
+    iso = F.try_make_timestamp_ntz(
+        num(_ISO, 1), num(_ISO, 2), num(_ISO, 3), num(_ISO, 4), num(_ISO, 5), num(_ISO, 6).cast("decimal(16,6)")
+    )
+    us = F.try_make_timestamp_ntz(num(_US, 3), num(_US, 1), num(_US, 2), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    return F.when(s.rlike(_ISO), iso).when(s.rlike(_US), us)
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def whole_days_between(start: Column, end: Column) -> Column:
+    """floor((end - start) in days), counting whole 24-hour periods; negative allowed."""
+
+    return F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(DAY_MICROS)).cast("bigint")
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` wall-clock value,
+    independent of the session time zone."""
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (
+        F.unix_date(F.to_date(c)).cast("bigint") * F.lit(DAY_MICROS)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (seconds * 1_000_000).cast("bigint")
+    )

@@ -149,16 +149,21 @@ def median_split(df: DataFrame, column: str, name: str) -> DataFrame:
 def latest_unique_delivery(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the row with the latest ``order_col``.
 
-    Rows equal in every column count once.  When several different rows share the
-    latest value, the key is dropped.  The group's rows are streamed through one
-    window and a sort aggregate, so a hot key spills instead of failing.
+    Rows equal in every column count once.  When different rows share the latest
+    value, the key is dropped.  One aggregate finds, per key, the largest and the
+    smallest whole row among those at the latest value (ordering by ``order_col``
+    first, and by its negation for the smallest); the key is kept when the two are
+    equal.  Both aggregates combine map-side, so a hot key never gathers in one task.
     """
     cols = df.columns
-    w = Window.partitionBy(_c(key))
-    top = df.withColumn("_mx", F.max(_c(order_col)).over(w)).where(_c(order_col) == F.col("_mx"))
     row = F.struct(*[_c(c) for c in cols])
-    g = top.groupBy(_c(key).alias("_key")).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
-    return g.where(F.col("_a").eqNullSafe(F.col("_b"))).select("_a.*")
+    ts = _c(order_col)
+    order_num = F.unix_micros(ts.cast("timestamp")) if isinstance(df.schema[order_col].dataType, (T.TimestampType, T.TimestampNTZType)) else ts
+    g = df.groupBy(_c(key).alias("_key")).agg(
+        F.max(F.struct(order_num.alias("o"), row.alias("r"))).alias("_hi"),
+        F.min(F.struct((-order_num).alias("o"), row.alias("r"))).alias("_lo"),
+    )
+    return g.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select("_hi.r.*")
 
 
 def column_decisions(df: DataFrame) -> DataFrame:
