@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pryframe.functions.nested import (
     entry_value,
@@ -334,7 +335,7 @@ def speed_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return linregress(_entities(spark, data_dir))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t975(df):
     from pryframe.functions.stats import t_quantile
 
@@ -412,3 +413,12 @@ def bootstrap_band(e: DataFrame, points: int = 100, replicates: int = BOOTSTRAP_
 
 def speed_weight_band_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_band(_entities(spark, data_dir))
+
+
+def entity_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the entity table as CSV, read it back and compare counts and the stat total."""
+    from pryframe.sources.csv import roundtrip_check
+    from pryframe.sources.workspace import work_path
+
+    e = _entities(spark, data_dir)
+    return roundtrip_check(e, path or work_path(spark, "entities_csv"), "total_base_stats")

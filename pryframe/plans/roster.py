@@ -148,3 +148,46 @@ def roster_rare_binning(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "value", "n", share.alias("share"), (share < RARE_SHARE).alias("binned"),
         F.when(share < RARE_SHARE, F.lit("Other")).otherwise(F.col("value")).alias("result"),
     )
+
+
+# Reference SQL (DuckDB dialect) for checking several of these jobs on the same table.
+_ROSTER_COLUMNS = [
+    ("row_index", "bigint"), ("player_code", "string"), ("player", "string"), ("position", "string"),
+    ("team", "string"), ("salary", "double"), ("age", "bigint"), ("height_in", "double"), ("games", "bigint"),
+    ("is_rookie", "bigint"), ("active", "boolean"), ("season", "string"), ("notes", "string"),
+    ("updated_at", "timestamp"),
+]
+_NUMERIC = [c for c, t in _ROSTER_COLUMNS if t in ("bigint", "double")]
+
+
+def _v(c: str, t: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if t == "double" else c
+
+
+ROSTER_MISSING_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({_v(c, t)}) AS missing, count({_v(c, t)}) AS present FROM roster"
+    for c, t in _ROSTER_COLUMNS
+)
+
+ROSTER_DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {_v(c, t)}) AS distinct FROM roster" for c, t in _ROSTER_COLUMNS
+)
+
+ROSTER_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, "
+    f"quantile_cont(v, 0.75) AS q3, max(v) AS max FROM (SELECT CAST({_v(c, t)} AS DOUBLE) AS v FROM roster)"
+    for c, t in _ROSTER_COLUMNS if c in _NUMERIC
+)
+
+POSITION_COUNTS_AFTER_RECODE_SQL = """
+SELECT CASE position WHEN 'PG-SG' THEN 'PG' WHEN 'SM-PF' THEN 'SF' ELSE position END AS position, count(*) AS n
+FROM roster GROUP BY 1
+"""
+
+TEAM_SALARY_LEADERBOARD_SQL = """
+WITH g AS (
+  SELECT team, count(*) AS players, avg(CASE WHEN isnan(salary) THEN NULL ELSE salary END) AS mean_salary
+  FROM roster WHERE team IS NOT NULL GROUP BY team)
+SELECT CAST(row_number() OVER (ORDER BY mean_salary DESC NULLS LAST, team) AS INTEGER) AS rank, team, players, mean_salary
+FROM g ORDER BY rank LIMIT 10
+"""

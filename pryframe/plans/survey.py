@@ -502,3 +502,99 @@ def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, v in enumerate(VARIABLES)
     ]
     return scores.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def survey_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the survey analysis and write its four result tables as CSV with headers.
+
+    Returns one row per table with the rows read back from what was written.
+    """
+    from pryframe.sources.csv import read_csv, write_csv
+    from pryframe.sources.workspace import work_path
+
+    base = out_dir or work_path(spark, "survey_report")
+    tables = {
+        "survey_summary_table": survey_summary_table(spark, data_dir),
+        "survey_correlation_matrix": survey_correlation_matrix(spark, data_dir),
+        "survey_performance_cohorts": survey_performance_cohorts(spark, data_dir),
+        "survey_regression_coefficients": survey_regression_coefficients(spark, data_dir),
+    }
+    counts = []
+    for name, df in tables.items():
+        path = f"{base}/{name}"
+        write_csv(df.coalesce(1), path)
+        counts.append(read_csv(spark, path, df.schema).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# Reference SQL (DuckDB dialect) for checking several of these jobs on the same tables.
+_SCORED = "WITH s AS (" + SURVEY_SCORES_SQL + ") "
+
+
+def _pairs_sql(pairs) -> str:
+    parts = []
+    for x, y in pairs:
+        parts.append(
+            f"SELECT '{x}' AS x, '{y}' AS y, regr_count({y}, {x}) AS n, regr_sxx({y}, {x}) AS sxx, "
+            f"regr_syy({y}, {x}) AS syy, regr_sxy({y}, {x}) AS sxy FROM s"
+        )
+    return " UNION ALL ".join(parts)
+
+
+SURVEY_CORRELATION_MATRIX_SQL = (
+    _SCORED + ", m AS (" + _pairs_sql([(a, b) for a in VARIABLES for b in VARIABLES]) + ") "
+    "SELECT x AS row_var, y AS col_var, n, "
+    "CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN greatest(-1.0, least(1.0, "
+    "CASE WHEN x = y THEN 1.0 ELSE sxy / sqrt(sxx * syy) END)) END AS r FROM m"
+)
+
+SURVEY_PERFORMANCE_COHORTS_SQL = _SCORED + " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{v}' AS variable, count(*) FILTER (WHERE Performance = 10) AS high_n, "
+    f"count(*) FILTER (WHERE Performance <= 8) AS low_n, avg({v}) FILTER (WHERE Performance = 10) AS high_mean, "
+    f"avg({v}) FILTER (WHERE Performance <= 8) AS low_mean, "
+    f"avg({v}) FILTER (WHERE Performance = 10) - avg({v}) FILTER (WHERE Performance <= 8) AS difference FROM s"
+    for i, v in enumerate(COHORT_VARIABLES)
+)
+
+
+def _band_sql(col: str, rating: bool) -> str:
+    edges, labels = (RATING_EDGES, RATING_LABELS) if rating else (SCORE_EDGES, SCORE_LABELS)
+    whens = " ".join(
+        f"WHEN {col} > {lo} AND {col} <= {hi} THEN '{lbl}'" for lo, hi, lbl in zip(edges[:-1], edges[1:], labels)
+    )
+    return f"CASE {whens} END"
+
+
+PERFORMANCE_WILLINGNESS_CROSSTAB_SQL = (
+    _SCORED + ", b AS (SELECT " + _band_sql("Performance", True) + " AS performance_band, "
+    + _band_sql("WillingnessFuture", False) + " AS willingness_band FROM s), "
+    "p AS (SELECT * FROM (VALUES " + ", ".join(f"('{x}')" for x in RATING_LABELS) + ") t(performance_band)), "
+    "w AS (SELECT * FROM (VALUES " + ", ".join(f"('{x}')" for x in SCORE_LABELS) + ") t(willingness_band)) "
+    "SELECT p.performance_band, w.willingness_band, count(b.performance_band) AS n FROM p CROSS JOIN w "
+    "LEFT JOIN b ON b.performance_band = p.performance_band AND b.willingness_band = w.willingness_band "
+    "GROUP BY 1, 2"
+)
+
+GROWTH_BAND_CONDITIONS_SQL = (
+    _SCORED + ", b AS (SELECT *, " + _band_sql("Growth", False) + " AS band FROM s), "
+    "l AS (SELECT * FROM (VALUES " + ", ".join(f"('{x}')" for x in SCORE_LABELS) + ") t(band)) "
+    "SELECT l.band, count(b.band) AS n, " + ", ".join(f"avg(b.{c}) AS {c}" for c in CONDITIONS)
+    + " FROM l LEFT JOIN b ON b.band = l.band GROUP BY l.band"
+)
+
+TEAM_SURVEY_SUMMARY_SQL = (
+    _SCORED + "SELECT team_id, count(*) AS responses, count(DISTINCT respondent_id) AS respondents, "
+    + ", ".join(f"avg({v}) AS {v}" for v in VARIABLES) + " FROM s GROUP BY team_id"
+)
+
+SURVEY_TREND_LINES_SQL = (
+    _SCORED + ", m AS (" + " UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, regr_count({y}, {x}) AS n, regr_sxx({y}, {x}) AS sxx, "
+        f"regr_sxy({y}, {x}) AS sxy, regr_avgx({y}, {x}) AS mx, regr_avgy({y}, {x}) AS my FROM s"
+        for x, y in TREND_PAIRS
+    ) + ") SELECT x, y, n, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope, "
+    "CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept FROM m"
+)

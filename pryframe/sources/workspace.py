@@ -12,10 +12,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by the session."""
+    """The cluster-wide checkpoint folder named by the session.
+
+    When the session names none, the SQL warehouse folder (where the session keeps
+    its tables) is used and registered as the checkpoint folder.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pryframe_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
