@@ -20,41 +20,43 @@ from pryframe.functions.nulls import nan_to_null
 
 SPLIT_BLOCKS = 64
 SPLIT_ACCURACY = 10000
+# A group with more distinct values than this is ranked in SPLIT_BLOCKS blocks.
+BLOCK_DISTINCT = 100_000
 
 
 def _q(i: int) -> str:
     return f"_q{i}"
 
 
-def value_ranks(
-    df: DataFrame, value: str, keys: Sequence[str] = (), blocks: int = SPLIT_BLOCKS
-) -> DataFrame:
-    """Distinct non-null values per key with their 0-based rank span and the group size.
-
-    Returns ``keys..., _v, _w, _lo, _hi, _n``: value, its row count, the first and last
-    0-based rank it occupies among the sorted non-null values of its group, and the
-    group's non-null count.
-    """
-    keys = list(keys)
+def _frequencies(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     v = F.col(f"`{value}`").cast("double")
-    freq = (
+    return (
         df.select(*[F.col(f"`{k}`") for k in keys], nan_to_null(v).alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_w"))
     )
+
+
+def _with_sizes(freq: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach each group's non-null count ``_n`` and distinct count ``_d``."""
+    sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    if keys:
+        return freq.join(sizes, on=keys, how="inner")
+    # One row of group sizes: a proven-size broadcast.
+    return freq.crossJoin(F.broadcast(sizes))
+
+
+def _blocked_ranks(freq: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+    """Rank spans of the values of ``freq`` (with ``_n``) per group, ranking each group in blocks."""
     fractions = [i / blocks for i in range(1, blocks)]
-    cuts = freq.groupBy(*keys).agg(
-        F.percentile_approx("_v", fractions, SPLIT_ACCURACY).alias("_cuts"),
-        F.sum("_w").alias("_n"),
-    )
+    cuts = freq.groupBy(*keys).agg(F.percentile_approx("_v", fractions, SPLIT_ACCURACY).alias("_cuts"))
     if keys:
         blocked = freq.join(cuts, on=keys, how="inner")
     else:
-        # One row of split points: a proven-size broadcast.
         blocked = freq.crossJoin(F.broadcast(cuts))
     blocked = blocked.withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))
+        "_b", F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))), F.lit(0))
     ).drop("_cuts")
     in_block = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -62,12 +64,8 @@ def value_ranks(
     ranked = blocked.withColumn("_cin", F.sum("_w").over(in_block))
     block_totals = ranked.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
     # One row per (group, block): small, ordered by block within its group.
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = block_totals.withColumn(
-        "_off", F.coalesce(F.sum("_bw").over(before), F.lit(0))
-    ).drop("_bw")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_totals.withColumn("_off", F.coalesce(F.sum("_bw").over(before), F.lit(0))).drop("_bw")
     out = ranked.join(offsets, on=[*keys, "_b"], how="inner")
     return out.select(
         *keys,
@@ -79,22 +77,50 @@ def value_ranks(
     )
 
 
+def value_ranks(
+    df: DataFrame, value: str, keys: Sequence[str] = (), blocks: int = SPLIT_BLOCKS
+) -> DataFrame:
+    """Distinct non-null values per key with their 0-based rank span and the group size.
+
+    Returns ``keys..., _v, _w, _lo, _hi, _n``: value, its row count, the first and last
+    0-based rank it occupies among the sorted non-null values of its group, and the
+    group's non-null count.
+    """
+    keys = list(keys)
+    freq = _frequencies(df, value, keys)
+    return _blocked_ranks(_with_sizes(freq, keys).drop("_d"), keys, blocks)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    blocks: int = SPLIT_BLOCKS,
+    block_distinct: int | None = None,
 ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per key group.
 
     Position ``p * (n - 1)`` in the sorted non-null values (NaN counts as null), as
-    pandas ``quantile`` and Spark ``percentile`` define it.  Returns ``keys..., n,
-    <name>...``; groups with no values do not appear.
+    pandas ``quantile`` and Spark ``percentile`` define it.  Groups with at most
+    ``block_distinct`` distinct values are finished by Spark's exact ``percentile``
+    weighted by the frequency table, whose buffer holds only those distinct values;
+    larger groups are ranked in blocks.  When no group is large, adaptive execution
+    finds the blocked branch empty and skips it.  Returns ``keys..., n, <name>...``;
+    groups with no values do not appear.
     """
     keys = list(keys)
+    limit = BLOCK_DISTINCT if block_distinct is None else block_distinct
     names = list(names) if names is not None else [_q(i) for i in range(len(probs))]
-    ranks = value_ranks(df, value, keys)
+    sized = _with_sizes(_frequencies(df, value, keys), keys)
+
+    small = sized.where(F.col("_d") <= limit).groupBy(*keys).agg(
+        F.first("_n").alias("n"), F.percentile("_v", [float(p) for p in probs], "_w").alias("_qs")
+    )
+    small = small.select(*keys, "n", *[F.get("_qs", i).alias(names[i]) for i in range(len(probs))])
+
+    ranks = _blocked_ranks(sized.where(F.col("_d") > limit).drop("_d"), keys, blocks)
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("_n") - 1)
@@ -102,8 +128,10 @@ def exact_quantiles(
         aggs.append(F.max(F.when((F.col("_lo") <= k0) & (k0 <= F.col("_hi")), F.col("_v"))).alias(f"_a{i}"))
         aggs.append(F.max(F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col("_v"))).alias(f"_b{i}"))
         aggs.append(F.max(h - k0).alias(f"_f{i}"))
-    g = ranks.groupBy(*keys).agg(*aggs)
-    return g.select(
+    big = ranks.groupBy(*keys).agg(*aggs)
+    if not keys:
+        big = big.where(F.col("n").isNotNull())
+    big = big.select(
         *keys,
         "n",
         *[
@@ -111,6 +139,7 @@ def exact_quantiles(
             for i in range(len(probs))
         ],
     )
+    return small.unionByName(big)
 
 
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "median") -> DataFrame:

@@ -113,11 +113,19 @@ def unique_attempts(fetches: DataFrame) -> DataFrame:
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:
-    """Outcome of each request (run_id, resource, url): attempts, final status, success, exhaustion."""
-    a = unique_attempts(fetches)
+    """Outcome of each request (run_id, resource, url): attempts, final status, success, exhaustion.
+
+    Whether a body parses is decided row by row before any shuffle, so response
+    bodies never travel; only small columns reach the dedup and the aggregate.
+    """
+    slim = fetches.select(
+        "fetch_id", "run_id", "resource", "url", "attempt", "status", "error", "fetched_at",
+        is_json_object(F.col("body")).alias("parsed"),
+    )
+    a = unique_attempts(slim)
     g = a.groupBy("run_id", "resource", "url").agg(
         F.count_distinct("attempt").cast("int").alias("attempts"),
-        F.max_by(F.struct("status", "error", "body"), F.struct("attempt", "fetch_id")).alias("final"),
+        F.max_by(F.struct("status", "error", "parsed"), F.struct("attempt", "fetch_id")).alias("final"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
@@ -126,7 +134,7 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
         "run_id", "resource", "url", "attempts",
         final_status.alias("final_status"),
         F.col("final.error").alias("error"),
-        ((final_status == 200) & is_json_object(F.col("final.body"))).alias("succeeded"),
+        ((final_status == 200) & F.col("final.parsed")).alias("succeeded"),
         (final_status.isin(*RETRYABLE) & (F.col("attempts") >= MAX_ATTEMPTS)).alias("exhausted"),
         "first_at", "last_at",
     )

@@ -13,13 +13,15 @@ from pryframe.operators import correlation, profile, regression
 from pryframe.operators.quantiles import exact_quantiles, value_ranks
 
 
-def test_exact_quantiles_match_numpy_with_hot_group(spark):
+@pytest.mark.parametrize("block_distinct", [None, 50])
+def test_exact_quantiles_match_numpy_with_hot_group(spark, block_distinct):
     rng = np.random.default_rng(7)
     rows = [("hot", float(v)) for v in rng.normal(size=3000).round(2)]
     rows += [("cold", float(v)) for v in rng.integers(0, 5, size=40)]
     rows += [("one", 3.5), ("nan", float("nan")), ("hot", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r["k"]: r for r in exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["k"]).collect()}
+    q = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["k"], blocks=8, block_distinct=block_distinct)
+    got = {r["k"]: r for r in q.collect()}
     assert "nan" not in got
     for k in ["hot", "cold", "one"]:
         vals = np.array([v for kk, v in rows if kk == k and v is not None and not math.isnan(v)])
