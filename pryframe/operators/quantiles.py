@@ -116,7 +116,7 @@ def exact_quantiles(
     sized = _with_sizes(_frequencies(df, value, keys), keys)
 
     small = sized.where(F.col("_d") <= limit).groupBy(*keys).agg(
-        F.first("_n").alias("n"), F.percentile("_v", [float(p) for p in probs], "_w").alias("_qs")
+        F.first("_n").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_qs")
     )
     small = small.select(*keys, "n", *[F.get("_qs", i).alias(names[i]) for i in range(len(probs))])
 
