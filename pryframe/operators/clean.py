@@ -146,24 +146,38 @@ def median_split(df: DataFrame, column: str, name: str) -> DataFrame:
     )
 
 
-def latest_unique_delivery(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per key: the row with the latest ``order_col``.
+def unique_delivery_aggs(df: DataFrame, order_col: str) -> list[Column]:
+    """Per-key aggregates that find the rows at the latest ``order_col``.
 
-    Rows equal in every column count once.  When different rows share the latest
-    value, the key is dropped.  One aggregate finds, per key, the largest and the
-    smallest whole row among those at the latest value (ordering by ``order_col``
-    first, and by its negation for the smallest); the key is kept when the two are
-    equal.  Both aggregates combine map-side, so a hot key never gathers in one task.
+    ``_hi`` is the largest and ``_lo`` the smallest whole row among those at the
+    latest value (ordering by ``order_col`` first, and by its negation for the
+    smallest).  Both are plain ``max``/``min`` buffers, so they combine map-side in a
+    batch and are kept per key in a stream's state store.
     """
-    cols = df.columns
-    row = F.struct(*[_c(c) for c in cols])
+    row = F.struct(*[_c(c) for c in df.columns])
     ts = _c(order_col)
     order_num = F.unix_micros(ts.cast("timestamp")) if isinstance(df.schema[order_col].dataType, (T.TimestampType, T.TimestampNTZType)) else ts
-    g = df.groupBy(_c(key).alias("_key")).agg(
+    return [
         F.max(F.struct(order_num.alias("o"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-order_num).alias("o"), row.alias("r"))).alias("_lo"),
-    )
-    return g.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select("_hi.r.*")
+    ]
+
+
+def pick_unique_delivery(extremes: DataFrame) -> DataFrame:
+    """Rows of ``unique_delivery_aggs`` whose latest row is unique, as the original columns."""
+    return extremes.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select("_hi.r.*")
+
+
+def latest_unique_delivery(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per key: the row with the latest ``order_col``.
+
+    Rows equal in every column count once.  When different rows share the latest
+    value, the key is dropped: the largest and the smallest whole row at the latest
+    value differ.  Both aggregates combine map-side, so a hot key never gathers in
+    one task.
+    """
+    g = df.groupBy(_c(key).alias("_key")).agg(*unique_delivery_aggs(df, order_col))
+    return pick_unique_delivery(g)
 
 
 def column_decisions(df: DataFrame) -> DataFrame:

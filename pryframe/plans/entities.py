@@ -23,7 +23,9 @@ from pryframe.functions.nested import (
 )
 from pryframe.functions.stats import pearson_from, t_pvalue_from
 from pryframe.operators import clean, groups
-from pryframe.sources.parquet import load_table
+from pryframe.sources.parquet import load_table, table_glob
+from pryframe.sources.workspace import work_path
+from pryframe.streaming import upsert
 
 LISTING_SCHEMA = "count bigint, next string, previous string, results array<struct<name: string, url: string>>"
 
@@ -170,23 +172,32 @@ def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- entity table
 
 
+def latest_body_aggs(good: Column) -> list[Column]:
+    """``detail`` and ``species``: the latest body of each resource among rows where
+    ``good`` holds, by fetched_at then fetch_id (NULL when there is none)."""
+
+    def latest(res: str) -> Column:
+        pick = good & (F.col("resource") == res)
+        return F.max_by(F.when(pick, F.col("body")), F.when(pick, F.struct("fetched_at", "fetch_id"))).alias(res)
+
+    return [latest("detail"), latest("species")]
+
+
+def good_body() -> Column:
+    """Status 200 with a body that parses as a JSON object."""
+    return (F.col("status") == 200) & is_json_object(F.col("body"))
+
+
 def latest_good_bodies(fetches: DataFrame) -> DataFrame:
     """Per entity id: the latest good detail and species bodies (NULL when none).
 
-    Good means status 200 with a body that parses as a JSON object; latest is by
-    fetched_at, then fetch_id.  The aggregate is partial on the map side, so an
-    entity polled continuously still reaches the shuffle as one row per partition.
+    The aggregate is partial on the map side, so an entity polled continuously
+    still reaches the shuffle as one row per partition.
     """
-    good = fetches.where((F.col("status") == 200) & is_json_object(F.col("body")))
-    keyed = good.select(
+    keyed = fetches.where(good_body()).select(
         url_trailing_id(F.col("url")).alias("entity_id"), "resource", "body", "fetched_at", "fetch_id"
     ).where(F.col("entity_id").isNotNull())
-
-    def latest(res: str):
-        mine = F.col("resource") == res
-        return F.max_by(F.when(mine, F.col("body")), F.when(mine, F.struct("fetched_at", "fetch_id")))
-
-    return keyed.groupBy("entity_id").agg(latest("detail").alias("detail"), latest("species").alias("species"))
+    return keyed.groupBy("entity_id").agg(*latest_body_aggs(F.lit(True)))
 
 
 def entities_seen(fetches: DataFrame) -> DataFrame:
@@ -272,6 +283,38 @@ def write_entity_table(entities: DataFrame, rejects: DataFrame, table_path: str,
     rejects.write.mode("overwrite").parquet(quarantine_path)
 
 
+def start_entity_stream(fetches: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True):
+    """Keep each entity's latest good detail and species bodies current as attempts stream in.
+
+    Every attempt with a readable id updates its entity, so entities that never get
+    a good body are known too and end up in the quarantine.
+    """
+    keyed = fetches.select(
+        url_trailing_id(F.col("url")).alias("entity_id"), "resource", "body", "fetched_at", "fetch_id",
+        good_body().alias("good"),
+    ).where(F.col("entity_id").isNotNull())
+    return upsert.start_keyed_upsert(
+        keyed, ["entity_id"], latest_body_aggs(F.col("good")), log_path, checkpoint_path, available_now
+    )
+
+
+def entity_tables_from_log(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """The entity table and its quarantine ``(entity_id, reason)`` as maintained by the stream."""
+    flat = flatten_entities(upsert.current_rows(spark, log_path, ["entity_id"]))
+    entities = flat.where(F.col("reason").isNull()).select(*ENTITY_COLUMNS)
+    rejects = flat.where(F.col("reason").isNotNull()).select(F.col("id").alias("entity_id"), "reason")
+    return entities, rejects
+
+
+def entity_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole fetch log through the entity upsert and return the maintained table."""
+    schema = load_table(spark, data_dir, "api_fetches").schema
+    base = work_path(spark, "entity_upsert_stream")
+    stream = upsert.file_stream(spark, table_glob(data_dir, "api_fetches"), schema)
+    start_entity_stream(stream, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return entity_tables_from_log(spark, f"{base}/log")[0]
+
+
 def top_entities_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _entities(spark, data_dir)
     top = groups.top_k(e, [F.col("total_base_stats").desc_nulls_last(), F.col("id").asc()], 10)

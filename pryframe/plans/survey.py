@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from pryframe.functions.stats import pearson_from
 from pryframe.operators import clean, correlation, regression
-from pryframe.sources.parquet import load_table
+from pryframe.sources.parquet import load_table, table_glob
+from pryframe.sources.workspace import work_path
+from pryframe.streaming import upsert
 
 # Valid range of each questionnaire item: 1-5 agreement items and 6-10 rating items.
 ITEM_SCALES = {
@@ -83,9 +85,8 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
-def score_responses(responses: DataFrame) -> DataFrame:
-    """One scored row per kept response (see module docstring)."""
-    kept = clean.latest_unique_delivery(responses, "response_id", "received_at")
+def score_kept(kept: DataFrame) -> DataFrame:
+    """Blank out-of-scale items and compute the eight scores of already deduplicated rows."""
     in_scale = kept.withColumns(
         {item: F.when(_c(item).between(lo, hi), _c(item)) for item, (lo, hi) in ITEM_SCALES.items()}
     )
@@ -95,6 +96,11 @@ def score_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def score_responses(responses: DataFrame) -> DataFrame:
+    """One scored row per kept response (see module docstring)."""
+    return score_kept(clean.latest_unique_delivery(responses, "response_id", "received_at"))
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_responses(load_table(spark, data_dir, "survey_responses"))
 
@@ -104,6 +110,34 @@ def survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir).drop("received_at")
 
 
+def start_score_stream(
+    responses: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True
+):
+    """Keep, per response_id, the extremes that decide its kept delivery, as a stream.
+
+    ``responses`` is a streaming read of raw survey rows.  The state per response is
+    the largest and smallest whole row at its latest ``received_at``; the scored
+    table is derived from the change log by ``scored_from_log``.
+    """
+    aggs = clean.unique_delivery_aggs(responses, "received_at")
+    return upsert.start_keyed_upsert(responses, ["response_id"], aggs, log_path, checkpoint_path, available_now)
+
+
+def scored_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The scored response table as maintained by ``start_score_stream``."""
+    extremes = upsert.current_rows(spark, log_path, ["response_id"])
+    return score_kept(clean.pick_unique_delivery(extremes)).drop("received_at")
+
+
+def survey_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every survey response through the keyed upsert and return the maintained table."""
+    schema = load_table(spark, data_dir, "survey_responses").schema
+    base = work_path(spark, "survey_score_stream")
+    stream = upsert.file_stream(spark, table_glob(data_dir, "survey_responses"), schema)
+    start_score_stream(stream, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return scored_from_log(spark, f"{base}/log")
+
+
 def summary_table(scores: DataFrame, variables=VARIABLES) -> DataFrame:
     """count, mean, sample std, min, max and range per variable, in one aggregate."""
     aggs = []
