@@ -315,6 +315,30 @@ def entity_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_tables_from_log(spark, f"{base}/log")[0]
 
 
+# Path of each resource under the API root, as in '<root>/creature/<id>/'.
+RESOURCE_PATHS = {"detail": "creature", "species": "creature-species"}
+
+
+def document_requests(listing: DataFrame) -> DataFrame:
+    """The detail and species URL of every listed entity with a readable id.
+
+    The API root is taken from the listed URL itself, so the listing decides where
+    documents are fetched from.  Returns ``entity_id, entity_name, resource, url``.
+    """
+    root = F.regexp_extract("url", r"^(.*?)/" + RESOURCE_PATHS["detail"] + r"/", 1)
+    keyed = listing.where(F.col("entity_id").isNotNull() & (root != "")).select(
+        "entity_id", "entity_name", root.alias("root")
+    ).dropDuplicates(["entity_id"])
+    per_resource = F.explode(F.array(*[
+        F.struct(F.lit(res).alias("resource"), F.concat(F.col("root"), F.lit(f"/{path}/"),
+                                                       F.col("entity_id").cast("string"), F.lit("/")).alias("url"))
+        for res, path in RESOURCE_PATHS.items()
+    ]))
+    return keyed.select("entity_id", "entity_name", per_resource.alias("r")).select(
+        "entity_id", "entity_name", "r.resource", "r.url"
+    )
+
+
 def top_entities_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _entities(spark, data_dir)
     top = groups.top_k(e, [F.col("total_base_stats").desc_nulls_last(), F.col("id").asc()], 10)
