@@ -56,6 +56,65 @@ RETRYABLE = [429, 500, 502, 503, 504]
 MAX_ATTEMPTS = 4
 
 
+# Reference SQL (DuckDB dialect) stating what the ingestion jobs return.
+_ID_SQL = "TRY_CAST(regexp_extract(regexp_replace({u}, '/+$', ''), '/([0-9]+)$', 1) AS BIGINT)"
+
+API_LISTING_INGEST_SQL = """
+WITH g AS (
+  SELECT * FROM api_list_pages
+  WHERE status = 200
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' ELSE false END),
+l AS (
+  SELECT page_offset, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_offset ORDER BY fetched_at DESC, page_fetch_id DESC) AS rn FROM g)
+  WHERE rn = 1),
+i AS (SELECT page_offset, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos, body FROM l),
+e AS (
+  SELECT page_offset, pos,
+    json_extract_string(body, '$.results[' || pos || '].name') AS entity_name,
+    json_extract_string(body, '$.results[' || pos || '].url') AS url
+  FROM i)
+SELECT page_offset, CAST(pos AS INTEGER) AS pos, page_offset + pos AS listed_rank, entity_name, url,
+  """ + _ID_SQL.format(u="url") + """ AS entity_id
+FROM e
+"""
+
+LISTING_ID_SUMMARY_SQL = (
+    "WITH e AS (" + API_LISTING_INGEST_SQL + ") SELECT count(*) AS listed, count(entity_id) AS with_id, "
+    "count(DISTINCT entity_id) AS distinct_ids, min(entity_id) AS min_id, max(entity_id) AS max_id, "
+    "CAST(sum(entity_id) AS DECIMAL(38,0)) AS sum_id FROM e"
+)
+
+API_FETCH_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_fetches),
+a AS (
+  SELECT run_id, resource, url, CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+    min(fetched_at) AS first_at, max(fetched_at) AS last_at
+  FROM d GROUP BY run_id, resource, url),
+f AS (
+  SELECT run_id, resource, url, status, error, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, resource, url ORDER BY attempt DESC, fetch_id DESC) AS rn FROM d)
+  WHERE rn = 1)
+SELECT a.run_id, a.resource, a.url, a.attempts, f.status AS final_status, f.error,
+  f.status = 200 AND CASE WHEN json_valid(f.body) THEN json_type(f.body) = 'OBJECT' ELSE false END AS succeeded,
+  f.status IN (429, 500, 502, 503, 504) AND a.attempts >= 4 AS exhausted,
+  a.first_at, a.last_at
+FROM a JOIN f USING (run_id, resource, url)
+"""
+
+FETCH_HEALTH_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_fetches)
+SELECT date_trunc('hour', fetched_at) AS hour, resource, count(*) AS attempts,
+  count_if(status = 200) AS ok,
+  count_if(status BETWEEN 400 AND 499 AND status <> 429) AS client_errors,
+  count_if(status = 429) AS throttled,
+  count_if(status BETWEEN 500 AND 599) AS server_errors,
+  count_if(coalesce(starts_with(error, 'ReadTimeout'), false)) AS timeouts,
+  count(DISTINCT """ + _ID_SQL.format(u="url") + """) AS distinct_entities
+FROM d GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- listing pages
 
 
@@ -70,6 +129,11 @@ def listing_rejects(pages: DataFrame) -> DataFrame:
     return pages.where(~good_listing_page(pages)).select("page_fetch_id", "page_offset", "status", "fetched_at")
 
 
+def listing_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing page requests that are not good copies, with their status."""
+    return listing_rejects(load_table(spark, data_dir, "api_list_pages"))
+
+
 def listing_entries(pages: DataFrame) -> DataFrame:
     """One row per listed entity from the latest good copy of each page."""
     good = pages.where(good_listing_page(pages))
@@ -339,6 +403,15 @@ def document_requests(listing: DataFrame) -> DataFrame:
     )
 
 
+def entity_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole fetch log through the entity upsert and return its quarantine."""
+    schema = load_table(spark, data_dir, "api_fetches").schema
+    base = work_path(spark, "entity_stream_quarantine")
+    stream = upsert.file_stream(spark, table_glob(data_dir, "api_fetches"), schema)
+    start_entity_stream(stream, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return entity_tables_from_log(spark, f"{base}/log")[1]
+
+
 def top_entities_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _entities(spark, data_dir)
     top = groups.top_k(e, [F.col("total_base_stats").desc_nulls_last(), F.col("id").asc()], 10)

@@ -191,3 +191,34 @@ WITH g AS (
 SELECT CAST(row_number() OVER (ORDER BY mean_salary DESC NULLS LAST, team) AS INTEGER) AS rank, team, players, mean_salary
 FROM g ORDER BY rank LIMIT 10
 """
+
+ROSTER_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max "
+    f"FROM (SELECT CAST({_v(c, t)} AS DOUBLE) AS v FROM roster)"
+    for c, t in _ROSTER_COLUMNS if c in _NUMERIC
+)
+
+ROSTER_MOMENTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, n, mean, std,
+      CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0.0 ELSE m3 / pow(m2, 1.5) * sqrt(n * (n - 1.0)) / (n - 2.0) END AS skew,
+      CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0.0
+           ELSE ((n + 1.0) * (m4 / (m2 * m2) - 3.0) + 6.0) * (n - 1.0) / ((n - 2.0) * (n - 3.0)) END AS kurt
+    FROM (
+      SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std,
+        avg(pow(v - mu, 2)) AS m2, avg(pow(v - mu, 3)) AS m3, avg(pow(v - mu, 4)) AS m4
+      FROM (SELECT CAST({_v(c, t)} AS DOUBLE) AS v, avg(CAST({_v(c, t)} AS DOUBLE)) OVER () AS mu FROM roster))"""
+    for c, t in _ROSTER_COLUMNS if c in _NUMERIC
+)
+
+ROSTER_BINARY_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, coalesce(bool_and(v IN (0, 1)), true) AS is_binary "
+    f"FROM (SELECT CAST({_v(c, t)} AS DOUBLE) AS v FROM roster WHERE {_v(c, t)} IS NOT NULL)"
+    for c, t in _ROSTER_COLUMNS if c in _NUMERIC
+)
+
+ROSTER_CATEGORY_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n, "
+    f"100.0 * count(*) / sum(count(*)) OVER () AS percent FROM roster WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c, t in _ROSTER_COLUMNS if t in ("string", "boolean")
+)

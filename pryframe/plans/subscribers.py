@@ -24,6 +24,90 @@ YES_NO = {"yes": 1, "no": 0}
 SMOOTHING_ALPHA = 0.3
 
 
+# Reference SQL (DuckDB dialect) stating what the subscriber jobs return.
+_KEPT_SQL = """
+d AS (SELECT DISTINCT * FROM subscribers),
+m AS (SELECT *, max(snapshot_at) OVER (PARTITION BY user_id) AS mx FROM d),
+t AS (SELECT * FROM m WHERE snapshot_at = mx),
+k AS (SELECT * FROM t WHERE user_id IN (SELECT user_id FROM t GROUP BY user_id HAVING count(*) = 1))
+"""
+
+SUBSCRIBER_FLAGS_SQL = "WITH " + _KEPT_SQL + """,
+f AS (
+  SELECT user_id,
+    CASE lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) WHEN 'female' THEN 0 WHEN 'male' THEN 1 ELSE -1 END AS gender_code,
+    CASE lower(regexp_replace(cancelled, '^\\s+|\\s+$', '', 'g')) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS cancelled_flag,
+    CASE lower(regexp_replace(rejoined, '^\\s+|\\s+$', '', 'g')) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS rejoined_flag
+  FROM k)
+SELECT *, CASE WHEN cancelled_flag = 1 AND rejoined_flag = 0 THEN 1 ELSE 0 END AS churn_risk FROM f
+"""
+
+_DATE_SQL = """CASE
+  WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({s}, '%Y-%m-%d')
+  WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({s}, '%Y-%m-%dT%H:%M:%S')
+  WHEN regexp_full_match({s}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime({s}, '%m/%d/%Y')
+END"""
+
+_USERS_SQL = _KEPT_SQL + """,
+u AS (
+  SELECT user_id,
+    nullif(upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')), '') AS country,
+    CASE WHEN age IS NULL OR isnan(age) OR age = 0 THEN NULL ELSE age END AS age,
+    regexp_replace(signup_date, '^\\s+|\\s+$', '', 'g') AS sd,
+    regexp_replace(last_active, '^\\s+|\\s+$', '', 'g') AS la,
+    plan, avg_watch_minutes
+  FROM k),
+med AS (SELECT country, count(*) AS users, count(age) AS with_age, median(age) AS median_age FROM u GROUP BY country),
+fills AS (SELECT med.*, coalesce(median_age, (SELECT median(age) FROM u)) AS fill_age FROM med)
+"""
+
+COUNTRY_AGE_MEDIANS_SQL = "WITH " + _USERS_SQL + """
+SELECT country, users, with_age, users - with_age AS missing_age, median_age, fill_age FROM fills
+"""
+
+SUBSCRIBER_CLEAN_SQL = "WITH " + _USERS_SQL + """,
+c AS (
+  SELECT u.user_id, u.country, u.age, CAST(trunc(coalesce(u.age, fills.fill_age)) AS BIGINT) AS age_filled,
+    """ + _DATE_SQL.format(s="u.sd") + """ AS signup_at,
+    """ + _DATE_SQL.format(s="u.la") + """ AS last_active_at,
+    u.plan, u.avg_watch_minutes
+  FROM u JOIN fills ON u.country IS NOT DISTINCT FROM fills.country)
+SELECT user_id, country, age, age_filled, signup_at, last_active_at,
+  CAST(floor(date_diff('microsecond', signup_at, last_active_at) / 86400000000.0) AS BIGINT) AS tenure_days,
+  plan, avg_watch_minutes
+FROM c
+"""
+
+CHURN_RATE_SQL = (
+    "WITH f AS (" + SUBSCRIBER_FLAGS_SQL + ") SELECT count(*) AS users, count_if(churn_risk = 1) AS at_risk, "
+    "CASE WHEN count(*) > 0 THEN count_if(churn_risk = 1) / count(*) END AS churn_rate FROM f"
+)
+
+CHURN_BY_COUNTRY_SQL = (
+    "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + "), f AS (" + SUBSCRIBER_FLAGS_SQL + ") "
+    "SELECT c.country, n.country_name, count(*) AS users, count_if(f.churn_risk = 1) AS at_risk, "
+    "count_if(f.churn_risk = 1) / count(*) AS churn_rate, avg(c.age_filled) AS mean_age, "
+    "avg(CASE WHEN NOT isnan(c.avg_watch_minutes) THEN c.avg_watch_minutes END) AS mean_watch "
+    "FROM c JOIN f USING (user_id) LEFT JOIN countries n ON c.country = n.country_code "
+    "GROUP BY c.country, n.country_name"
+)
+
+SIGNUP_COHORT_CHURN_SQL = (
+    "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + "), f AS (" + SUBSCRIBER_FLAGS_SQL + ") "
+    "SELECT CAST(date_trunc('month', c.signup_at) AS DATE) AS cohort, count(*) AS users, "
+    "count_if(f.churn_risk = 1) AS at_risk, count_if(f.churn_risk = 1) / count(*) AS churn_rate, "
+    "median(c.tenure_days) AS median_tenure "
+    "FROM c JOIN f USING (user_id) WHERE c.signup_at IS NOT NULL GROUP BY 1"
+)
+
+SUBSCRIBER_RECENCY_SQL = (
+    "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + ") SELECT user_id, "
+    "CAST(floor(date_diff('microsecond', last_active_at, (SELECT max(last_active_at) FROM c)) / 86400000000.0) AS BIGINT) "
+    "AS recency_days FROM c"
+)
+
+
 def latest_snapshots(subs: DataFrame) -> DataFrame:
     return clean.latest_unique_delivery(subs, "user_id", "snapshot_at")
 

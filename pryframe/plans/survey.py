@@ -632,3 +632,71 @@ SURVEY_TREND_LINES_SQL = (
     ) + ") SELECT x, y, n, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope, "
     "CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept FROM m"
 )
+
+SURVEY_STANDARDIZED_SCORES_SQL = (
+    _SCORED + "SELECT response_id, " + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS z_{c}"
+        for c in CONDITIONS
+    ) + " FROM s"
+)
+
+SURVEY_MEDIAN_HALVES_SQL = (
+    _SCORED + ", md AS (SELECT median(TeamCohesion) AS mt, median(PsychSafety) AS mp FROM s) "
+    "SELECT response_id, "
+    "CASE WHEN TeamCohesion IS NULL THEN NULL WHEN TeamCohesion < mt THEN 'low' ELSE 'high' END AS cohesion_half, "
+    "CASE WHEN PsychSafety IS NULL THEN NULL WHEN PsychSafety < mp THEN 'low' ELSE 'high' END AS safety_half, "
+    "PsychSafety * TeamCohesion AS ps_x_tc FROM s CROSS JOIN md"
+)
+
+_SCORED_WITH_RECEIVED = "WITH s AS (" + SURVEY_SCORES_SQL.replace(
+    "SELECT response_id, respondent_id, team_id, wave, submitted_at,",
+    "SELECT response_id, respondent_id, team_id, wave, submitted_at, received_at,",
+) + ") "
+
+WAVE_SCORE_TREND_SQL = (
+    _SCORED_WITH_RECEIVED + "SELECT wave, count(*) AS responses, "
+    "count_if(date_diff('microsecond', submitted_at, received_at) > 2 * 86400000000) AS late, "
+    + ", ".join(f"avg({v}) AS {v}" for v in VARIABLES) + " FROM s GROUP BY wave"
+)
+
+PSYCH_SAFETY_BAND_STATS_SQL = (
+    _SCORED + ", b AS (SELECT *, " + _band_sql("PsychSafety", False) + " AS band FROM s), "
+    "l AS (SELECT * FROM (VALUES " + ", ".join(f"('{x}')" for x in SCORE_LABELS) + ") t(band)) "
+    "SELECT l.band, avg(b.Learning) AS learning_mean, stddev_samp(b.Learning) AS learning_std, "
+    "count(b.Learning) AS learning_count, avg(b.SelfEfficacy) AS efficacy_mean, "
+    "stddev_samp(b.SelfEfficacy) AS efficacy_std, avg(b.Performance) AS performance_mean, "
+    "stddev_samp(b.Performance) AS performance_std FROM l LEFT JOIN b ON b.band = l.band GROUP BY l.band"
+)
+
+PERFORMANCE_WILLINGNESS_ROW_PERCENT_SQL = (
+    "WITH c AS (" + PERFORMANCE_WILLINGNESS_CROSSTAB_SQL + ") SELECT performance_band, willingness_band, n, "
+    "CASE WHEN sum(n) OVER (PARTITION BY performance_band) > 0 "
+    "THEN 100.0 * n / sum(n) OVER (PARTITION BY performance_band) END AS percent FROM c"
+)
+
+PSYCH_SAFETY_LIFT_SQL = (
+    "WITH st AS (" + PSYCH_SAFETY_BAND_STATS_SQL + "), "
+    "m AS (SELECT band, 'Learning' AS variable, learning_mean AS mean FROM st "
+    "UNION ALL SELECT band, 'SelfEfficacy', efficacy_mean FROM st), "
+    f"base AS (SELECT variable, mean AS baseline_mean FROM m WHERE band = '{SCORE_LABELS[0]}') "
+    "SELECT m.band, m.variable, m.mean, base.baseline_mean, "
+    "CASE WHEN m.mean IS NULL OR base.baseline_mean IS NULL OR base.baseline_mean = 0 THEN NULL "
+    "ELSE 100.0 * (m.mean - base.baseline_mean) / base.baseline_mean END AS lift_percent "
+    "FROM m JOIN base USING (variable)"
+)
+
+RESILIENCE_QUADRANTS_SQL = (
+    _SCORED + ", md AS (SELECT median(PsychSafety) AS mp, median(TeamCohesion) AS mt, count(*) AS total FROM s), "
+    "g AS (SELECT CASE WHEN PsychSafety < mp AND TeamCohesion < mt THEN 'vulnerable' "
+    "WHEN PsychSafety >= mp AND TeamCohesion >= mt THEN 'resilient' END AS grp, s.*, total FROM s CROSS JOIN md), "
+    "q AS (SELECT grp, count(*) AS n, count(*) / max(total) AS share, avg(Performance) AS Performance, "
+    "avg(Learning) AS Learning, avg(Growth) AS Growth, avg(WillingnessFuture) AS WillingnessFuture "
+    "FROM g WHERE grp IS NOT NULL GROUP BY grp), "
+    "l AS (SELECT * FROM (VALUES ('vulnerable'), ('resilient')) t(grp)), "
+    "q2 AS (SELECT l.grp, coalesce(q.n, 0) AS n, coalesce(q.share, 0.0) AS share, q.Performance, q.Learning, "
+    "q.Growth, q.WillingnessFuture FROM l LEFT JOIN q USING (grp)) "
+    "SELECT * FROM q2 UNION ALL SELECT 'gap', r.n - v.n, NULL, r.Performance - v.Performance, "
+    "r.Learning - v.Learning, r.Growth - v.Growth, r.WillingnessFuture - v.WillingnessFuture "
+    "FROM q2 r, q2 v WHERE r.grp = 'resilient' AND v.grp = 'vulnerable'"
+)
