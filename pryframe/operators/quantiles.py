@@ -7,6 +7,7 @@ accumulated within each block and offset by the totals of the earlier blocks, an
 only the values at the wanted ranks are kept.  No task ever holds more than one
 block of one group, so a group with a third of all rows is still spread out.
 The result is exact: the approximate split points only decide block borders.
+The frequency table is checkpointed under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.nulls import nan_to_null
+from pryframe.sources.workspace import shared_dir
 
 SPLIT_BLOCKS = 64
 SPLIT_ACCURACY = 10000
@@ -91,6 +93,12 @@ def value_ranks(
     return _blocked_ranks(_with_sizes(freq, keys).drop("_d"), keys, blocks)
 
 
+def _empty_result(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    fields = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys],
+                        "n bigint", *[f"`{n}` double" for n in names]])
+    return df.sparkSession.createDataFrame([], fields)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -103,23 +111,39 @@ def exact_quantiles(
     """Quantiles by linear interpolation between order statistics, per key group.
 
     Position ``p * (n - 1)`` in the sorted non-null values (NaN counts as null), as
-    pandas ``quantile`` and Spark ``percentile`` define it.  Groups with at most
-    ``block_distinct`` distinct values are finished by Spark's exact ``percentile``
-    weighted by the frequency table, whose buffer holds only those distinct values;
-    larger groups are ranked in blocks.  When no group is large, adaptive execution
-    finds the blocked branch empty and skips it.  Returns ``keys..., n, <name>...``;
-    groups with no values do not appear.
+    pandas ``quantile`` and Spark ``percentile`` define it.  Returns ``keys..., n,
+    <name>...``; groups with no values do not appear.
+
+    The value-frequency table is computed once and checkpointed: it is small (one
+    row per distinct value of each group), later steps read it several times, and
+    the checkpoint keeps the plans of callers that nest quantiles from growing with
+    every use.  One scalar, the largest distinct count of any group, is read back
+    to choose the plan: groups with at most ``block_distinct`` distinct values are
+    finished by Spark's exact ``percentile`` weighted by frequency, whose buffer
+    holds only those distinct values; larger groups are ranked in blocks.
     """
     keys = list(keys)
     limit = BLOCK_DISTINCT if block_distinct is None else block_distinct
     names = list(names) if names is not None else [_q(i) for i in range(len(probs))]
-    sized = _with_sizes(_frequencies(df, value, keys), keys)
+    spark = df.sparkSession
+    shared_dir(spark)
+    freq = _frequencies(df, value, keys).checkpoint(eager=True)
+    sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    largest = sizes.agg(F.max("_d")).first()[0]
+    if largest is None:
+        return _empty_result(df, keys, names)
 
-    small = sized.where(F.col("_d") <= limit).groupBy(*keys).agg(
-        F.first("_n").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_qs")
-    )
-    small = small.select(*keys, "n", *[F.get("_qs", i).alias(names[i]) for i in range(len(probs))])
+    def small_groups(freq_part: DataFrame) -> DataFrame:
+        g = freq_part.groupBy(*keys).agg(
+            F.sum("_w").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_qs")
+        )
+        return g.select(*keys, "n", *[F.get("_qs", i).alias(names[i]) for i in range(len(probs))])
+
+    if largest <= limit:
+        return small_groups(freq)
 
+    sized = freq.join(sizes, on=keys, how="inner") if keys else freq.crossJoin(F.broadcast(sizes))
+    small = small_groups(sized.where(F.col("_d") <= limit).select(*keys, "_v", "_w"))
     ranks = _blocked_ranks(sized.where(F.col("_d") > limit).drop("_d"), keys, blocks)
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
@@ -129,8 +153,6 @@ def exact_quantiles(
         aggs.append(F.max(F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col("_v"))).alias(f"_b{i}"))
         aggs.append(F.max(h - k0).alias(f"_f{i}"))
     big = ranks.groupBy(*keys).agg(*aggs)
-    if not keys:
-        big = big.where(F.col("n").isNotNull())
     big = big.select(
         *keys,
         "n",
