@@ -17,21 +17,32 @@ EXACT_BELOW = 1000
 def approx_distinct(df: DataFrame, table_name: str) -> DataFrame:
     """Approximate distinct non-null values per column, exact for low-cardinality columns.
 
-    Pass one is a single HyperLogLog++ aggregate over all columns.  Columns whose
-    estimate is small are then counted exactly from a value-frequency table of
-    those columns only, which is tiny because they have few values.  The estimate
-    row (one value per column) is the only thing read back between the passes.
+    Pass one unpivots every row into ``(column_name, hash of value)`` pairs and runs
+    one keyed HyperLogLog++ aggregate, so each column's sketch is a group buffer
+    (wide tables do not make one huge aggregation row) and partial sketches merge
+    map-side.  Columns whose estimate is small are then counted exactly from a
+    value-frequency table of those columns only, which is tiny because they have
+    few values.  The estimates (one row per column) are the only thing read back
+    between the passes.
     """
     cols = df.columns
-    est = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.approx_count_distinct(profile.clean_value(df, c), APPROX_RSD).alias(f"e{i}") for i, c in enumerate(cols)],
-    ).first()
-    rows = int(est["_rows"])
-    small = [c for i, c in enumerate(cols) if est[f"e{i}"] < EXACT_BELOW]
+    hashed = [
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(profile.clean_value(df, c).isNotNull(), F.xxhash64(profile.clean_value(df, c))).alias("h"))
+        for c in cols
+    ]
+    est = (
+        df.select(F.inline(F.array(*hashed)))
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("h", APPROX_RSD).alias("e"), F.count(F.lit(1)).alias("rows"))
+        .collect()
+    )
+    estimate = {r["column_name"]: int(r["e"]) for r in est}
+    rows = int(est[0]["rows"]) if est else int(df.count())
+    small = [c for c in cols if estimate.get(c, 0) < EXACT_BELOW]
     spark = df.sparkSession
     approx = spark.createDataFrame(
-        [(table_name, c, int(est[f"e{i}"]), rows) for i, c in enumerate(cols) if c not in small],
+        [(table_name, c, estimate[c], rows) for c in cols if c not in small],
         "table_name string, column_name string, approx_distinct bigint, exact_rows bigint",
     )
     if not small:

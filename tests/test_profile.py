@@ -118,3 +118,25 @@ def test_latest_unique_delivery(spark):
     df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
     got = sorted(tuple(r) for r in clean.latest_unique_delivery(df, "k", "t").collect())
     assert got == [(1, 10, "a"), (2, 9, "new")]
+
+
+def test_approx_distinct_within_bound_and_exact_when_small(spark, mid_dir):
+    from pryframe.plans.catalog import approx_distinct_counts
+    from pryframe.sources.parquet import load_table
+
+    got = {(r["table_name"], r["column_name"]): (r["approx_distinct"], r["exact_rows"])
+           for r in approx_distinct_counts(spark, mid_dir).collect()}
+    within, total = 0, 0
+    for table in ("roster", "survey_responses"):
+        df = load_table(spark, mid_dir, table)
+        rows = df.count()
+        exact = df.agg(*[F.count_distinct(F.nanvl(F.col(c), F.lit(None)) if dict(df.dtypes)[c] == "double" else F.col(c)).alias(c)
+                         for c in df.columns]).first()
+        for c in df.columns:
+            est, n = got[(table, c)]
+            assert n == rows
+            if exact[c] < 100:
+                assert est == exact[c], (table, c)
+            total += 1
+            within += abs(est - exact[c]) <= 0.05 * exact[c]
+    assert within >= 0.95 * total
