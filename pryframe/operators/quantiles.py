@@ -7,7 +7,7 @@ accumulated within each block and offset by the totals of the earlier blocks, an
 only the values at the wanted ranks are kept.  No task ever holds more than one
 block of one group, so a group with a third of all rows is still spread out.
 The result is exact: the approximate split points only decide block borders.
-The frequency table is checkpointed under the session's ``spark.checkpoint.dir``.
+The frequency table is written once under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.nulls import nan_to_null
-from pryframe.sources.workspace import shared_dir
+from pryframe.sources.workspace import materialize
 
 SPLIT_BLOCKS = 64
 SPLIT_ACCURACY = 10000
@@ -114,10 +114,10 @@ def exact_quantiles(
     pandas ``quantile`` and Spark ``percentile`` define it.  Returns ``keys..., n,
     <name>...``; groups with no values do not appear.
 
-    The value-frequency table is computed once and checkpointed: it is small (one
-    row per distinct value of each group), later steps read it several times, and
-    the checkpoint keeps the plans of callers that nest quantiles from growing with
-    every use.  One scalar, the largest distinct count of any group, is read back
+    The value-frequency table is computed once and written to the shared folder: it
+    is small (one row per distinct value of each group), later steps read it
+    several times, and cutting the lineage there keeps the plans of callers that
+    nest quantiles from growing with every use.  One scalar, the largest distinct count of any group, is read back
     to choose the plan: groups with at most ``block_distinct`` distinct values are
     finished by Spark's exact ``percentile`` weighted by frequency, whose buffer
     holds only those distinct values; larger groups are ranked in blocks.
@@ -125,9 +125,7 @@ def exact_quantiles(
     keys = list(keys)
     limit = BLOCK_DISTINCT if block_distinct is None else block_distinct
     names = list(names) if names is not None else [_q(i) for i in range(len(probs))]
-    spark = df.sparkSession
-    shared_dir(spark)
-    freq = _frequencies(df, value, keys).checkpoint(eager=True)
+    freq = materialize(_frequencies(df, value, keys), "value-frequencies")
     sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
     largest = sizes.agg(F.max("_d")).first()[0]
     if largest is None:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pryframe.functions.nulls import nan_to_null
+from pryframe.sources.workspace import materialize
 
 SPLIT_RANGES = 64
 BLOCK_ROWS = 1_000_000
@@ -112,10 +113,19 @@ def _scan_blocks(maps: DataFrame) -> DataFrame:
     return maps.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(scan, schema)
 
 
-def _prepare(df: DataFrame, value: str, order_by: Sequence[str], block_rows: int) -> DataFrame:
+def _prepare(df: DataFrame, value: str, order_by: Sequence[str], block_rows: int,
+             keep: Sequence[str] = ()) -> DataFrame:
+    """The series as ``keep..., _seq, _blk, _x``, written once to the shared folder.
+
+    Both the block maps and the finishing pass read the series; materializing it
+    computes it, and everything upstream of it, once.
+    """
     x = nan_to_null(F.col(f"`{value}`").cast("double"))
-    seq = sequence_rows(df.withColumn("_x", x), order_by, "_seq")
-    return seq.withColumn("_blk", F.floor((F.col("_seq") - 1) / block_rows).cast("bigint"))
+    base = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, *order_by])], x.alias("_x"))
+    # Numbering reads the narrow series twice (split points, then ranges).
+    seq = sequence_rows(materialize(base, "smoothing-input"), order_by, "_seq")
+    seq = seq.withColumn("_blk", F.floor((F.col("_seq") - 1) / block_rows).cast("bigint"))
+    return materialize(seq.select(*[F.col(f"`{k}`") for k in keep], "_seq", "_blk", "_x"), "smoothing-series")
 
 
 def final_smoothed(df: DataFrame, value: str, order_by: Sequence[str], alpha: float = 0.3,
@@ -131,7 +141,7 @@ def exponential_smoothing(df: DataFrame, value: str, order_by: Sequence[str], ke
                           alpha: float = 0.3, block_rows: int = BLOCK_ROWS, seq_name: str = "seq",
                           out_name: str = "smoothed") -> DataFrame:
     """Every row with its position ``seq`` and smoothed value; ``keep`` columns pass through."""
-    prepared = _prepare(df, value, order_by, block_rows).select(*[F.col(f"`{k}`") for k in keep], "_seq", "_blk", "_x")
+    prepared = _prepare(df, value, order_by, block_rows, keep)
     scanned = _scan_blocks(_block_maps(prepared, alpha, block_rows)).select("_blk", "s_in")
     joined = prepared.join(scanned, "_blk")
     keep = list(keep)
