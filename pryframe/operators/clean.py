@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pryframe.functions.nulls import nan_to_null
+from pryframe.functions.text import whole_days_between
 from pryframe.operators.quantiles import exact_median
 
 
@@ -240,3 +241,31 @@ def bin_rare_categories(
         }
     )
     return out.drop(*[f"_keep{i}" for i in range(len(cols))])
+
+
+def prep_pipeline(df: DataFrame, *steps) -> DataFrame:
+    """Apply table-to-table steps in order (library operators or user functions)."""
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order and types; absent columns are NULL, others dropped."""
+    have = set(df.columns)
+    return df.select(*[
+        (_c(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def recency_days(df: DataFrame, column: str, name: str = "recency_days") -> DataFrame:
+    """Whole days from each row's ``column`` (timestamp_ntz) to the latest value in the column.
+
+    The latest value is a one-row aggregate, broadcast to every partition, instead of
+    an unpartitioned window that would pull all rows into one task.
+    """
+    ref = df.agg(F.max(_c(column)).alias("_ref"))
+    return df.crossJoin(F.broadcast(ref)).withColumn(
+        name, whole_days_between(_c(column), F.col("_ref"))
+    ).drop("_ref")

@@ -141,7 +141,9 @@ def age_fill_values(users: DataFrame) -> DataFrame:
 def clean_subscribers(subs: DataFrame) -> DataFrame:
     users = _with_ages(latest_snapshots(subs))
     fills = age_fill_values(users).select("country", "fill_age")
-    j = users.join(F.broadcast(fills), users["country"].eqNullSafe(fills["country"]), "left").drop(fills["country"])
+    # One row per cleaned country value.  Dirty codes give no proven bound, so no hint:
+    # adaptive execution broadcasts the side once its real size is known.
+    j = users.join(fills, users["country"].eqNullSafe(fills["country"]), "left").drop(fills["country"])
     signup = parse_datetime(F.col("signup_date"))
     last = parse_datetime(F.col("last_active"))
     out = j.select(
@@ -184,10 +186,7 @@ def subscriber_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days from each user's last activity to the latest activity in the data."""
     c = clean_subscribers(_subs(spark, data_dir))
-    ref = c.agg(F.max("last_active_at").alias("_ref"))
-    # One row: the reference date, broadcast instead of an unpartitioned window.
-    j = c.crossJoin(F.broadcast(ref))
-    return j.select("user_id", whole_days_between(F.col("last_active_at"), F.col("_ref")).alias("recency_days"))
+    return clean.recency_days(c, "last_active_at").select("user_id", "recency_days")
 
 
 def country_age_medians(spark: SparkSession, data_dir: str) -> DataFrame:

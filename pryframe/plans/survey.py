@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.stats import pearson_from
-from pryframe.operators import clean, correlation, regression
+from pryframe.operators import clean, correlation, groups, regression
 from pryframe.sources.parquet import load_table, table_glob
 from pryframe.sources.workspace import work_path
 from pryframe.streaming import upsert
@@ -314,9 +314,7 @@ def performance_willingness_crosstab(spark: SparkSession, data_dir: str) -> Data
 def performance_willingness_row_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crosstab cell as a percent of its performance band."""
     cells = crosstab_cells(spark, _scores(spark, data_dir))
-    # Nine cells: the window partitions a nine-row table.
-    total = F.sum("n").over(Window.partitionBy("performance_band"))
-    return cells.withColumn("percent", F.when(total > 0, 100.0 * F.col("n") / total))
+    return groups.row_percent(cells, "performance_band")
 
 
 def _band_stats(spark: SparkSession, scores: DataFrame, band_col: str, aggs) -> DataFrame:
@@ -348,13 +346,7 @@ def psych_safety_lift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("SelfEfficacy").alias("variable"), F.col("efficacy_mean").alias("mean")),
         )),
     )
-    base = long.where(F.col("band") == SCORE_LABELS[0]).select("variable", F.col("mean").alias("baseline_mean"))
-    j = long.join(F.broadcast(base), "variable", "left")
-    lift = F.when(
-        F.col("mean").isNotNull() & F.col("baseline_mean").isNotNull() & (F.col("baseline_mean") != 0),
-        100.0 * (F.col("mean") - F.col("baseline_mean")) / F.col("baseline_mean"),
-    )
-    return j.select("band", "variable", "mean", "baseline_mean", lift.alias("lift_percent"))
+    return groups.relative_lift(long, "band", SCORE_LABELS[0])
 
 
 def growth_band_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,20 +360,7 @@ def growth_band_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_band_conditions_by_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth-band means transposed: one row per condition, one column per band."""
     bands = growth_band_conditions(spark, data_dir)
-    long = bands.select(
-        "band",
-        F.inline(F.array(*[
-            F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("variable"), F.col(c).alias("value"))
-            for i, c in enumerate(CONDITIONS)
-        ])),
-    )
-    wide = long.groupBy("position", "variable").pivot("band", SCORE_LABELS).agg(F.first("value"))
-    return wide.select(
-        "position", "variable",
-        F.col(f"`{SCORE_LABELS[0]}`").alias("low"),
-        F.col(f"`{SCORE_LABELS[1]}`").alias("medium"),
-        F.col(f"`{SCORE_LABELS[2]}`").alias("high"),
-    )
+    return groups.transpose_summary(bands, "band", CONDITIONS, SCORE_LABELS, ["low", "medium", "high"])
 
 
 MODERATION_TESTS = [("PsychSafety", "TeamCohesion"), ("SelfEfficacy", "PsychSafety")]
@@ -546,12 +525,19 @@ def survey_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
     from pryframe.sources.csv import read_csv, write_csv
     from pryframe.sources.workspace import work_path
 
+    from pryframe.sources.workspace import materialize
+
     base = out_dir or work_path(spark, "survey_report")
+    # The four tables share the scored responses: score once, then read them four times.
+    scores = materialize(_scores(spark, data_dir), "survey-scores")
+    perf = F.col("Performance")
     tables = {
-        "survey_summary_table": survey_summary_table(spark, data_dir),
-        "survey_correlation_matrix": survey_correlation_matrix(spark, data_dir),
-        "survey_performance_cohorts": survey_performance_cohorts(spark, data_dir),
-        "survey_regression_coefficients": survey_regression_coefficients(spark, data_dir),
+        "survey_summary_table": summary_table(scores),
+        "survey_correlation_matrix": correlation.correlation_matrix(scores, VARIABLES),
+        "survey_performance_cohorts": correlation.compare_cohorts(scores, perf == 10, perf <= 8, COHORT_VARIABLES),
+        "survey_regression_coefficients": regression.coefficient_table(
+            _regression_rows(scores), CONDITIONS, REGRESSION_TARGETS, ["performance_coef", "growth_coef"]
+        ),
     }
     counts = []
     for name, df in tables.items():
@@ -700,3 +686,13 @@ RESILIENCE_QUADRANTS_SQL = (
     "r.Learning - v.Learning, r.Growth - v.Growth, r.WillingnessFuture - v.WillingnessFuture "
     "FROM q2 r, q2 v WHERE r.grp = 'resilient' AND v.grp = 'vulnerable'"
 )
+
+GROWTH_BAND_CONDITIONS_BY_VARIABLE_SQL = (
+    "WITH g AS (" + GROWTH_BAND_CONDITIONS_SQL + ") " + " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{c}' AS variable, "
+        f"max(CASE WHEN band = '{SCORE_LABELS[0]}' THEN {c} END) AS low, "
+        f"max(CASE WHEN band = '{SCORE_LABELS[1]}' THEN {c} END) AS medium, "
+        f"max(CASE WHEN band = '{SCORE_LABELS[2]}' THEN {c} END) AS high FROM g"
+        for i, c in enumerate(CONDITIONS)
+    )
+)
