@@ -14,51 +14,51 @@ from pyspark.sql import functions as F
 from pryframe.functions.stats import comoments, pearson_from, t_pvalue_from, t_stat_from
 
 
-def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row with the co-moments of every (x, y) pair."""
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs.extend(comoments(x, y, f"p{i}"))
-    return df.agg(*aggs)
-
-
-def _pair_rows(pairs: Sequence[tuple[str, str]], fields) -> Column:
-    """``inline`` argument turning the one-row moment table into one row per pair."""
-    structs = []
-    for i, (x, y) in enumerate(pairs):
-        m = {k: F.col(f"p{i}_{k}") for k in ("n", "mx", "my", "sxx", "syy", "sxy")}
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), *fields(m, x, y)))
-    return F.inline(F.array(*structs))
+def _pair_table(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per (x, y) pair with its pairwise-complete co-moments.
+
+    Every input row is unpivoted into one ``(pair, x, y)`` row per pair and a single
+    keyed aggregate computes the co-moments, so the aggregation buffer stays small
+    however many pairs there are (one wide aggregate with a buffer per pair defeats
+    code generation) and partial aggregates combine map-side to one row per pair
+    and partition.  Returns ``_pair, x, y, n, mx, my, sxx, syy, sxy``; a pair with
+    no complete rows has n = 0.
+    """
+    spark = df.sparkSession
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pair"), F.col(f"`{x}`").cast("double").alias("_x"),
+                 F.col(f"`{y}`").cast("double").alias("_y"))
+        for i, (x, y) in enumerate(pairs)
+    ])))
+    g = long.groupBy("_pair").agg(*comoments("_x", "_y", "m"))
+    names = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "_pair int, x string, y string")
+    j = names.join(g, "_pair", "left")
+    return j.select(
+        "_pair", "x", "y", F.coalesce(F.col("m_n"), F.lit(0)).cast("bigint").alias("n"),
+        *[F.col(f"m_{k}").alias(k) for k in ("mx", "my", "sxx", "syy", "sxy")],
+    )
 
 
 def pearson_tests(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair: n, r, t statistic and two-sided p-value over pairwise-complete rows."""
-
-    def fields(m, x, y):
-        r = pearson_from(m["sxy"], m["sxx"], m["syy"], m["n"])
-        return [
-            m["n"].alias("n"),
-            r.alias("r"),
-            t_stat_from(r, m["n"]).alias("t_stat"),
-            t_pvalue_from(r, m["n"]).alias("p_value"),
-        ]
-
-    return _pair_moments(df, pairs).select(_pair_rows(pairs, fields))
+    t = _pair_table(df, pairs)
+    r = pearson_from(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n"))
+    out = t.select("_pair", "x", "y", "n", r.alias("r"))
+    return out.select(
+        "_pair", "x", "y", "n", "r",
+        t_stat_from(F.col("r"), F.col("n")).alias("t_stat"),
+        t_pvalue_from(F.col("r"), F.col("n")).alias("p_value"),
+    ).drop("_pair")
 
 
 def trend_lines(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair: least-squares line ``y = slope * x + intercept``; NULL for n < 2 or constant x."""
-
-    def fields(m, x, y):
-        ok = (m["n"] >= 2) & (m["sxx"] > 0)
-        slope = F.when(ok, m["sxy"] / m["sxx"])
-        return [
-            m["n"].alias("n"),
-            slope.alias("slope"),
-            F.when(ok, m["my"] - slope * m["mx"]).alias("intercept"),
-        ]
-
-    return _pair_moments(df, pairs).select(_pair_rows(pairs, fields))
+    t = _pair_table(df, pairs)
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
+    return t.select(
+        "_pair", "x", "y", "n", slope.alias("slope"), F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
+    ).drop("_pair")
 
 
 def grouped_trend_lines(df: DataFrame, by: str, x: str, y: str) -> DataFrame:
@@ -94,18 +94,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson matrix in long form ``(row_var, col_var, n, r)``; the upper triangle is
     aggregated once and mirrored."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    m = _pair_moments(df, pairs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"p{i}_{k}") for k in ("n", "sxx", "syy", "sxy"))
-        if a == b:
-            r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
-        else:
-            r = pearson_from(sxy, sxx, syy, n)
-        structs.append(F.struct(F.lit(a).alias("row_var"), F.lit(b).alias("col_var"), n.alias("n"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("row_var"), F.lit(a).alias("col_var"), n.alias("n"), r.alias("r")))
-    return m.select(F.inline(F.array(*structs)))
+    t = _pair_table(df, pairs)
+    diag = F.col("x") == F.col("y")
+    r = F.when(diag, F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
+        pearson_from(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n"))
+    )
+    cell = t.select("x", "y", "n", r.alias("r"))
+    mirrored = F.when(diag, F.array(F.struct(F.col("x").alias("row_var"), F.col("y").alias("col_var")))).otherwise(
+        F.array(F.struct(F.col("x").alias("row_var"), F.col("y").alias("col_var")),
+                F.struct(F.col("y").alias("row_var"), F.col("x").alias("col_var")))
+    )
+    return cell.select(F.explode(mirrored).alias("k"), "n", "r").select("k.row_var", "k.col_var", "n", "r")
 
 
 def compare_cohorts(
