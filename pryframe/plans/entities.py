@@ -115,6 +115,74 @@ FROM d GROUP BY 1, 2
 """
 
 
+_STAT_SQL = (
+    "coalesce(list_filter(from_json(json_extract(d, '$.stats'), "
+    "'[{{\"base_stat\": \"BIGINT\", \"stat\": {{\"name\": \"VARCHAR\"}}}}]'), "
+    "lambda e: e.stat.name = '{name}')[-1].base_stat, 0)"
+)
+
+_LATEST_BODIES_SQL = """
+good AS (
+  SELECT """ + _ID_SQL.format(u="url") + """ AS entity_id, resource, body, fetched_at, fetch_id
+  FROM api_fetches
+  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+latest AS (
+  SELECT entity_id, resource, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, resource ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM good WHERE entity_id IS NOT NULL)
+  WHERE rn = 1),
+seen AS (SELECT DISTINCT """ + _ID_SQL.format(u="url") + """ AS entity_id FROM api_fetches),
+b AS (
+  SELECT seen.entity_id, dl.body AS d, sp.body AS s
+  FROM seen
+  LEFT JOIN latest dl ON dl.entity_id = seen.entity_id AND dl.resource = 'detail'
+  LEFT JOIN latest sp ON sp.entity_id = seen.entity_id AND sp.resource = 'species'
+  WHERE seen.entity_id IS NOT NULL),
+r AS (
+  SELECT *, CASE
+    WHEN d IS NULL THEN 'no_detail'
+    WHEN s IS NULL THEN 'no_species'
+    """ + "\n    ".join(
+        f"WHEN NOT list_contains(json_keys(d), '{f}') THEN 'missing:{f}'" for f in DETAIL_REQUIRED
+    ) + """
+    """ + "\n    ".join(
+        f"WHEN NOT list_contains(json_keys(s), '{f}') THEN 'missing:{f}'" for f in SPECIES_REQUIRED
+    ) + """
+    """ + "\n    ".join(
+        f"WHEN json_type(d, '$.{f}') = 'NULL' THEN 'null:{f}'" for f in NOT_NULL
+    ) + """
+  END AS reason
+  FROM b)
+"""
+
+ENTITY_REJECTS_SQL = "WITH " + _LATEST_BODIES_SQL + "SELECT entity_id, reason FROM r WHERE reason IS NOT NULL"
+
+ENTITY_TABLE_BUILD_SQL = "WITH " + _LATEST_BODIES_SQL + """,
+f AS (
+  SELECT entity_id AS id,
+    json_extract_string(d, '$.name') AS name,
+    coalesce(CAST(json_extract(d, '$.base_experience') AS BIGINT), 0) AS base_experience,
+    CAST(json_extract(d, '$.height') AS BIGINT) AS height_dm,
+    CAST(json_extract(d, '$.weight') AS BIGINT) AS weight_hg,
+    list_filter(from_json(json_extract(d, '$.types'), '[{"slot": "INTEGER", "type": {"name": "VARCHAR"}}]'),
+                lambda e: e.slot = 1)[-1].type.name AS primary_type,
+    list_filter(from_json(json_extract(d, '$.types'), '[{"slot": "INTEGER", "type": {"name": "VARCHAR"}}]'),
+                lambda e: e.slot = 2)[-1].type.name AS secondary_type,
+    from_json(json_extract(d, '$.abilities'), '[{"ability": {"name": "VARCHAR"}}]')[1].ability.name AS ability_1,
+    from_json(json_extract(d, '$.abilities'), '[{"ability": {"name": "VARCHAR"}}]')[2].ability.name AS ability_2,
+    """ + ",\n    ".join(_STAT_SQL.format(name=n) + f" AS {c}" for n, c in zip(STAT_NAMES, STAT_COLUMNS)) + """,
+    CAST(json_extract(s, '$.capture_rate') AS BIGINT) AS capture_rate,
+    CAST(json_extract(s, '$.is_legendary') AS BOOLEAN) AS is_legendary,
+    json_extract_string(s, '$.habitat.name') AS habitat
+  FROM r WHERE reason IS NULL)
+SELECT id, name, base_experience, height_dm, weight_hg,
+  CASE WHEN height_dm > 0 THEN weight_hg / (CAST(height_dm AS DOUBLE) * height_dm) ELSE 0.0 END AS bmi_like,
+  primary_type, secondary_type, ability_1, ability_2, """ + ", ".join(STAT_COLUMNS) + """,
+  capture_rate, is_legendary, habitat, """ + " + ".join(STAT_COLUMNS) + """ AS total_base_stats
+FROM f
+"""
+
+
 # ---------------------------------------------------------------- listing pages
 
 
