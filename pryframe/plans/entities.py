@@ -278,6 +278,23 @@ def api_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_outcomes(load_table(spark, data_dir, "api_fetches"))
 
 
+def retry_cost(outcomes: DataFrame, backoff: float = 0.8) -> DataFrame:
+    """Per run and resource: requests, how many needed retries or ran out of them, and
+    the backoff wait the linear policy spent (``backoff * (1 + ... + (attempts - 1))``)."""
+    k = F.col("attempts").cast("double")
+    return outcomes.groupBy("run_id", "resource").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if(F.col("exhausted")).alias("exhausted"),
+        F.count_if(F.col("succeeded")).alias("succeeded"),
+        F.sum(F.lit(backoff) * (k - 1) * k / 2).alias("backoff_seconds"),
+    )
+
+
+def fetch_retry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retry_cost(fetch_outcomes(load_table(spark, data_dir, "api_fetches")))
+
+
 HOUR_MICROS = 3_600_000_000
 
 

@@ -101,6 +101,14 @@ SIGNUP_COHORT_CHURN_SQL = (
     "FROM c JOIN f USING (user_id) WHERE c.signup_at IS NOT NULL GROUP BY 1"
 )
 
+SUBSCRIBER_PLAN_CHURN_SQL = (
+    "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + "), f AS (" + SUBSCRIBER_FLAGS_SQL + ") "
+    "SELECT c.plan, count(*) AS users, count_if(f.churn_risk = 1) AS at_risk, "
+    "count_if(f.churn_risk = 1) / count(*) AS churn_rate, "
+    "avg(CASE WHEN NOT isnan(c.avg_watch_minutes) THEN c.avg_watch_minutes END) AS mean_watch "
+    "FROM c JOIN f USING (user_id) GROUP BY c.plan"
+)
+
 SUBSCRIBER_RECENCY_SQL = (
     "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + ") SELECT user_id, "
     "CAST(floor(date_diff('microsecond', last_active_at, (SELECT max(last_active_at) FROM c)) / 86400000000.0) AS BIGINT) "
@@ -225,6 +233,17 @@ def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscriber_plan_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and mean watch time per subscription plan; a missing plan is its own group."""
+    j = _clean_with_flags(spark, data_dir)
+    g = j.groupBy("plan").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("churn_risk") == 1).alias("at_risk"),
+        F.avg(nan_to_null(F.col("avg_watch_minutes"))).alias("mean_watch"),
+    )
+    return g.select("plan", "users", "at_risk", (F.col("at_risk") / F.col("users")).alias("churn_rate"), "mean_watch")
+
+
 def signup_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and exact median tenure per signup month."""
     j = _clean_with_flags(spark, data_dir).where(F.col("signup_at").isNotNull())

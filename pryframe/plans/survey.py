@@ -483,6 +483,27 @@ def team_survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_AFTER_MICROS = 2 * 86_400 * 1_000_000
 
 
+# Teams with fewer scored responses than this are left out of the spread table.
+TEAM_MIN_RESPONSES = 5
+
+
+def team_safety_spread(scores: DataFrame, min_responses: int = TEAM_MIN_RESPONSES) -> DataFrame:
+    """Per team with enough responses: how psychological safety varies inside the team
+    (sample deviation and range) next to its mean safety and performance."""
+    g = scores.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.avg("PsychSafety").alias("safety_mean"),
+        F.stddev_samp("PsychSafety").alias("safety_std"),
+        (F.max("PsychSafety") - F.min("PsychSafety")).alias("safety_range"),
+        F.avg("Performance").alias("performance_mean"),
+    )
+    return g.where(F.col("responses") >= min_responses)
+
+
+def survey_team_safety_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return team_safety_spread(_scores(spark, data_dir))
+
+
 def wave_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wave: scored responses, late deliveries (over 2 days) and the mean of each score."""
     scores = _scores(spark, data_dir)
@@ -696,3 +717,9 @@ GROWTH_BAND_CONDITIONS_BY_VARIABLE_SQL = (
         for i, c in enumerate(CONDITIONS)
     )
 )
+
+SURVEY_TEAM_SAFETY_SPREAD_SQL = (
+    _SCORED + "SELECT team_id, count(*) AS responses, avg(PsychSafety) AS safety_mean, "
+    "stddev_samp(PsychSafety) AS safety_std, max(PsychSafety) - min(PsychSafety) AS safety_range, "
+    f"avg(Performance) AS performance_mean FROM s GROUP BY team_id HAVING count(*) >= {TEAM_MIN_RESPONSES}"
+)

@@ -129,3 +129,18 @@ def test_listing_keeps_latest_good_copy(spark):
     got = [tuple(r) for r in entities.listing_entries(df).orderBy("pos").collect()]
     assert got == [(0, 0, 0, "A", f"{BASE}/creature/1/", 1), (0, 1, 1, "é", f"{BASE}/creature/2/?lang=fr", None)]
     assert {r["page_fetch_id"] for r in entities.listing_rejects(df).collect()} == {1, 4}
+
+
+def test_retry_cost_counts_and_linear_wait(spark):
+    from pryframe.plans.entities import retry_cost
+
+    # Made-up request outcomes: one clean, one retried twice, one exhausted after four attempts.
+    outcomes = spark.createDataFrame(
+        [(1, "detail", "u1", 1, True, False), (1, "detail", "u2", 3, True, False), (1, "detail", "u3", 4, False, True),
+         (2, "species", "u4", 1, False, False)],
+        "run_id bigint, resource string, url string, attempts int, succeeded boolean, exhausted boolean",
+    )
+    got = {(r["run_id"], r["resource"]): tuple(r)[2:] for r in retry_cost(outcomes).collect()}
+    assert got[(1, "detail")][:4] == (3, 2, 1, 2)
+    assert abs(got[(1, "detail")][4] - 0.8 * (0 + 3 + 6)) < 1e-9
+    assert got[(2, "species")] == (1, 0, 0, 0, 0.0)
