@@ -171,33 +171,28 @@ def quartiles(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def moments(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """n, mean, sample std, bias-corrected skewness and excess kurtosis per numeric column.
 
-    Spark's ``skewness``/``kurtosis`` are the population g1 and g2; the sample
-    corrections are applied here.  A constant column gets skew and kurt 0.
+    Values are unpivoted to ``(column_name, v)`` and aggregated per column, so the
+    aggregation buffer does not grow with the number of columns.  Spark's
+    ``skewness``/``kurtosis`` are the population g1 and g2; the sample corrections
+    are applied here.  A constant column gets skew and kurt 0.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = clean_value(df, c).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.stddev_pop(v).alias(f"sp{i}"), F.skewness(v).alias(f"g1_{i}"), F.kurtosis(v).alias(f"g2_{i}"),
-        ]
-    structs = []
-    for i, c in enumerate(cols):
-        n = F.col(f"n{i}").cast("double")
-        const = F.col(f"sp{i}") == 0
-        skew = F.when(n >= 3, F.when(const, F.lit(0.0)).otherwise(F.col(f"g1_{i}") * F.sqrt(n * (n - 1)) / (n - 2)))
-        kurt = F.when(
-            n >= 4,
-            F.when(const, F.lit(0.0)).otherwise(((n + 1) * F.col(f"g2_{i}") + 6) * (n - 1) / ((n - 2) * (n - 3))),
-        )
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"), skew.alias("skew"), kurt.alias("kurt"),
-            )
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    g = numeric_long(df, cols).groupBy("column_name").agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.stddev_pop("v").alias("sp"), F.skewness("v").alias("g1"), F.kurtosis("v").alias("g2"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    j = names.join(g, "column_name", "left")
+    n = F.col("n").cast("double")
+    const = F.col("sp") == 0
+    skew = F.when(n >= 3, F.when(const, F.lit(0.0)).otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
+    kurt = F.when(
+        n >= 4,
+        F.when(const, F.lit(0.0)).otherwise(((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))),
+    )
+    return j.select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", skew.alias("skew"), kurt.alias("kurt")
+    )
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

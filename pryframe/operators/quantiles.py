@@ -93,10 +93,22 @@ def value_ranks(
     return _blocked_ranks(_with_sizes(freq, keys).drop("_d"), keys, blocks)
 
 
-def _empty_result(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    fields = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys],
+def _empty_result(freq: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    fields = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in freq.schema.fields if f.name in keys],
                         "n bigint", *[f"`{n}` double" for n in names]])
-    return df.sparkSession.createDataFrame([], fields)
+    return freq.sparkSession.createDataFrame([], fields)
+
+
+def frequency_table(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys..., _v, _w``: rows per distinct non-null value of each group, written once.
+
+    The table is small (one row per distinct value of each group) and is read
+    several times by the quantile steps; writing it to the shared folder computes
+    its input once and keeps the plans of callers that nest quantiles from growing
+    with every use.  Several quantile calls may share one table (per-group and
+    overall medians, for instance).
+    """
+    return materialize(_frequencies(df, value, list(keys)), "value-frequencies")
 
 
 def exact_quantiles(
@@ -113,23 +125,32 @@ def exact_quantiles(
     Position ``p * (n - 1)`` in the sorted non-null values (NaN counts as null), as
     pandas ``quantile`` and Spark ``percentile`` define it.  Returns ``keys..., n,
     <name>...``; groups with no values do not appear.
+    """
+    return quantiles_from_frequencies(frequency_table(df, value, keys), probs, keys, names, blocks, block_distinct)
+
+
+def quantiles_from_frequencies(
+    freq: DataFrame,
+    probs: Sequence[float],
+    keys: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+    blocks: int = SPLIT_BLOCKS,
+    block_distinct: int | None = None,
+) -> DataFrame:
+    """``exact_quantiles`` over a value-frequency table ``keys..., _v, _w``.
 
-    The value-frequency table is computed once and written to the shared folder: it
-    is small (one row per distinct value of each group), later steps read it
-    several times, and cutting the lineage there keeps the plans of callers that
-    nest quantiles from growing with every use.  One scalar, the largest distinct count of any group, is read back
-    to choose the plan: groups with at most ``block_distinct`` distinct values are
-    finished by Spark's exact ``percentile`` weighted by frequency, whose buffer
-    holds only those distinct values; larger groups are ranked in blocks.
+    One scalar, the largest distinct count of any group, is read back to choose the
+    plan: groups with at most ``block_distinct`` distinct values are finished by
+    Spark's exact ``percentile`` weighted by frequency, whose buffer holds only
+    those distinct values; larger groups are ranked in blocks.
     """
     keys = list(keys)
     limit = BLOCK_DISTINCT if block_distinct is None else block_distinct
     names = list(names) if names is not None else [_q(i) for i in range(len(probs))]
-    freq = materialize(_frequencies(df, value, keys), "value-frequencies")
     sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
     largest = sizes.agg(F.max("_d")).first()[0]
     if largest is None:
-        return _empty_result(df, keys, names)
+        return _empty_result(freq, keys, names)
 
     def small_groups(freq_part: DataFrame) -> DataFrame:
         g = freq_part.groupBy(*keys).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pryframe.functions.nulls import nan_to_null
 from pryframe.functions.text import ntz_micros, parse_datetime, strip_ws, whole_days_between
 from pryframe.operators import clean, smoothing
-from pryframe.operators.quantiles import exact_median
+from pryframe.operators.quantiles import exact_median, frequency_table, quantiles_from_frequencies
 from pryframe.sources.parquet import load_table
 
 AGE_SENTINEL = 0
@@ -133,8 +133,12 @@ def age_fill_values(users: DataFrame) -> DataFrame:
     per_country = users.groupBy("country").agg(
         F.count(F.lit(1)).alias("users"), F.count("age").alias("with_age")
     )
-    med = exact_median(users.withColumn("_k", F.coalesce(F.col("country"), F.lit("\u0000"))), "age", ["_k"], "median_age")
-    overall = exact_median(users, "age", name="overall").select("overall")
+    # One frequency table of (country, age) serves the country medians and, summed
+    # over countries, the overall median.
+    freq = frequency_table(users.withColumn("_k", F.coalesce(F.col("country"), F.lit("\u0000"))), "age", ["_k"])
+    med = quantiles_from_frequencies(freq, [0.5], ["_k"], ["median_age"])
+    overall_freq = freq.groupBy("_v").agg(F.sum("_w").alias("_w"))
+    overall = quantiles_from_frequencies(overall_freq, [0.5], [], ["overall"]).select("overall")
     j = per_country.withColumn("_k", F.coalesce(F.col("country"), F.lit("\u0000"))).join(
         med.drop("n"), "_k", "left"
     ).drop("_k")
