@@ -13,11 +13,11 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pryframe.functions.stats import pearson_from
+from pryframe.functions.stats import pearson_from, t_pvalue_from, t_quantile
 
 
 def _c(name: str):
@@ -135,3 +135,121 @@ def mediation(df: DataFrame, x: str, m: str, y: str) -> DataFrame:
         "direct_std",
         (F.col("total") - F.col("direct_std")).alias("indirect_std"),
     )
+
+
+def line_moments(df: DataFrame, x_col: str, y_col: str) -> DataFrame:
+    """One row: complete-pair count, means, co-moments and the x range of complete pairs."""
+    x, y = _c(x_col).cast("double"), _c(y_col).cast("double")
+    return df.agg(
+        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
+        F.min(F.when(y.isNotNull(), x)).alias("xmin"), F.max(F.when(y.isNotNull(), x)).alias("xmax"),
+    )
+
+
+def _num2(c: Column) -> Column:
+    return F.format_string("%.2f", F.bround(c, 2))
+
+
+def linregress(df: DataFrame, x_col: str, y_col: str) -> DataFrame:
+    """Least-squares line of ``y`` on ``x``: n, slope, intercept, r, two-sided p, the
+    slope's standard error and the equation as text (2 decimals, half-even)."""
+    m = line_moments(df, x_col, y_col)
+    ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
+    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
+    intercept = F.col("my") - slope * F.col("mx")
+    r = F.when(ok, pearson_from(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")))
+    staged = m.select("n", "sxx", "syy", slope.alias("slope"), F.when(ok, intercept).alias("intercept"), r.alias("r"))
+    stderr = F.when(
+        F.col("slope").isNotNull(),
+        F.sqrt(F.greatest(F.lit(0.0), (1 - F.coalesce(F.col("r"), F.lit(0.0)) ** 2)) * F.col("syy") / F.col("sxx") / (F.col("n") - 2)),
+    )
+    eq = F.when(
+        F.col("slope").isNotNull(),
+        F.concat(F.lit(f"{y_col} = "), _num2(F.col("slope")), F.lit(f" * {x_col} + "), _num2(F.col("intercept"))),
+    )
+    return staged.select(
+        "n", "slope", "intercept", "r",
+        t_pvalue_from(F.col("r"), F.col("n")).alias("p_value"),
+        stderr.alias("stderr"),
+        eq.alias("equation"),
+    )
+
+
+def _t_quantile_udf(p: float):
+    @F.pandas_udf(T.DoubleType())
+    def t_at(dof: pd.Series) -> pd.Series:
+        return dof.map(lambda v: t_quantile(p, float(v)) if v and v > 0 else None)
+
+    return t_at
+
+
+def regression_band(df: DataFrame, x_col: str, y_col: str, points: int = 100, level: float = 0.95) -> DataFrame:
+    """Fitted line and analytic confidence band on ``points`` even steps from min to max x.
+
+    The half-width at x0 is ``t * s * sqrt(1/n + (x0 - mean x)^2 / Sxx)`` with the
+    two-sided t quantile on n - 2 degrees of freedom, computed once on the single
+    moment row.
+    """
+    m = line_moments(df, x_col, y_col).where((F.col("n") >= 3) & (F.col("sxx") > 0))
+    slope = F.col("sxy") / F.col("sxx")
+    fit = m.select(
+        "n", "mx", "sxx", "xmin", "xmax", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.sqrt(F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2)).alias("s"),
+        _t_quantile_udf(1 - (1 - level) / 2)((F.col("n") - 2).cast("double")).alias("t"),
+    )
+    grid = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    x0 = F.col("xmin") + (F.col("point") - 1) * (F.col("xmax") - F.col("xmin")) / (points - 1)
+    g = grid.withColumn("x", x0)
+    yhat = F.col("intercept") + F.col("slope") * F.col("x")
+    half = F.col("t") * F.col("s") * F.sqrt(1.0 / F.col("n") + (F.col("x") - F.col("mx")) ** 2 / F.col("sxx"))
+    return g.select("point", "x", yhat.alias("fit"), (yhat - half).alias("lower"), (yhat + half).alias("upper"))
+
+
+BOOTSTRAP_REPLICATES = 1000
+BOOTSTRAP_SEED = 42
+# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..9, used to draw resampling weights.
+POISSON1_CDF = [
+    0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462, 0.9963401531726563,
+    0.9994058151824183, 0.9999167588507401, 0.9999897508033631, 0.9999988747974419, 0.9999998885745217,
+]
+
+
+def bootstrap_band(df: DataFrame, key: str, x_col: str, y_col: str, points: int = 100,
+                   replicates: int = BOOTSTRAP_REPLICATES, level: float = 0.95) -> DataFrame:
+    """Percentile confidence band of the line from bootstrap resamples.
+
+    Each row gets an independent Poisson(1) weight per replicate, drawn from a hash
+    of (key, replicate, seed), so the resamples are repeatable and need no shuffle of
+    rows: per-replicate weighted co-moments are partially aggregated, the small
+    table of replicate lines is evaluated on the grid, and the band is the
+    percentile of the fitted values at each grid point.
+    """
+    rows = df.select(_c(key).alias("_key"), _c(x_col).cast("double").alias("x"), _c(y_col).cast("double").alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    rng = rows.agg(F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n"))
+    rep = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
+    u = (F.abs(F.xxhash64("_key", "b", F.lit(BOOTSTRAP_SEED))) % F.lit(1 << 53)) / float(1 << 53)
+    w = sum(F.when(u > F.lit(c), 1).otherwise(0) for c in POISSON1_CDF)
+    rep = rep.withColumn("w", w.cast("double")).where(F.col("w") > 0)
+    mom = rep.groupBy("b").agg(
+        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
+    )
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
+    slope = F.when(vx > 0, (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / vx)
+    lines = mom.select("b", slope.alias("slope"), (F.col("sy") / F.col("sw")).alias("my"), (F.col("sx") / F.col("sw")).alias("mx"))
+    lines = lines.where(F.col("slope").isNotNull())
+    grid = rng.where((F.col("n") >= 3) & (F.col("xmax") > F.col("xmin"))).select(
+        "xmin", "xmax", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
+    ).withColumn("x", F.col("xmin") + (F.col("point") - 1) * (F.col("xmax") - F.col("xmin")) / (points - 1))
+    # Both sides are small: replicates x grid points.
+    ev = lines.crossJoin(F.broadcast(grid)).select(
+        "point", "x", (F.col("my") + F.col("slope") * (F.col("x") - F.col("mx"))).alias("yhat")
+    )
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    band = ev.groupBy("point", "x").agg(
+        F.percentile("yhat", F.array(F.lit(lo), F.lit(0.5), F.lit(hi))).alias("q"), F.count(F.lit(1)).alias("replicates")
+    )
+    return band.select("point", "x", F.get("q", 1).alias("median_fit"), F.get("q", 0).alias("lower"), F.get("q", 2).alias("upper"), "replicates")
