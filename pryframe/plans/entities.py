@@ -181,6 +181,50 @@ FROM f
 """
 
 
+_ENTITIES_SQL = "WITH e AS (" + ENTITY_TABLE_BUILD_SQL + ") "
+
+TOP_ENTITIES_BY_TOTAL_SQL = _ENTITIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total_base_stats DESC NULLS LAST, id) AS INTEGER) AS rank,
+  id, name, primary_type, total_base_stats
+FROM e ORDER BY total_base_stats DESC NULLS LAST, id LIMIT 10
+"""
+
+TYPE_LEADERBOARD_SQL = _ENTITIES_SQL + """, g AS (
+  SELECT primary_type, count(*) AS n, avg(total_base_stats) AS mean_total FROM e
+  WHERE primary_type IS NOT NULL GROUP BY primary_type)
+SELECT CAST(row_number() OVER (ORDER BY mean_total DESC NULLS LAST, primary_type) AS INTEGER) AS rank,
+  primary_type, n, mean_total
+FROM g ORDER BY mean_total DESC NULLS LAST, primary_type LIMIT 10
+"""
+
+ENTITY_OVERVIEW_SQL = _ENTITIES_SQL + """
+SELECT count(*) AS entities, count_if(coalesce(is_legendary, false)) AS legendary,
+  count_if(habitat IS NULL) AS no_habitat, avg(total_base_stats) AS mean_total, avg(bmi_like) AS mean_bmi
+FROM e
+"""
+
+HABITAT_TYPE_CROSSTAB_SQL = _ENTITIES_SQL + """, k AS (
+  SELECT habitat, primary_type FROM e WHERE habitat IS NOT NULL AND primary_type IS NOT NULL)
+SELECT h.habitat, t.primary_type, count(k.habitat) AS n
+FROM (SELECT DISTINCT habitat FROM k) h CROSS JOIN (SELECT DISTINCT primary_type FROM k) t
+LEFT JOIN k ON k.habitat = h.habitat AND k.primary_type = t.primary_type
+GROUP BY h.habitat, t.primary_type
+"""
+
+LISTING_PAGE_REJECTS_SQL = """
+SELECT page_fetch_id, page_offset, status, fetched_at FROM api_list_pages
+WHERE NOT (status = 200
+  AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' ELSE false END)
+  OR body IS NULL
+"""
+
+FETCH_RETRY_COST_SQL = "WITH o AS (" + API_FETCH_OUTCOMES_SQL + """)
+SELECT run_id, resource, count(*) AS requests, count_if(attempts > 1) AS retried, count_if(exhausted) AS exhausted,
+  count_if(succeeded) AS succeeded, sum(0.8 * (attempts - 1) * attempts / 2.0) AS backoff_seconds
+FROM o GROUP BY run_id, resource
+"""
+
+
 # ---------------------------------------------------------------- listing pages
 
 

@@ -222,3 +222,13 @@ ROSTER_CATEGORY_FREQUENCIES_SQL = " UNION ALL ".join(
     f"100.0 * count(*) / sum(count(*)) OVER () AS percent FROM roster WHERE {c} IS NOT NULL GROUP BY {c}"
     for c, t in _ROSTER_COLUMNS if t in ("string", "boolean")
 )
+
+ROSTER_RARE_BINNING_SQL = (
+    "WITH r AS (SELECT * REPLACE (CASE position WHEN 'PG-SG' THEN 'PG' WHEN 'SM-PF' THEN 'SF' ELSE position END "
+    "AS position) FROM roster), c AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM r WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c, t in _ROSTER_COLUMNS if t == "string"
+    ) + ") SELECT column_name, value, n, n / sum(n) OVER (PARTITION BY column_name) AS share, "
+    "n / sum(n) OVER (PARTITION BY column_name) < 0.05 AS binned, "
+    "CASE WHEN n / sum(n) OVER (PARTITION BY column_name) < 0.05 THEN 'Other' ELSE value END AS result FROM c"
+)

@@ -723,3 +723,46 @@ SURVEY_TEAM_SAFETY_SPREAD_SQL = (
     "stddev_samp(PsychSafety) AS safety_std, max(PsychSafety) - min(PsychSafety) AS safety_range, "
     f"avg(Performance) AS performance_mean FROM s GROUP BY team_id HAVING count(*) >= {TEAM_MIN_RESPONSES}"
 )
+
+
+def _corr_sql(sxy: str, sxx: str, syy: str, n: str) -> str:
+    return (f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 THEN "
+            f"greatest(-1.0, least(1.0, {sxy} / sqrt({sxx} * {syy}))) END")
+
+
+COHESION_SPLIT_TREND_LINES_SQL = (
+    _SCORED + ", md AS (SELECT median(TeamCohesion) AS mt FROM s), "
+    "h AS (SELECT CASE WHEN TeamCohesion < mt THEN 'low' WHEN TeamCohesion >= mt THEN 'high' END AS half, "
+    "PsychSafety AS x, Performance AS y FROM s CROSS JOIN md), "
+    "g AS (SELECT half, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy, "
+    "regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my FROM h WHERE half IS NOT NULL GROUP BY half), "
+    "l AS (SELECT * FROM (VALUES ('low'), ('high')) t(half)) "
+    "SELECT l.half, coalesce(g.n, 0) AS n, CASE WHEN g.n >= 2 AND g.sxx > 0 THEN g.sxy / g.sxx END AS slope, "
+    "CASE WHEN g.n >= 2 AND g.sxx > 0 THEN g.my - g.sxy / g.sxx * g.mx END AS intercept "
+    "FROM l LEFT JOIN g USING (half)"
+)
+
+MODERATION_EFFECTS_SQL = (
+    _SCORED + ", t AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS factor, '{m}' AS moderator, {f} AS fv, {m} AS mv, Performance AS y FROM s"
+        for f, m in MODERATION_TESTS
+    ) + "), md AS (SELECT factor, moderator, median(mv) AS median FROM t GROUP BY factor, moderator), "
+    "h AS (SELECT t.factor, t.moderator, CASE WHEN mv < median THEN 'low' WHEN mv >= median THEN 'high' END AS half, "
+    "fv, y FROM t JOIN md USING (factor, moderator)), "
+    "g AS (SELECT factor, moderator, half, count(*) AS n, " + _corr_sql(
+        "regr_sxy(y, fv)", "regr_sxx(y, fv)", "regr_syy(y, fv)", "regr_count(y, fv)"
+    ) + " AS r FROM h WHERE half IS NOT NULL GROUP BY factor, moderator, half) "
+    "SELECT md.factor, md.moderator, md.median, coalesce(lo.n, 0) AS n_low, lo.r AS r_low, "
+    "coalesce(hi.n, 0) AS n_high, hi.r AS r_high, abs(lo.r - hi.r) AS gap, "
+    "CASE WHEN lo.r IS NULL OR hi.r IS NULL THEN NULL WHEN abs(lo.r) > abs(hi.r) THEN 'low' ELSE 'high' END AS stronger "
+    "FROM md LEFT JOIN g lo ON lo.factor = md.factor AND lo.moderator = md.moderator AND lo.half = 'low' "
+    "LEFT JOIN g hi ON hi.factor = md.factor AND hi.moderator = md.moderator AND hi.half = 'high'"
+)
+
+CONFOUND_CHECK_SQL = (
+    _SCORED + ", c AS (SELECT " + ", ".join(
+        _corr_sql(f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})", f"regr_count({y}, {x})") + f" AS {name}"
+        for name, x, y in [("se_perf", "SelfEfficacy", "Performance"), ("ps_perf", "PsychSafety", "Performance"),
+                           ("se_ps", "SelfEfficacy", "PsychSafety")]
+    ) + " FROM s) SELECT se_perf, ps_perf, se_ps, ps_perf > se_perf AS ps_stronger FROM c"
+)
