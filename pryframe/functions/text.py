@@ -39,21 +39,22 @@ _US = r"^(\d{2})/(\d{2})/(\d{4})$"
 
 def parse_datetime(c: Column) -> Column:
     """Parse trimmed text in the accepted spellings to ``timestamp_ntz``; anything else,
-    including impossible dates such as 2025-13-45, is NULL."""
-    s = strip_ws(c)
+    including impossible dates such as 2025-13-45, is NULL.
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
+    MM/dd/yyyy is first rewritten in ISO order, so one pattern validates every
+    spelling and one split yields the numeric parts; the expression stays small
+    enough for whole-stage code generation when several dates are parsed together.
+    """
+    iso = F.regexp_replace(strip_ws(c), _US, "$3-$1-$2")
+    parts = F.split(iso, "[-: T]")
 
-    def num(pattern: str, i: int, default: int = 0) -> Column:
-        v = part(pattern, i)
-        return F.when(v == "", F.lit(default)).otherwise(v.cast("int"))
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 
-    iso = F.try_make_timestamp_ntz(
-        num(_ISO, 1), num(_ISO, 2), num(_ISO, 3), num(_ISO, 4), num(_ISO, 5), num(_ISO, 6).cast("decimal(16,6)")
+    ts = F.try_make_timestamp_ntz(
+        part(0), part(1), part(2), part(3), part(4), part(5).cast("decimal(16,6)")
     )
-    us = F.try_make_timestamp_ntz(num(_US, 3), num(_US, 1), num(_US, 2), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
-    return F.when(s.rlike(_ISO), iso).when(s.rlike(_US), us)
+    return F.when(iso.rlike(_ISO), ts)
 
 
 DAY_MICROS = 86_400_000_000

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pryframe.functions.nulls import nan_to_null
+from pryframe.functions.nulls import is_float_type, nan_to_null
 from pryframe.sources.workspace import materialize
 
 SPLIT_BLOCKS = 64
@@ -32,8 +32,12 @@ def _q(i: int) -> str:
 
 def _frequencies(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     v = F.col(f"`{value}`").cast("double")
+    # Only floating columns can hold NaN; skipping the guard elsewhere keeps the value
+    # expression from being repeated in the generated code.
+    if is_float_type(df.schema[value].dataType):
+        v = nan_to_null(v)
     return (
-        df.select(*[F.col(f"`{k}`") for k in keys], nan_to_null(v).alias("_v"))
+        df.select(*[F.col(f"`{k}`") for k in keys], v.alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_w"))

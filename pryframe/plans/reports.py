@@ -26,3 +26,81 @@ def markdown_inline_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markdown_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.images(_reports(spark, data_dir), load_table(spark, data_dir, "report_assets"))
+
+
+# Reference SQL (DuckDB dialect) stating what the report jobs return.
+_LINES_SQL = r"""
+parts AS (SELECT doc_id, string_split(text, chr(10)) AS p FROM report_markdown),
+raw AS (SELECT doc_id, CAST(generate_subscripts(p, 1) AS INTEGER) AS line_no, unnest(p) AS raw FROM parts),
+all_lines AS (SELECT doc_id, line_no, regexp_replace(raw, '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g') AS line FROM raw),
+lines AS (SELECT * FROM all_lines WHERE line <> '')
+"""
+
+MARKDOWN_BLOCKS_SQL = "WITH " + _LINES_SQL + r""",
+k AS (
+  SELECT doc_id, line_no, line, CASE
+    WHEN line_no <= 5 AND starts_with(line, '# ') THEN 'title'
+    WHEN line_no <= 5 AND starts_with(line, '## ') THEN 'subtitle'
+    WHEN starts_with(line, '## ') THEN 'h2'
+    WHEN starts_with(line, '### ') THEN 'h3'
+    WHEN starts_with(line, '- ') OR starts_with(line, '* ') THEN 'bullet'
+    WHEN regexp_matches(line, '^[0-9]+\.') THEN 'numbered'
+    WHEN starts_with(line, '|') THEN 'table_row'
+    WHEN starts_with(line, '---') OR starts_with(line, '***') THEN 'rule'
+    WHEN starts_with(line, '**') AND ends_with(line, '**') THEN 'bold'
+    WHEN starts_with(line, '![') THEN 'image'
+    WHEN starts_with(line, '#') THEN 'heading'
+    ELSE 'paragraph' END AS kind
+  FROM lines)
+SELECT doc_id, line_no, kind,
+  CASE WHEN kind IN ('title', 'subtitle', 'h2', 'h3', 'heading')
+       THEN CAST(length(regexp_extract(line, '^#+', 0)) AS INTEGER) END AS level,
+  CASE
+    WHEN kind IN ('title', 'subtitle', 'h2', 'h3', 'heading')
+      THEN regexp_replace(regexp_replace(line, '^#+', ''), '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g')
+    WHEN kind = 'bullet' THEN regexp_replace(substr(line, 3), '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g')
+    WHEN kind = 'numbered' THEN regexp_replace(line, '^[0-9]+\.[ \t\r\n\f]*', '')
+    WHEN kind = 'bold' THEN regexp_replace(replace(line, '**', ''), '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g')
+    ELSE line END AS content
+FROM k
+"""
+
+MARKDOWN_INLINE_TEXT_SQL = "WITH b AS (" + MARKDOWN_BLOCKS_SQL + r""")
+SELECT doc_id, line_no,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(content,
+    '\*\*([^*]*)\*\*', '<b>\1</b>', 'g'), '\*([^*]*)\*', '<i>\1</i>', 'g'), '`([^`]*)`', '<b>\1</b>', 'g'),
+    '\[([^\]]*)\]\(([^)]*)\)', '\1', 'g') AS html
+FROM b WHERE kind IN ('paragraph', 'bullet', 'numbered')
+"""
+
+MARKDOWN_IMAGES_SQL = "WITH " + _LINES_SQL + r""",
+r AS (
+  SELECT doc_id, line_no, regexp_extract(line, '^!\[([^\]]*)\]\(([^)]*)\)', 1) AS alt,
+    regexp_extract(line, '^!\[([^\]]*)\]\(([^)]*)\)', 2) AS path
+  FROM lines WHERE regexp_matches(line, '^!\[([^\]]*)\]\(([^)]*)\)'))
+SELECT doc_id, line_no, alt, path, path IN (SELECT asset_path FROM report_assets) AS "exists" FROM r
+"""
+
+MARKDOWN_TABLES_SQL = "WITH " + _LINES_SQL + r""",
+t AS (
+  SELECT *, starts_with(line, '|') AS is_t,
+    coalesce(lag(starts_with(line, '|')) OVER (PARTITION BY doc_id ORDER BY line_no), false) AS prev_t
+  FROM all_lines),
+n AS (
+  SELECT *, sum(CASE WHEN is_t AND NOT prev_t THEN 1 ELSE 0 END)
+    OVER (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS table_no
+  FROM t),
+c AS (
+  SELECT doc_id, table_no, line_no, string_split(line, '|') AS pieces FROM n WHERE is_t),
+c2 AS (
+  SELECT doc_id, table_no, line_no,
+    list_transform(pieces[2:len(pieces) - 1], lambda x: regexp_replace(x, '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g')) AS cells,
+    row_number() OVER (PARTITION BY doc_id, table_no ORDER BY line_no) AS rn
+  FROM c),
+kept AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY doc_id, table_no ORDER BY line_no) - 1 AS INTEGER) AS row_no
+  FROM c2 WHERE rn = 1 OR NOT list_bool_and(list_transform(cells, lambda x: regexp_replace(x, '[-:]', '', 'g') = '')))
+SELECT doc_id, CAST(table_no AS INTEGER) AS table_no, row_no,
+  CAST(generate_subscripts(cells, 1) AS INTEGER) AS cell_no, unnest(cells) AS cell
+FROM kept
+"""

@@ -232,3 +232,89 @@ ROSTER_RARE_BINNING_SQL = (
     "n / sum(n) OVER (PARTITION BY column_name) < 0.05 AS binned, "
     "CASE WHEN n / sum(n) OVER (PARTITION BY column_name) < 0.05 THEN 'Other' ELSE value END AS result FROM c"
 )
+
+ROSTER_BOX_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  WITH v AS (SELECT CAST({_v(c, t)} AS DOUBLE) AS v FROM roster WHERE {_v(c, t)} IS NOT NULL),
+  q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+          bool_and(v IN (0, 1)) AS is_binary FROM v),
+  w AS (SELECT *, q3 - q1 AS iqr,
+          (SELECT min(v) FROM v WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+          (SELECT max(v) FROM v WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker FROM q)
+  SELECT '{c}' AS column_name, q1, median, q3, iqr, lower_whisker, upper_whisker,
+    (SELECT count(*) FROM v WHERE v < lower_whisker OR v > upper_whisker) AS outliers
+  FROM w WHERE NOT is_binary)"""
+    for c, t in _ROSTER_COLUMNS if c in _NUMERIC
+)
+
+_SALARY_VALUES_SQL = "v AS (SELECT salary AS x FROM roster WHERE salary IS NOT NULL AND NOT isnan(salary))"
+
+SALARY_HISTOGRAM_SQL = "WITH " + _SALARY_VALUES_SQL + """,
+s AS (SELECT count(*) AS n, min(x) AS mn, max(x) AS mx,
+        quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM v),
+w AS (SELECT *, mx - mn AS rng, 2 * iqr / pow(n, 1 / 3.0) AS fd, (mx - mn) / sqrt(n) AS sq,
+        (mx - mn) / (log2(n) + 1) AS st FROM s WHERE n > 0),
+k AS (SELECT *, CASE WHEN rng = 0 THEN 1
+        ELSE greatest(1, CAST(ceil(rng / least(CASE WHEN fd > 0 THEN greatest(fd, sq / 2) ELSE sq / 2 END, st)) AS BIGINT))
+        END AS k FROM w),
+b AS (SELECT t.bin, mn + (t.bin - 1) * rng / k AS lo, mn + t.bin * rng / k AS hi, k.k, mx FROM k, range(1, k.k + 1) t(bin))
+SELECT CAST(bin AS INTEGER) AS bin, lo, hi,
+  (SELECT count(*) FROM v WHERE (x >= lo AND x < hi) OR (bin = b.k AND x = b.mx)) AS n
+FROM b
+"""
+
+SALARY_DENSITY_SQL = "WITH " + _SALARY_VALUES_SQL + """,
+s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx FROM v),
+g AS (SELECT t.point, mn + (t.point - 1) * (mx - mn) / 199 AS gx, n, sd * pow(n, -0.2) AS h
+      FROM s, range(1, 201) t(point) WHERE n >= 2 AND sd > 0)
+SELECT CAST(point AS INTEGER) AS point, gx AS x,
+  sum(exp(-0.5 * pow((gx - v.x) / h, 2))) / sqrt(2 * pi()) / (n * h) AS density
+FROM g, v GROUP BY point, gx, n, h
+"""
+
+# Spark's names for the stored column types.
+_SPARK_TYPE_NAMES_SQL = """CASE data_type
+  WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'DATE' THEN 'date' ELSE lower(data_type) END"""
+
+ROSTER_TABLE_OVERVIEW_SQL = f"""
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, {_SPARK_TYPE_NAMES_SQL} AS data_type,
+  (SELECT count(*) FROM roster) AS rows,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'roster') AS INTEGER) AS columns
+FROM information_schema.columns WHERE table_name = 'roster'
+"""
+
+ROSTER_COLUMN_DECISIONS_SQL = "WITH d AS (" + " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, count(DISTINCT {_v(c, t)}) AS n_distinct, count(*) AS n_rows, "
+    f"{'true' if t in ('bigint', 'double', 'boolean') else 'false'} AS numeric FROM roster"
+    for i, (c, t) in enumerate(_ROSTER_COLUMNS)
+) + """)
+SELECT CAST(position AS INTEGER) AS position, column_name, n_distinct AS "distinct", n_rows AS "rows",
+  n_distinct <= 1 OR (NOT numeric AND n_distinct = n_rows) AS dropped,
+  CASE WHEN n_distinct <= 1 THEN 'constant' WHEN NOT numeric AND n_distinct = n_rows THEN 'identifier' END AS reason
+FROM d
+"""
+
+
+def _text_sql(v: str, t: str) -> str:
+    """Text of a value as the profiling jobs print it (timestamps in UTC, trailing zeros dropped)."""
+    if t == "timestamp":
+        full = f"strftime(timezone('UTC', {v}), '%Y-%m-%d %H:%M:%S.%f')"
+        return f"regexp_replace(regexp_replace({full}, '0+$', ''), '\\.$', '')"
+    return f"CAST({v} AS VARCHAR)"
+
+
+ROSTER_VALUE_DOMAINS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS ordinal, "
+    f"{_text_sql('v', t)} AS value FROM (SELECT DISTINCT {_v(c, t)} AS v FROM roster WHERE {_v(c, t)} IS NOT NULL) "
+    f"WHERE (SELECT count(DISTINCT {_v(c, t)}) FROM roster) BETWEEN 1 AND 10"
+    for c, t in _ROSTER_COLUMNS
+)
+
+ROSTER_COLUMN_MODES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (WITH f AS (SELECT {_v(c, t)} AS v, count(*) AS n FROM roster WHERE {_v(c, t)} IS NOT NULL GROUP BY 1) "
+    f"SELECT '{c}' AS column_name, (SELECT {_text_sql('v', t)} FROM f ORDER BY n DESC, v LIMIT 1) AS mode, "
+    f"coalesce((SELECT max(n) FROM f), 0) AS mode_count)"
+    for c, t in _ROSTER_COLUMNS
+)

@@ -150,19 +150,30 @@ def age_fill_values(users: DataFrame) -> DataFrame:
     )
 
 
-def clean_subscribers(subs: DataFrame) -> DataFrame:
-    users = _with_ages(latest_snapshots(subs))
+def _with_dates(subs: DataFrame) -> DataFrame:
+    """Raw rows plus their parsed dates.
+
+    Parsing before the snapshot choice keeps each date a plain column afterwards:
+    filters on the dates (or on tenure) that the optimizer pushes down then test a
+    stored field instead of repeating the parse.  Parsed values follow from the raw
+    text, so rows equal in every raw column stay equal.
+    """
+    return subs.withColumns({
+        "signup_at": parse_datetime(F.col("signup_date")),
+        "last_active_at": parse_datetime(F.col("last_active")),
+    })
+
+
+def _clean_from_kept(kept: DataFrame) -> DataFrame:
+    users = _with_ages(kept)
     fills = age_fill_values(users).select("country", "fill_age")
     # One row per cleaned country value.  Dirty codes give no proven bound, so no hint:
     # adaptive execution broadcasts the side once its real size is known.
     j = users.join(fills, users["country"].eqNullSafe(fills["country"]), "left").drop(fills["country"])
-    signup = parse_datetime(F.col("signup_date"))
-    last = parse_datetime(F.col("last_active"))
     out = j.select(
         "user_id", "country", "age",
         F.coalesce(F.col("age"), F.col("fill_age")).cast("bigint").alias("age_filled"),
-        signup.alias("signup_at"), last.alias("last_active_at"),
-        "plan", "avg_watch_minutes",
+        "signup_at", "last_active_at", "plan", "avg_watch_minutes",
     )
     return out.withColumn("tenure_days", whole_days_between(F.col("signup_at"), F.col("last_active_at"))).select(
         "user_id", "country", "age", "age_filled", "signup_at", "last_active_at", "tenure_days", "plan",
@@ -170,8 +181,12 @@ def clean_subscribers(subs: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_flag_table(subs: DataFrame) -> DataFrame:
-    kept = latest_snapshots(subs)
+def clean_subscribers(subs: DataFrame) -> DataFrame:
+    """One cleaned row per subscriber (see module docstring)."""
+    return _clean_from_kept(latest_snapshots(_with_dates(subs)))
+
+
+def _flags_from_kept(kept: DataFrame) -> DataFrame:
     flags = kept.select(
         "user_id",
         clean.encode_categories(F.col("gender"), GENDER_CODES, -1).alias("gender_code"),
@@ -183,6 +198,11 @@ def subscriber_flag_table(subs: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_flag_table(subs: DataFrame) -> DataFrame:
+    """Gender and cancel/rejoin codes and the churn-risk flag per kept subscriber."""
+    return _flags_from_kept(latest_snapshots(subs))
+
+
 def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "subscribers")
 
@@ -213,8 +233,9 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    subs = _subs(spark, data_dir)
-    return clean_subscribers(subs).join(subscriber_flag_table(subs), "user_id")
+    # Both sides come from the same kept snapshots, so the snapshot choice runs once.
+    kept = latest_snapshots(_with_dates(_subs(spark, data_dir)))
+    return _clean_from_kept(kept).join(_flags_from_kept(kept), "user_id")
 
 
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
