@@ -6,9 +6,9 @@ run of rows acts on the incoming state as an affine map ``s -> A * s + B`` with
 ``B = sum(alpha * x_j * (1 - alpha)^(m - c_j))`` (c_j the running non-null count),
 and such maps compose (Blelloch, 1990).  So:
 
-1. rows get an exact global position ``seq``: approximate split points of the
-   first order column cut the rows into balanced ranges, each range is numbered by
-   a window, and range offsets come from a small table of range sizes;
+1. rows get an exact global position ``seq``: the rows are range-partitioned on
+   all order columns, sorted within each range and numbered in place, and range
+   offsets come from a small table of range sizes;
 2. rows are cut into blocks of at most ``block_rows`` consecutive positions and each
    block's ``(A, B)`` is computed by built-in aggregates (every power is <= 1, so
    nothing overflows);
@@ -34,39 +34,36 @@ from pyspark.sql import types as T
 from pryframe.functions.nulls import nan_to_null
 from pryframe.sources.workspace import materialize
 
-SPLIT_RANGES = 64
 BLOCK_ROWS = 1_000_000
 
 
-def _split_key(c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dt, T.DateType):
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+def sequence_rows(df: DataFrame, order_by: Sequence[str], name: str = "seq", ranges: int | None = None) -> DataFrame:
+    """Add the exact 1-based position of each row in ``order_by`` order (ascending, NULLs last).
 
-
-def sequence_rows(df: DataFrame, order_by: Sequence[str], name: str = "seq", ranges: int = SPLIT_RANGES) -> DataFrame:
-    """Add the exact 1-based position of each row in ``order_by`` order (ascending, NULLs first).
-
-    The order columns must identify rows uniquely for the positions to be defined.
+    Rows are range-partitioned on all order columns together (Spark samples the
+    composite key, so a value of the first column shared by many rows is split by
+    the later columns), sorted within each range, and numbered in place; each
+    range's offset comes from a table of range sizes with one row per range.  Rows
+    equal in every order column are interchangeable.
     """
-    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
-    key = _split_key(F.col(f"`{order_by[0]}`"), df.schema[order_by[0]].dataType)
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = df.agg(F.percentile_approx(key, fractions, 10000).alias("_cuts"))
-    # One row of split points: a proven-size broadcast.
-    ranged = df.crossJoin(F.broadcast(cuts)).withColumn(
-        "_r", F.coalesce(F.size(F.filter("_cuts", lambda c: c <= key)), F.lit(0))
-    ).drop("_cuts")
-    ranged = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_r").orderBy(*order)))
-    sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_sz"))
-    # At most `ranges` rows: ordering this small table by one window is cheap.
+    spark = df.sparkSession
+    n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    order = [F.col(f"`{c}`").asc_nulls_last() for c in order_by]
+    # The id is the partition index in the top bits and the row's place in the
+    # sorted partition in the low 33 bits.
+    tagged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    tagged = tagged.select(
+        "*", F.shiftright("_mid", 33).alias("_r"), F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_rn")
+    ).drop("_mid")
+    sizes = tagged.groupBy("_r").agg(F.count(F.lit(1)).alias("_sz"))
+    # One row per range: ordering this small table by one window is cheap.
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_sz").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_sz")
-    out = ranged.join(F.broadcast(offsets), "_r")
-    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_r", "_rn", "_off")
+    out = tagged.join(F.broadcast(offsets), "_r")
+    return out.withColumn(name, (F.col("_off") + F.col("_rn") + 1).cast("bigint")).drop("_r", "_rn", "_off")
 
 
 def _block_maps(seq: DataFrame, alpha: float, block_rows: int) -> DataFrame:

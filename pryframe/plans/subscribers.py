@@ -303,3 +303,43 @@ def events_value_smoothing_final(spark: SparkSession, data_dir: str) -> DataFram
     """Final smoothed event value over all events in (ts, event_id, value) order."""
     ev = load_table(spark, data_dir, "events").select("ts", "event_id", "value")
     return smoothing.final_smoothed(ev, "value", ["ts", "event_id", "value"], SMOOTHING_ALPHA)
+
+
+def _final_smoothed_sql(series: str, x: str, order: str, alpha: float) -> str:
+    """The last smoothed value as one weighted sum: the first value weighs
+    (1 - alpha)^(M - 1) and every later value alpha * (1 - alpha)^(M - c), with c the
+    running count of values and M the total count."""
+    return f"""
+o AS (SELECT {x} AS x, row_number() OVER (ORDER BY {order}) AS seq FROM {series}),
+c AS (SELECT x, count(x) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM o),
+m AS (SELECT count(*) AS n, max(c) AS mm FROM c)
+SELECT n, (SELECT CASE WHEN max(c) > 0 THEN sum(CASE WHEN x IS NULL THEN 0.0 WHEN c = 1 THEN pow({1 - alpha}, mm - 1) * x
+  ELSE {alpha} * pow({1 - alpha}, mm - c) * x END) END FROM c) AS final_value
+FROM m"""
+
+
+_WATCH_SERIES_SQL = (
+    "WITH sc AS (" + SUBSCRIBER_CLEAN_SQL + "), "
+    "series AS (SELECT user_id, signup_at, CASE WHEN isnan(avg_watch_minutes) THEN NULL ELSE avg_watch_minutes END AS w "
+    "FROM sc WHERE signup_at IS NOT NULL),"
+)
+
+FINAL_SMOOTHED_WATCH_TIME_SQL = (
+    _WATCH_SERIES_SQL + " f AS (WITH " + _final_smoothed_sql("series", "w", "signup_at, user_id", SMOOTHING_ALPHA)
+    + ") SELECT n, final_value, CAST(round_even(final_value, 2) AS DOUBLE) AS final_rounded FROM f"
+)
+
+EVENTS_VALUE_SMOOTHING_FINAL_SQL = "WITH " + _final_smoothed_sql(
+    "(SELECT CASE WHEN isnan(value) THEN NULL ELSE value END AS v, ts, event_id, value FROM events)",
+    "v", "ts, event_id, value", SMOOTHING_ALPHA,
+)
+
+WATCH_TIME_SMOOTHING_SQL = _WATCH_SERIES_SQL + f"""
+o AS (SELECT user_id, w, row_number() OVER (ORDER BY signup_at, user_id) AS seq FROM series),
+c AS (SELECT *, count(w) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM o)
+SELECT a.user_id, a.seq,
+  CASE WHEN a.c = 0 THEN NULL ELSE sum(CASE WHEN b.w IS NULL THEN 0.0 WHEN b.c = 1 THEN pow({1 - SMOOTHING_ALPHA}, a.c - 1) * b.w
+    ELSE {SMOOTHING_ALPHA} * pow({1 - SMOOTHING_ALPHA}, a.c - b.c) * b.w END) END AS smoothed
+FROM c a JOIN c b ON b.seq <= a.seq
+GROUP BY a.user_id, a.seq, a.c
+"""

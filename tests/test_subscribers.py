@@ -93,3 +93,15 @@ def test_smoothing_example(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0)], "t bigint, x double")
     got = [r["smoothed"] for r in smoothing.exponential_smoothing(df, "x", ["t"], ["t"], 0.3).orderBy("seq").collect()]
     assert got == pytest.approx([10.0, 13.0, 18.1])
+
+
+def test_sequence_rows_splits_a_hot_value_and_puts_nulls_last(spark):
+    from pryframe.operators.smoothing import sequence_rows
+
+    # A third of the rows share one timestamp; a few have none.
+    rows = [(1 if i % 3 == 0 else (None if i % 17 == 0 else i), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "t long, k long")
+    got = [(r["t"], r["k"], r["seq"]) for r in sequence_rows(df, ["t", "k"], ranges=7).orderBy("seq").collect()]
+    want = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
+    assert [(t, k) for t, k, _ in got] == want
+    assert [s for _, _, s in got] == list(range(1, 601))
