@@ -21,6 +21,10 @@ from pryframe.functions.nulls import is_float_type, nan_to_null
 from pryframe.sources.workspace import materialize
 
 SPLIT_BLOCKS = 64
+# Aim for about this many distinct values per block; a group needing more than
+# MAX_BLOCKS blocks gets larger blocks instead (each row tests every split point).
+BLOCK_TARGET = 1_000_000
+MAX_BLOCKS = 1024
 SPLIT_ACCURACY = 10000
 # A group with more distinct values than this is ranked in SPLIT_BLOCKS blocks.
 BLOCK_DISTINCT = 100_000
@@ -167,6 +171,7 @@ def quantiles_from_frequencies(
 
     sized = freq.join(sizes, on=keys, how="inner") if keys else freq.crossJoin(F.broadcast(sizes))
     small = small_groups(sized.where(F.col("_d") <= limit).select(*keys, "_v", "_w"))
+    blocks = min(MAX_BLOCKS, max(blocks, -(-largest // BLOCK_TARGET)))
     ranks = _blocked_ranks(sized.where(F.col("_d") > limit).drop("_d"), keys, blocks)
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
