@@ -17,6 +17,7 @@ from pryframe.functions.text import ntz_micros, parse_datetime, strip_ws, whole_
 from pryframe.operators import clean, smoothing
 from pryframe.operators.quantiles import exact_median, frequency_table, quantiles_from_frequencies
 from pryframe.sources.parquet import load_table
+from pryframe.sources.workspace import materialize
 
 AGE_SENTINEL = 0
 GENDER_CODES = {"female": 0, "male": 1}
@@ -150,20 +151,6 @@ def age_fill_values(users: DataFrame) -> DataFrame:
     )
 
 
-def _with_dates(subs: DataFrame) -> DataFrame:
-    """Raw rows plus their parsed dates.
-
-    Parsing before the snapshot choice keeps each date a plain column afterwards:
-    filters on the dates (or on tenure) that the optimizer pushes down then test a
-    stored field instead of repeating the parse.  Parsed values follow from the raw
-    text, so rows equal in every raw column stay equal.
-    """
-    return subs.withColumns({
-        "signup_at": parse_datetime(F.col("signup_date")),
-        "last_active_at": parse_datetime(F.col("last_active")),
-    })
-
-
 def _clean_from_kept(kept: DataFrame) -> DataFrame:
     users = _with_ages(kept)
     fills = age_fill_values(users).select("country", "fill_age")
@@ -173,7 +160,9 @@ def _clean_from_kept(kept: DataFrame) -> DataFrame:
     out = j.select(
         "user_id", "country", "age",
         F.coalesce(F.col("age"), F.col("fill_age")).cast("bigint").alias("age_filled"),
-        "signup_at", "last_active_at", "plan", "avg_watch_minutes",
+        parse_datetime(F.col("signup_date")).alias("signup_at"),
+        parse_datetime(F.col("last_active")).alias("last_active_at"),
+        "plan", "avg_watch_minutes",
     )
     return out.withColumn("tenure_days", whole_days_between(F.col("signup_at"), F.col("last_active_at"))).select(
         "user_id", "country", "age", "age_filled", "signup_at", "last_active_at", "tenure_days", "plan",
@@ -183,7 +172,7 @@ def _clean_from_kept(kept: DataFrame) -> DataFrame:
 
 def clean_subscribers(subs: DataFrame) -> DataFrame:
     """One cleaned row per subscriber (see module docstring)."""
-    return _clean_from_kept(latest_snapshots(_with_dates(subs)))
+    return _clean_from_kept(latest_snapshots(subs))
 
 
 def _flags_from_kept(kept: DataFrame) -> DataFrame:
@@ -234,7 +223,7 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both sides come from the same kept snapshots, so the snapshot choice runs once.
-    kept = latest_snapshots(_with_dates(_subs(spark, data_dir)))
+    kept = latest_snapshots(_subs(spark, data_dir))
     return _clean_from_kept(kept).join(_flags_from_kept(kept), "user_id")
 
 
@@ -271,7 +260,9 @@ def subscriber_plan_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and exact median tenure per signup month."""
-    j = _clean_with_flags(spark, data_dir).where(F.col("signup_at").isNotNull())
+    # Written once: the cohort counts and the tenure median both read it, and filters on
+    # the stored dates no longer drag the date parsing into every pushed-down predicate.
+    j = materialize(_clean_with_flags(spark, data_dir), "subscribers-clean").where(F.col("signup_at").isNotNull())
     j = j.withColumn("cohort", F.trunc(F.to_date("signup_at"), "month"))
     g = j.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("churn_risk") == 1).alias("at_risk"))
     med = exact_median(j, "tenure_days", ["cohort"], "median_tenure").drop("n")
