@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pryframe.operators import clean, distribution, groups, profile
 from pryframe.sources.parquet import load_table
-from pryframe.sources.workspace import work_path
+from pryframe.sources.workspace import materialize, work_path
 
 # Combined positions folded into a single position.
 POSITION_RECODES = {"PG-SG": "PG", "SM-PF": "SF"}
@@ -57,8 +57,13 @@ def roster_prepare(spark: SparkSession, data_dir: str, out_path: str | None = No
 
 
 def roster_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of every prepared roster column."""
-    return profile.univariate(prepare(_roster(spark, data_dir)))
+    """Profile of every prepared roster column.
+
+    The prepared table is written once: the profile reads it in several scans (counts,
+    value frequencies, quantiles, moments), which would otherwise each repeat the
+    preparation.
+    """
+    return profile.univariate(materialize(prepare(_roster(spark, data_dir)), "roster-prepared"))
 
 
 def roster_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
