@@ -292,14 +292,15 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
     """Outcome of each request (run_id, resource, url): attempts, final status, success, exhaustion.
 
     Whether a body parses is decided row by row before any shuffle, so response
-    bodies never travel; only small columns reach the dedup and the aggregate.
+    bodies never travel; only small columns reach the aggregate.  Every aggregate
+    here ignores exact repeats (distinct attempts, the row at the largest attempt,
+    earliest and latest time), so re-delivered rows need no separate dedup shuffle.
     """
     slim = fetches.select(
         "fetch_id", "run_id", "resource", "url", "attempt", "status", "error", "fetched_at",
         is_json_object(F.col("body")).alias("parsed"),
     )
-    a = unique_attempts(slim)
-    g = a.groupBy("run_id", "resource", "url").agg(
+    g = slim.groupBy("run_id", "resource", "url").agg(
         F.count_distinct("attempt").cast("int").alias("attempts"),
         F.max_by(F.struct("status", "error", "parsed"), F.struct("attempt", "fetch_id")).alias("final"),
         F.min("fetched_at").alias("first_at"),
