@@ -113,3 +113,23 @@ def test_mediation_direct_effect_equals_two_predictor_fit(spark):
     assert res["direct"] == pytest.approx(coef[0])
     assert res["total"] == pytest.approx(np.corrcoef(x, y)[0, 1])
     assert res["indirect"] == pytest.approx(res["total"] - res["direct"])
+
+
+def test_approx_score_quartiles_meet_the_rank_bound(spark, mid_dir):
+    import math
+
+    from pryframe.plans import survey
+
+    scores = survey.survey_scores(spark, mid_dir).toPandas()
+    got = {r["variable"]: r for r in survey.approx_score_quartiles(spark, mid_dir).collect()}
+    for v in survey.VARIABLES:
+        col = scores[v].dropna().sort_values().to_numpy()
+        n = len(col)
+        assert got[v]["n"] == n
+        for p, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
+            q = got[v][name]
+            assert q in set(col)
+            lo, hi = int((col < q).sum()) + 1, int((col <= q).sum())
+            target = math.ceil(p * n)
+            # Some rank the value occupies is within 1% of n of the exact rank.
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
