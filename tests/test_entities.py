@@ -144,3 +144,25 @@ def test_retry_cost_counts_and_linear_wait(spark):
     assert got[(1, "detail")][:4] == (3, 2, 1, 2)
     assert abs(got[(1, "detail")][4] - 0.8 * (0 + 3 + 6)) < 1e-9
     assert got[(2, "species")] == (1, 0, 0, 0, 0.0)
+
+
+def test_listing_rejects_and_entries_on_odd_pages(spark):
+    import datetime as dt
+
+    from pryframe.plans.entities import listing_entries, listing_rejects
+
+    t = dt.datetime(2024, 1, 1)
+    good = '{"count": 2, "results": [{"name": "a", "url": "https://x.test/v2/creature/7/"}, {"name": "b", "url": "https://x.test/v2/creature/8/?lang=xx"}]}'
+    # Made-up page log: a throttled try, an HTML error page, a body without results,
+    # a NULL body, a JSON array and finally the good copy of offset 0.
+    pages = spark.createDataFrame(
+        [
+            (1, 0, 429, None, t), (2, 0, 503, "<html>busy</html>", t), (3, 0, 200, '{"count": 2}', t),
+            (4, 50, 200, None, t), (5, 50, 200, "[1, 2]", t), (6, 0, 200, good, t + dt.timedelta(seconds=1)),
+        ],
+        "page_fetch_id bigint, page_offset bigint, status int, body string, fetched_at timestamp",
+    )
+    rejected = {r["page_fetch_id"]: r["status"] for r in listing_rejects(pages).collect()}
+    assert rejected == {1: 429, 2: 503, 3: 200, 4: 200, 5: 200}
+    got = sorted((r["page_offset"], r["pos"], r["entity_name"], r["entity_id"]) for r in listing_entries(pages).collect())
+    assert got == [(0, 0, "a", 7), (0, 1, "b", None)]
