@@ -62,5 +62,6 @@ def approx_distinct(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct counts of every roster and survey response column."""
     parts = [approx_distinct(load_table(spark, data_dir, t), t) for t in ("roster", "survey_responses")]
     return parts[0].unionByName(parts[1])

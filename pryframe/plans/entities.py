@@ -229,6 +229,7 @@ FROM o GROUP BY run_id, resource
 
 
 def good_listing_page(pages: DataFrame) -> Column:
+    """A listing page copy with status 200 whose body is a JSON object holding a results list."""
     keys = F.json_object_keys("body")
     parsed = F.from_json("body", LISTING_SCHEMA)
     return (F.col("status") == 200) & is_json_object(F.col("body")) & has_key(keys, "results") & parsed["results"].isNotNull()
@@ -264,6 +265,7 @@ def listing_entries(pages: DataFrame) -> DataFrame:
 
 
 def api_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed entity from the latest good copy of each landed listing page."""
     return listing_entries(load_table(spark, data_dir, "api_list_pages"))
 
 
@@ -318,6 +320,7 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
 
 
 def api_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every recorded request's retry sequence."""
     return fetch_outcomes(load_table(spark, data_dir, "api_fetches"))
 
 
@@ -335,6 +338,7 @@ def retry_cost(outcomes: DataFrame, backoff: float = 0.8) -> DataFrame:
 
 
 def fetch_retry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and resource: requests, retries, exhaustion and the backoff wait spent."""
     return retry_cost(fetch_outcomes(load_table(spark, data_dir, "api_fetches")))
 
 
@@ -358,6 +362,7 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
 
 
 def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and resource: fetch attempts and how they ended."""
     return fetch_health(load_table(spark, data_dir, "api_fetches"))
 
 
@@ -393,6 +398,7 @@ def latest_good_bodies(fetches: DataFrame) -> DataFrame:
 
 
 def entities_seen(fetches: DataFrame) -> DataFrame:
+    """Every entity id that appears in a fetch log URL."""
     return fetches.select(url_trailing_id(F.col("url")).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
 
 
@@ -461,10 +467,12 @@ def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened entity table from the latest good detail and species documents."""
     return _entities(spark, data_dir)
 
 
 def entity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities seen in the fetch log without a flattened row, with the first reason."""
     return entity_rejects_of(load_table(spark, data_dir, "api_fetches"))
 
 
@@ -541,18 +549,21 @@ def entity_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten entities with the highest total base stats, ties by id."""
     e = _entities(spark, data_dir)
     top = groups.top_k(e, [F.col("total_base_stats").desc_nulls_last(), F.col("id").asc()], 10)
     return top.select("rank", "id", "name", "primary_type", "total_base_stats")
 
 
 def type_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten primary types with the highest mean total base stats."""
     e = _entities(spark, data_dir)
     top = groups.group_leaderboard(e, "primary_type", "total_base_stats", 10, "n", "mean_total")
     return top.select("rank", "primary_type", "n", "mean_total")
 
 
 def entity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity count, legendary count, missing habitats and mean totals and ratios."""
     e = _entities(spark, data_dir)
     return e.agg(
         F.count(F.lit(1)).alias("entities"),
@@ -564,6 +575,7 @@ def entity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def habitat_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity counts for every seen habitat and primary type pair, zeros included."""
     return groups.crosstab(_entities(spark, data_dir), "habitat", "primary_type")
 
 

@@ -22,6 +22,7 @@ def order_facts(lineitem: DataFrame) -> DataFrame:
 
 
 def order_factor_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-level measures ranked by their correlation with order revenue."""
     facts = order_facts(load_table(spark, data_dir, "lineitem"))
     ranked = correlation.rank_correlates(facts, ORDER_FACTORS, "revenue")
     return ranked.select(F.col("rank").cast("int").alias("rank"), "factor", "n", "r", "t_stat")

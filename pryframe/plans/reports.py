@@ -13,18 +13,22 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markdown_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty report line classified into a block kind, with its level and text."""
     return documents.blocks(_reports(spark, data_dir))
 
 
 def markdown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every pipe table in the reports, separator rows skipped."""
     return documents.table_cells(_reports(spark, data_dir))
 
 
 def markdown_inline_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report text lines with inline Markdown rewritten to simple bold and italic markup."""
     return documents.inline_text(_reports(spark, data_dir))
 
 
 def markdown_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image references at line starts with alt text, path and whether the asset exists."""
     return documents.images(_reports(spark, data_dir), load_table(spark, data_dir, "report_assets"))
 
 

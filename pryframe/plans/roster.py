@@ -31,6 +31,7 @@ def _string_columns(df: DataFrame) -> list[str]:
 
 
 def recode_positions(df: DataFrame) -> DataFrame:
+    """Whole-value recode of the combined positions (PG-SG to PG, SM-PF to SF); other values stay."""
     return clean.recode_values(df, "position", POSITION_RECODES)
 
 
@@ -67,44 +68,54 @@ def roster_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and each column's position, name and Spark type."""
     return profile.table_overview(_roster(spark, data_dir)).select(
         "position", "column_name", "data_type", "rows", "columns"
     )
 
 
 def roster_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present values per roster column (NaN counts as missing)."""
     return profile.missing_counts(_roster(spark, data_dir))
 
 
 def roster_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-missing values per roster column."""
     return profile.distinct_counts(_roster(spark, data_dir)).select("column_name", "distinct")
 
 
 def roster_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted values of each roster column with one to ten distinct values."""
     return profile.value_domains(_roster(spark, data_dir), 10)
 
 
 def roster_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, quartiles and maximum per numeric column."""
     return profile.describe(_roster(spark, data_dir))
 
 
 def roster_column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of each roster column as text, the smallest on ties."""
     return profile.column_modes(_roster(spark, data_dir))
 
 
 def roster_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, quartiles and maximum of each numeric roster column (linear interpolation)."""
     return profile.quartiles(_roster(spark, data_dir))
 
 
 def roster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample deviation, bias-corrected skewness and excess kurtosis per numeric column."""
     return profile.moments(_roster(spark, data_dir))
 
 
 def roster_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each numeric roster column holds only 0 and 1."""
     return profile.binary_columns(_roster(spark, data_dir))
 
 
 def roster_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of each value of the text and boolean roster columns."""
     df = _roster(spark, data_dir)
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BooleanType))]
     return profile.category_frequencies(df, cols)
@@ -125,10 +136,12 @@ def roster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width salary histogram with an automatically chosen bin count, empty bins included."""
     return distribution.histogram(_roster(spark, data_dir), "salary")
 
 
 def salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of salaries on 200 even points (Scott's bandwidth)."""
     return distribution.kde(_roster(spark, data_dir), "salary", 200)
 
 
@@ -140,6 +153,7 @@ def team_salary_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_counts_after_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per position after the combined positions are recoded."""
     df = recode_positions(_roster(spark, data_dir))
     return df.groupBy("position").agg(F.count(F.lit(1)).alias("n"))
 

@@ -118,6 +118,7 @@ SUBSCRIBER_RECENCY_SQL = (
 
 
 def latest_snapshots(subs: DataFrame) -> DataFrame:
+    """One row per user: the latest snapshot, repeats counted once, ties dropped."""
     return clean.latest_unique_delivery(subs, "user_id", "snapshot_at")
 
 
@@ -197,10 +198,12 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per subscriber: dates parsed, ages filled, tenure derived."""
     return clean_subscribers(_subs(spark, data_dir))
 
 
 def subscriber_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and cancel/rejoin codes and the churn-risk flag per subscriber."""
     return subscriber_flag_table(_subs(spark, data_dir))
 
 
@@ -211,11 +214,13 @@ def subscriber_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_age_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: users, usable ages, the median and the value used to fill gaps."""
     users = _with_ages(latest_snapshots(_subs(spark, data_dir)))
     return age_fill_values(users)
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers, those at churn risk, and the churn rate."""
     f = subscriber_flag_table(_subs(spark, data_dir))
     agg = f.agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("churn_risk") == 1).alias("at_risk"))
     return agg.withColumn("churn_rate", F.when(F.col("users") > 0, F.col("at_risk") / F.col("users")))
@@ -285,6 +290,7 @@ def watch_time_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_smoothed_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last value of the smoothed watch-time series, also rounded half-even to 2 decimals."""
     s = _series(spark, data_dir)
     f = smoothing.final_smoothed(s, "avg_watch_minutes", ["_t", "user_id"], SMOOTHING_ALPHA)
     return f.select("n", "final_value", F.bround("final_value", 2).alias("final_rounded"))

@@ -158,6 +158,7 @@ def summary_table(scores: DataFrame, variables=VARIABLES) -> DataFrame:
 
 
 def survey_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum, maximum and range of the eight scores."""
     return summary_table(_scores(spark, data_dir))
 
 
@@ -293,6 +294,7 @@ def _labels(spark: SparkSession, name: str, labels) -> DataFrame:
 
 
 def crosstab_cells(spark: SparkSession, scores: DataFrame) -> DataFrame:
+    """All nine performance-by-willingness band cells with their response counts."""
     banded = scores.select(
         _band("Performance", rating=True).alias("performance_band"),
         _band("WillingnessFuture").alias("willingness_band"),
@@ -501,6 +503,7 @@ def team_safety_spread(scores: DataFrame, min_responses: int = TEAM_MIN_RESPONSE
 
 
 def survey_team_safety_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team with enough responses: spread of psychological safety and mean performance."""
     return team_safety_spread(_scores(spark, data_dir))
 
 
