@@ -30,6 +30,8 @@ ANCHOR_WORDS = RUN_WORDS - PERIOD + 1
 #: Text whose window hashes meet in one task; more text means more tasks.
 TEXT_PER_PART = 32 << 20
 _SLICE_BYTES = 8 << 20
+#: Anchors only propose, and about as many meet in a task at any size of input, so half a hash will do.
+_HASH_TYPE = {False: np.uint32, True: np.uint64}
 _SENT = "part int, known boolean, hash binary, id binary, row binary, place binary"
 
 
@@ -71,8 +73,8 @@ def _send(hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, places: np.ndar
             at = np.flatnonzero(known & (ids == end))
             edge[at[np.unique(hashes[at], return_index=True)[1]]] = True
         open_ = ~known | edge
-    by_hash = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-    by_row = ((rows.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    by_hash, by_row = _part(hashes, parts), _part(rows, parts)
+    hashes = hashes.astype(_HASH_TYPE[later_only])
     batches = []
     for is_known, chosen, part in ((False, open_, by_hash), (True, known, by_row)):
         at = np.flatnonzero(chosen)
@@ -100,24 +102,38 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _compare(later_only: bool) -> Callable[[pa.Table], pa.Table]:
-    """Find the entries whose hash occurs in another document, or in an earlier one."""
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Even shares of the hash range, by the upper half of the hash."""
+    return ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def _compare(parts: int, later_only: bool) -> Callable[[pa.Table], pa.Table]:
+    """Find the entries whose hash occurs in another document, or in an earlier one, and send them on by document."""
 
     def compare(sent: pa.Table) -> pa.Table:
         known = np.array(sent.column("known").to_pylist(), bool)
         fresh, settled = sent.filter(pa.array(~known)), sent.filter(pa.array(known))
         ids = _joined(fresh.column("id"), np.int64)
-        low, high = _extremes(_joined(fresh.column("hash"), np.uint64), ids)
+        low, high = _extremes(_joined(fresh.column("hash"), _HASH_TYPE[later_only]), ids)
         hit = ids > low if later_only else low != high
         rows = np.concatenate([_joined(fresh.column("row"), np.int64)[hit], _joined(settled.column("row"), np.int64)])
         places = np.concatenate([_joined(fresh.column("place"), np.int32)[hit], _joined(settled.column("place"), np.int32)])
-        order = np.argsort(rows, kind="stable")
-        row, begin = np.unique(rows[order], return_index=True)
-        return pa.table({"row": pa.array(row, pa.int64()), "places": _binary(places[order], np.append(begin, len(order)))})
+        order = np.lexsort((places, rows, _part(rows, parts)))
+        target, begin = np.unique(_part(rows, parts)[order], return_index=True)
+        bounds = np.append(begin, len(order))
+        return pa.table({"target": pa.array(target, pa.int32()), "row": _binary(rows[order], bounds), "place": _binary(places[order], bounds)})
 
     return compare
 
 
+def _gathered(sent: pa.Table) -> pa.Table:
+    """All places found in each document, as one value."""
+    rows, places = _joined(sent.column("row"), np.int64), _joined(sent.column("place"), np.int32)
+    order = np.argsort(rows, kind="stable")
+    row, begin = np.unique(rows[order], return_index=True)
+    return pa.table({"row": pa.array(row, pa.int64()), "places": _binary(places[order], np.append(begin, len(order)))})
+
+
 def _ids(rows: pa.RecordBatch) -> np.ndarray:
     return rows.column("doc_id").fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
 
@@ -143,7 +159,7 @@ def _covered(words: Words, places: pa.Array, before: int, after: int) -> np.ndar
     for text, found in enumerate(places.to_pylist()):
         if found:
             begin, end = words.first[text], words.first[text + 1]
-            at = np.frombuffer(b"".join(found), np.int32) + begin
+            at = np.frombuffer(found, np.int32) + begin
             np.add.at(edges, np.maximum(at - before, begin), 1)
             np.add.at(edges, np.minimum(at + after + 1, end), -1)
     return np.cumsum(edges[:-1]) > 0
@@ -211,8 +227,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     parts = max(tasks, -(-size // TEXT_PER_PART))
 
     def places(sent: DataFrame, later_only: bool) -> DataFrame:
-        found = sent.groupBy("part").applyInArrow(_compare(later_only), "row long, places binary")
-        return found.groupBy("row").agg(F.collect_list("places").alias("places"))
+        found = sent.groupBy("part").applyInArrow(_compare(parts, later_only), "target int, row binary, place binary")
+        return found.groupBy("target").applyInArrow(_gathered, "row long, places binary")
 
     shared = places(docs.select("doc_id", "text", "row").mapInArrow(_anchors(parts), _SENT), later_only=False)
     repeated = places(docs.join(shared, "row").select("doc_id", "text", "row", "places").mapInArrow(_extended(parts), _SENT), later_only=True)
