@@ -10,7 +10,7 @@ Candidates found in the tables are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ HALVES = 7
 PER_HALF = 2
 SHINGLE_WORDS = 5
 #: Under one table key, each document is compared with so many before it.
-REACH = 12
+REACH = 8
 
 _SLICE_BYTES = 2 << 20
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2 * HALVES, PER_HALF), dtype=np.uint64)
@@ -92,19 +92,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["doc_id", "shingles"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that follow each other within ``REACH`` rows under one table key."""
-    key, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        before = len(key)
-        key = np.concatenate([key, batch.column("key").to_numpy()])
-        doc = np.concatenate([doc, batch.column("doc").to_numpy()])
-        for back in range(1, REACH + 1):
-            at = np.arange(max(before, back), len(key))
-            at = at[key[at] == key[at - back]]
-            a, b = doc[at - back], doc[at]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        key, doc = key[-REACH:], doc[-REACH:]
+def _neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of rows that follow each other within ``REACH`` rows under one table key.
+
+    Two sets whose sizes differ too much cannot have ``percent`` in common and are left out.
+    """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, doc, size = (np.zeros(0, np.int64) for _ in range(3))
+        for batch in batches:
+            before = len(key)
+            key, doc, size = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((key, "key"), (doc, "doc"), (size, "size")))
+            for back in range(1, REACH + 1):
+                at = np.arange(max(before, back), len(key))
+                other = at - back
+                fits = 100 * np.minimum(size[at], size[other]) >= percent * np.maximum(size[at], size[other])
+                near = (key[at] == key[other]) & fits
+                a, b = doc[other[near]], doc[at[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            key, doc, size = key[-REACH:], doc[-REACH:], size[-REACH:]
+
+    return neighbours
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -138,22 +146,26 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         "classes",
     )
     tables = [
-        F.struct(F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"), F.col(f"p{(i + 1) % HALVES}").alias("finer"))
+        F.struct(
+            F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
+            # Another half-key in each table, so that every table brings other documents together.
+            F.col(f"p{(i + 1 + j % (HALVES - 1)) % HALVES}").alias("finer"),
+        )
         for i in range(HALVES)
         for j in range(HALVES)
     ]
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = materialize(
-        classes.select("doc", F.inline(F.array(*tables)))
+        classes.select("doc", F.col("n_shingles").alias("size"), F.inline(F.array(*tables)))
         .repartitionByRange(parts, "key", "finer")
         .sortWithinPartitions("key", "finer", "doc")
-        .mapInArrow(_neighbours, "a long, b long")
+        .mapInArrow(_neighbours(percent), "a long, b long")
         .distinct(),
         "pairs",
     )
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(
-        docs.join(wanted, "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets"
+        docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets"
     )
     common = F.size(F.array_intersect("left", "right"))
     links = (
