@@ -86,7 +86,9 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     )
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     n = [sizes.get(k, 0) for k in range(len(DOMAINS))]
-    total = max(1, sum(n))
+    total = sum(n)
+    if not total:
+        return Classifier((0.0, *(-50.0 for _ in DOMAINS[1:])), {})
     counted = sample.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("df"), *(F.count_if(F.col("domain") == k).alias(f"n{k}") for k in range(len(DOMAINS)))
     )

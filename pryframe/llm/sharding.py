@@ -40,7 +40,7 @@ def _steps(spark: SparkSession, rows: int, seed: int) -> int:
     """
     side = math.isqrt(max(rows - 1, 0)) + 1
     outside, steps = spark.range(rows, side * side), 4
-    while not outside.where(_walked(F.col("id"), rows, seed, steps) >= rows).isEmpty():
+    while rows and not outside.where(_walked(F.col("id"), rows, seed, steps) >= rows).isEmpty():
         steps *= 2
     return steps
 
