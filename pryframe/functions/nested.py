@@ -21,8 +21,13 @@ def resource_url(base: str, resource: str, key: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (truncated or HTML bodies do not)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text parses as one JSON object (truncated or HTML bodies do not).
+
+    The parser stops at the end of the first value, so text after it shows only when the
+    body is read as the one element of a list.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def has_key(keys: Column, key: str) -> Column:

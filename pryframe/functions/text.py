@@ -33,7 +33,7 @@ def strip_ws(c: Column) -> Column:
 
 
 # Accepted date-time spellings: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, MM/dd/yyyy.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?$"
 _US = r"^(\d{2})/(\d{2})/(\d{4})$"
 
 

@@ -21,10 +21,8 @@ from pryframe.functions.nulls import is_float_type, nan_to_null
 from pryframe.sources.workspace import materialize
 
 SPLIT_BLOCKS = 64
-# Aim for about this many distinct values per block; a group needing more than
-# MAX_BLOCKS blocks gets larger blocks instead (each row tests every split point).
+# Aim for about this many distinct values per block.
 BLOCK_TARGET = 1_000_000
-MAX_BLOCKS = 1024
 SPLIT_ACCURACY = 10000
 # A group with more distinct values than this is ranked in SPLIT_BLOCKS blocks.
 BLOCK_DISTINCT = 100_000
@@ -34,6 +32,13 @@ def _q(i: int) -> str:
     return f"_q{i}"
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on the group keys in which a NULL key matches a NULL key."""
+    renamed = groups.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(keys)})
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return rows.join(renamed, same, "inner").drop(*[f"_key{i}" for i in range(len(keys))])
+
+
 def _frequencies(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     v = F.col(f"`{value}`").cast("double")
     # Only floating columns can hold NaN; skipping the guard elsewhere keeps the value
@@ -52,7 +57,7 @@ def _with_sizes(freq: DataFrame, keys: list[str]) -> DataFrame:
     """Attach each group's non-null count ``_n`` and distinct count ``_d``."""
     sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
     if keys:
-        return freq.join(sizes, on=keys, how="inner")
+        return _join_groups(freq, sizes, keys)
     # One row of group sizes: a proven-size broadcast.
     return freq.crossJoin(F.broadcast(sizes))
 
@@ -62,7 +67,7 @@ def _blocked_ranks(freq: DataFrame, keys: list[str], blocks: int) -> DataFrame:
     fractions = [i / blocks for i in range(1, blocks)]
     cuts = freq.groupBy(*keys).agg(F.percentile_approx("_v", fractions, SPLIT_ACCURACY).alias("_cuts"))
     if keys:
-        blocked = freq.join(cuts, on=keys, how="inner")
+        blocked = _join_groups(freq, cuts, keys)
     else:
         blocked = freq.crossJoin(F.broadcast(cuts))
     blocked = blocked.withColumn(
@@ -76,7 +81,7 @@ def _blocked_ranks(freq: DataFrame, keys: list[str], blocks: int) -> DataFrame:
     # One row per (group, block): small, ordered by block within its group.
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_totals.withColumn("_off", F.coalesce(F.sum("_bw").over(before), F.lit(0))).drop("_bw")
-    out = ranked.join(offsets, on=[*keys, "_b"], how="inner")
+    out = _join_groups(ranked, offsets, [*keys, "_b"])
     return out.select(
         *keys,
         "_v",
@@ -169,9 +174,9 @@ def quantiles_from_frequencies(
     if largest <= limit:
         return small_groups(freq)
 
-    sized = freq.join(sizes, on=keys, how="inner") if keys else freq.crossJoin(F.broadcast(sizes))
+    sized = _join_groups(freq, sizes, keys) if keys else freq.crossJoin(F.broadcast(sizes))
     small = small_groups(sized.where(F.col("_d") <= limit).select(*keys, "_v", "_w"))
-    blocks = min(MAX_BLOCKS, max(blocks, -(-largest // BLOCK_TARGET)))
+    blocks = max(blocks, -(-largest // BLOCK_TARGET))
     ranks = _blocked_ranks(sized.where(F.col("_d") > limit).drop("_d"), keys, blocks)
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):

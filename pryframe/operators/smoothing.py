@@ -43,8 +43,10 @@ def sequence_rows(df: DataFrame, order_by: Sequence[str], name: str = "seq", ran
     Rows are range-partitioned on all order columns together (Spark samples the
     composite key, so a value of the first column shared by many rows is split by
     the later columns), sorted within each range, and numbered in place; each
-    range's offset comes from a table of range sizes with one row per range.  Rows
-    equal in every order column are interchangeable.
+    range's offset comes from a table of range sizes with one row per range.  The
+    numbered ranges are written once and both steps read that table: Spark samples the
+    range borders anew for every exchange, so sizes and rows taken from two exchanges
+    would not belong together.  Rows equal in every order column are interchangeable.
     """
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -57,6 +59,7 @@ def sequence_rows(df: DataFrame, order_by: Sequence[str], name: str = "seq", ran
     tagged = tagged.select(
         "*", F.shiftright("_mid", 33).alias("_r"), F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_rn")
     ).drop("_mid")
+    tagged = materialize(tagged, "numbered-ranges")
     sizes = tagged.groupBy("_r").agg(F.count(F.lit(1)).alias("_sz"))
     # One row per range: ordering this small table by one window is cheap.
     offsets = sizes.withColumn(
@@ -119,7 +122,7 @@ def _prepare(df: DataFrame, value: str, order_by: Sequence[str], block_rows: int
     """
     x = nan_to_null(F.col(f"`{value}`").cast("double"))
     base = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, *order_by])], x.alias("_x"))
-    # Numbering reads the narrow series twice (split points, then ranges).
+    # Numbering samples the narrow series for its range borders and then deals it out.
     seq = sequence_rows(materialize(base, "smoothing-input"), order_by, "_seq")
     seq = seq.withColumn("_blk", F.floor((F.col("_seq") - 1) / block_rows).cast("bigint"))
     return materialize(seq.select(*[F.col(f"`{k}`") for k in keep], "_seq", "_blk", "_x"), "smoothing-series")

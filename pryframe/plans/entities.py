@@ -22,7 +22,7 @@ from pryframe.functions.nested import (
 )
 from pryframe.operators import clean, groups, regression
 from pryframe.sources.parquet import load_table, table_glob
-from pryframe.sources.workspace import work_path
+from pryframe.sources.workspace import materialize, work_path
 from pryframe.streaming import upsert
 
 LISTING_SCHEMA = "count bigint, next string, previous string, results array<struct<name: string, url: string>>"
@@ -213,9 +213,8 @@ GROUP BY h.habitat, t.primary_type
 
 LISTING_PAGE_REJECTS_SQL = """
 SELECT page_fetch_id, page_offset, status, fetched_at FROM api_list_pages
-WHERE NOT (status = 200
-  AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' ELSE false END)
-  OR body IS NULL
+WHERE NOT coalesce(status = 200
+  AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' ELSE false END, false)
 """
 
 FETCH_RETRY_COST_SQL = "WITH o AS (" + API_FETCH_OUTCOMES_SQL + """)
@@ -265,13 +264,13 @@ def listing_entries(pages: DataFrame) -> DataFrame:
 
 
 def api_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed entity from the latest good copy of each landed listing page."""
-    return listing_entries(load_table(spark, data_dir, "api_list_pages"))
+    """Land one row per listed entity, from the latest good copy of each listing page, and return the table."""
+    return materialize(listing_entries(load_table(spark, data_dir, "api_list_pages")), "listing")
 
 
 def listing_id_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksum of the listing ids: counts, distinct ids, extremes and sum."""
-    e = api_listing_ingest(spark, data_dir)
+    e = listing_entries(load_table(spark, data_dir, "api_list_pages"))
     return e.agg(
         F.count(F.lit(1)).alias("listed"),
         F.count("entity_id").alias("with_id"),
@@ -467,8 +466,12 @@ def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flattened entity table from the latest good detail and species documents."""
-    return _entities(spark, data_dir)
+    """Land the entity table and its quarantine, from the latest good detail and species
+    documents, and return the entity table."""
+    table_path, quarantine_path = work_path(spark, "entities"), work_path(spark, "entity-quarantine")
+    fetches = load_table(spark, data_dir, "api_fetches")
+    write_entity_table(entity_table(fetches), entity_rejects_of(fetches), table_path, quarantine_path)
+    return spark.read.parquet(table_path)
 
 
 def entity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,7 +603,7 @@ def speed_weight_band_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame
 def entity_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the entity table as CSV, read it back and compare counts and the stat total."""
     from pryframe.sources.csv import roundtrip_check
-    from pryframe.sources.workspace import work_path
+    from pryframe.sources.workspace import materialize, work_path
 
     e = _entities(spark, data_dir)
     return roundtrip_check(e, path or work_path(spark, "entities_csv"), "total_base_stats")

@@ -198,8 +198,8 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per subscriber: dates parsed, ages filled, tenure derived."""
-    return clean_subscribers(_subs(spark, data_dir))
+    """Land one cleaned row per subscriber (dates parsed, ages filled, tenure derived) and return the table."""
+    return materialize(clean_subscribers(_subs(spark, data_dir)), "subscribers")
 
 
 def subscriber_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +244,7 @@ def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = load_table(spark, data_dir, "countries").select(
         F.col("country_code"), F.col("country_name")
     )
-    # The market list is a small reference table.
-    out = g.join(F.broadcast(countries), g["country"] == countries["country_code"], "left")
+    out = g.join(countries, g["country"] == countries["country_code"], "left")
     return out.select(
         "country", "country_name", "users", "at_risk", (F.col("at_risk") / F.col("users")).alias("churn_rate"),
         "mean_age", "mean_watch",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pryframe.functions.stats import pearson_from
 from pryframe.operators import clean, correlation, groups, regression
 from pryframe.sources.parquet import load_table, table_glob
-from pryframe.sources.workspace import work_path
+from pryframe.sources.workspace import materialize, work_path
 from pryframe.streaming import upsert
 
 # Valid range of each questionnaire item: 1-5 agreement items and 6-10 rating items.
@@ -106,8 +106,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored response table: one row per kept response with eight scores."""
-    return _scores(spark, data_dir).drop("received_at")
+    """Land the scored response table, one row per kept response with eight scores, and return it."""
+    return materialize(_scores(spark, data_dir).drop("received_at"), "survey-scores")
 
 
 def start_score_stream(
@@ -485,25 +485,20 @@ def team_survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_AFTER_MICROS = 2 * 86_400 * 1_000_000
 
 
-# Teams with fewer scored responses than this are left out of the spread table.
-TEAM_MIN_RESPONSES = 5
-
-
-def team_safety_spread(scores: DataFrame, min_responses: int = TEAM_MIN_RESPONSES) -> DataFrame:
-    """Per team with enough responses: how psychological safety varies inside the team
+def team_safety_spread(scores: DataFrame) -> DataFrame:
+    """Per team: how psychological safety varies inside the team
     (sample deviation and range) next to its mean safety and performance."""
-    g = scores.groupBy("team_id").agg(
+    return scores.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.avg("PsychSafety").alias("safety_mean"),
         F.stddev_samp("PsychSafety").alias("safety_std"),
         (F.max("PsychSafety") - F.min("PsychSafety")).alias("safety_range"),
         F.avg("Performance").alias("performance_mean"),
     )
-    return g.where(F.col("responses") >= min_responses)
 
 
 def survey_team_safety_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per team with enough responses: spread of psychological safety and mean performance."""
+    """Per team: spread of psychological safety and mean performance."""
     return team_safety_spread(_scores(spark, data_dir))
 
 
@@ -547,7 +542,7 @@ def survey_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns one row per table with the rows read back from what was written.
     """
     from pryframe.sources.csv import read_csv, write_csv
-    from pryframe.sources.workspace import work_path
+    from pryframe.sources.workspace import materialize, work_path
 
     from pryframe.sources.workspace import materialize
 
@@ -724,7 +719,7 @@ GROWTH_BAND_CONDITIONS_BY_VARIABLE_SQL = (
 SURVEY_TEAM_SAFETY_SPREAD_SQL = (
     _SCORED + "SELECT team_id, count(*) AS responses, avg(PsychSafety) AS safety_mean, "
     "stddev_samp(PsychSafety) AS safety_std, max(PsychSafety) - min(PsychSafety) AS safety_range, "
-    f"avg(Performance) AS performance_mean FROM s GROUP BY team_id HAVING count(*) >= {TEAM_MIN_RESPONSES}"
+    "avg(Performance) AS performance_mean FROM s GROUP BY team_id"
 )
 
 

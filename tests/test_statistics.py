@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pryframe.functions.stats import betainc, t_quantile
 from pryframe.operators import correlation, profile, regression
 from pryframe.operators.quantiles import exact_quantiles, value_ranks
+from pryframe.operators.smoothing import sequence_rows
 
 
 @pytest.mark.parametrize("block_distinct", [None, 50])
@@ -133,3 +134,18 @@ def test_approx_score_quartiles_meet_the_rank_bound(spark, mid_dir):
             target = math.ceil(p * n)
             # Some rank the value occupies is within 1% of n of the exact rank.
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_quantiles_keep_null_groups_at_every_block_size(spark):
+    rows = [(k, float(v)) for k in (None, "a", "b") for v in range(9)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    for limit in (2, 100):
+        out = exact_quantiles(df, "v", [0.5], ["k"], ["median"], block_distinct=limit).collect()
+        assert sorted((r["k"] or "", r["n"], r["median"]) for r in out) == [("", 9, 4.0), ("a", 9, 4.0), ("b", 9, 4.0)]
+
+
+def test_positions_of_a_large_table_follow_its_order(spark, scratch):
+    n = 200_000
+    spark.range(n).select(((F.col("id") * 7919) % n).alias("t")).coalesce(1).write.parquet(f"{scratch}/series")
+    out = sequence_rows(spark.read.parquet(f"{scratch}/series"), ["t"], ranges=16)
+    assert out.where(F.col("seq") != F.col("t") + 1).count() == 0 and out.count() == n
