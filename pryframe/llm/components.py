@@ -20,10 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.  Every round is written out, which
     keeps the plan short and survives the loss of executors.
     """
-    both = materialize(
-        links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct(),
-        "links",
-    )
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(links.where("a <> b").select(F.inline(directions)).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
         near = (
