@@ -92,29 +92,65 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["doc_id", "shingles"])
 
 
-def _neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of rows that follow each other within ``REACH`` rows under one table key.
+def _neighbours(percent: int, reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of rows that follow each other within ``reach`` rows under one table key.
 
-    Two sets whose sizes differ too much cannot have ``percent`` in common and are left out.
+    Left out are pairs of one group, which are linked already, and sets whose sizes
+    differ too much to have ``percent`` in common.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, size = (np.zeros(0, np.int64) for _ in range(3))
+        names = ("key", "doc", "size", "group")
+        key, doc, size, group = (np.zeros(0, np.int64) for _ in names)
         for batch in batches:
             before = len(key)
-            key, doc, size = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((key, "key"), (doc, "doc"), (size, "size")))
-            for back in range(1, REACH + 1):
+            key, doc, size, group = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip((key, doc, size, group), names))
+            for back in range(1, reach + 1):
                 at = np.arange(max(before, back), len(key))
                 other = at - back
                 fits = 100 * np.minimum(size[at], size[other]) >= percent * np.maximum(size[at], size[other])
-                near = (key[at] == key[other]) & fits
+                near = (key[at] == key[other]) & (group[at] != group[other]) & fits
                 a, b = doc[other[near]], doc[at[near]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            key, doc, size = key[-REACH:], doc[-REACH:], size[-REACH:]
+            key, doc, size, group = (x[-reach:] for x in (key, doc, size, group))
 
     return neighbours
 
 
+def _links(docs: DataFrame, classes: DataFrame, percent: int, reach: int) -> DataFrame:
+    """Confirmed links ``a, b`` between table neighbours of different ``group``."""
+    tables = [
+        F.struct(
+            F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
+            # Another half-key in each table, so that every table brings other documents together.
+            F.col(f"p{(i + 1 + j % (HALVES - 1)) % HALVES}").alias("finer"),
+        )
+        for i in range(HALVES)
+        for j in range(HALVES)
+    ]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = materialize(
+        classes.select("doc", F.col("n_shingles").alias("size"), "group", F.inline(F.array(*tables)))
+        .repartitionByRange(parts, "key", "finer")
+        .sortWithinPartitions("key", "finer", "doc")
+        .mapInArrow(_neighbours(percent, reach), "a long, b long")
+        .distinct(),
+        "pairs",
+    )
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = materialize(
+        docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets"
+    )
+    common = F.size(F.array_intersect("left", "right"))
+    return (
+        pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .withColumn("common", common)
+        .where(100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common")))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` % in common.
 
@@ -130,9 +166,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal sets are merged by a 128-bit digest first, so exact copies, however many, reach
     the tables as one row.  Within a table key, documents are ordered by a further
-    half-key and compared with the one before them: a key shared by thousands of
-    documents costs one comparison each and not one for every pair.  Two documents with
-    85 % in common meet under about half of the tables.
+    half-key and compared with those just before them, so a key shared by thousands of
+    documents does not cost a comparison for every pair.  A first pass compares direct
+    neighbours and groups what it links; a second one looks ``REACH`` documents back and
+    compares only those of different groups, as other links would change no group.  Two
+    documents with 85 % in common meet under about half of the tables.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     layout = "doc_id long, n_shingles long, set_sum long, set_xor long, " + ", ".join(f"{k} long" for k in _HALF_KEYS)
@@ -145,37 +183,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("doc_id").alias("doc"), *(F.first(k).alias(k) for k in _HALF_KEYS)),
         "classes",
     )
-    tables = [
-        F.struct(
-            F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
-            # Another half-key in each table, so that every table brings other documents together.
-            F.col(f"p{(i + 1 + j % (HALVES - 1)) % HALVES}").alias("finer"),
-        )
-        for i in range(HALVES)
-        for j in range(HALVES)
-    ]
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = materialize(
-        classes.select("doc", F.col("n_shingles").alias("size"), F.inline(F.array(*tables)))
-        .repartitionByRange(parts, "key", "finer")
-        .sortWithinPartitions("key", "finer", "doc")
-        .mapInArrow(_neighbours(percent), "a long, b long")
-        .distinct(),
-        "pairs",
-    )
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = materialize(
-        docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets"
-    )
-    common = F.size(F.array_intersect("left", "right"))
-    links = (
-        pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .withColumn("common", common)
-        .where(100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common")))
-        .select("a", "b")
-    )
-    found = connected_components(links)
+    found = connected_components(_links(docs, classes.withColumn("group", F.col("doc")), percent, 1))
+    grouped = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
+    further = _links(docs, grouped, percent, REACH)
+    found = connected_components(further.union(found.select("node", "component")))
     grouped = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
         *digest, F.coalesce("component", "doc").alias("component")
     )
