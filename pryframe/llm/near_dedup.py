@@ -33,6 +33,8 @@ REACH = 8
 _SLICE_BYTES = 2 << 20
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2 * HALVES, PER_HALF), dtype=np.uint64)
 _HALF_KEYS = [f"{side}{i}" for side in "pq" for i in range(HALVES)]
+#: 128 bits, each telling whether an odd number of a document's shingles falls to it.
+_PARITY = ["parity0", "parity1"]
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +79,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = {"doc_id": rows.column("doc_id"), "n_shingles": size.astype(np.int64)}
         columns["set_sum"] = per_text(found, np.add).view(np.int64)
         columns["set_xor"] = per_text(mix(found + np.uint64(1)), np.bitwise_xor).view(np.int64)
+        bit, word = np.uint64(1) << (found >> np.uint64(58)), (found >> np.uint64(57)) & np.uint64(1)
+        for k, name in enumerate(_PARITY):
+            columns[name] = per_text(np.where(word == k, bit, np.uint64(0)), np.bitwise_xor).view(np.int64)
         for name, seeds in zip(_HALF_KEYS, _SEEDS):
             half = np.zeros(len(texts), np.uint64)
             for seed in seeds:
@@ -95,24 +100,28 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(percent: int, reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of rows that follow each other within ``reach`` rows under one table key.
 
-    Left out are pairs of one group, which are linked already, and sets whose sizes
-    differ too much to have ``percent`` in common.
+    Left out are pairs of one group, which are linked already, and pairs that cannot have
+    ``percent`` in common: sets differ in at least as many shingles as their sizes do, and
+    in at least as many as their parity bits do.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("key", "doc", "size", "group")
-        key, doc, size, group = (np.zeros(0, np.int64) for _ in names)
+        names = ("key", "doc", "size", "group", *_PARITY)
+        held = [np.zeros(0, np.int64) for _ in names]
         for batch in batches:
-            before = len(key)
-            key, doc, size, group = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip((key, doc, size, group), names))
+            before = len(held[0])
+            held = [np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip(held, names)]
+            key, doc, size, group, *parity = held
             for back in range(1, reach + 1):
                 at = np.arange(max(before, back), len(key))
+                at = at[(key[at] == key[at - back]) & (group[at] != group[at - back])]
                 other = at - back
-                fits = 100 * np.minimum(size[at], size[other]) >= percent * np.maximum(size[at], size[other])
-                near = (key[at] == key[other]) & (group[at] != group[other]) & fits
+                bits = sum(np.bitwise_count((x[at] ^ x[other]).view(np.uint64)).astype(np.int64) for x in parity)
+                differ = np.maximum(np.abs(size[at] - size[other]), bits)
+                near = (100 + percent) * differ <= (100 - percent) * (size[at] + size[other])
                 a, b = doc[other[near]], doc[at[near]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            key, doc, size, group = (x[-reach:] for x in (key, doc, size, group))
+            held = [x[-reach:] for x in held]
 
     return neighbours
 
@@ -130,7 +139,7 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int, reach: int) -> Dat
     ]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = materialize(
-        classes.select("doc", F.col("n_shingles").alias("size"), "group", F.inline(F.array(*tables)))
+        classes.select("doc", F.col("n_shingles").alias("size"), "group", *_PARITY, F.inline(F.array(*tables)))
         .repartitionByRange(parts, "key", "finer")
         .sortWithinPartitions("key", "finer", "doc")
         .mapInArrow(_neighbours(percent, reach), "a long, b long")
@@ -173,14 +182,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     documents with 85 % in common meet under about half of the tables.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    layout = "doc_id long, n_shingles long, set_sum long, set_xor long, " + ", ".join(f"{k} long" for k in _HALF_KEYS)
+    layout = "doc_id long, n_shingles long, set_sum long, set_xor long, " + ", ".join(f"{k} long" for k in _PARITY + _HALF_KEYS)
     signed = materialize(docs.mapInArrow(_signatures, layout), "signatures")
 
     digest = ["set_sum", "set_xor", "n_shingles"]
     classes = materialize(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("doc"), *(F.first(k).alias(k) for k in _HALF_KEYS)),
+        .agg(F.min("doc_id").alias("doc"), *(F.first(k).alias(k) for k in _PARITY + _HALF_KEYS)),
         "classes",
     )
     found = connected_components(_links(docs, classes.withColumn("group", F.col("doc")), percent, 1))
