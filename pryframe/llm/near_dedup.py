@@ -27,8 +27,8 @@ HALVES = 7
 #: Minimum hashes joined in one half-key.
 PER_HALF = 2
 SHINGLE_WORDS = 5
-#: Under one table key, each document is compared with so many before it.
-REACH = 8
+#: Under one table key, the second pass compares each document with so many before it.
+REACH = 32
 
 _SLICE_BYTES = 2 << 20
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2 * HALVES, PER_HALF), dtype=np.uint64)
