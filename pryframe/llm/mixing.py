@@ -33,6 +33,9 @@ MIN_SHARE = 0.05
 MIN_LIFT = 4.0
 #: Documents' worth of the overall frequency mixed into each domain's term frequency.
 SMOOTHING = 2.0
+#: Letters of a word's beginning, and the share of a text's terms that must go on from one beginning to count.
+BEGINNING = 5
+FREQUENT = 0.01
 
 MAX_STEPS = 25
 TOLERANCE = 1e-3
@@ -43,6 +46,18 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}\s.,]+"), F.lit(0))
 
 
+def marks(found: Column) -> Column:
+    """The terms, and the beginnings that a text's longer terms often share, written ``begin+``.
+
+    Words of one stem with many endings are each rare; their common beginning is not.
+    In sorted order, a beginning that occurs ``often`` times meets itself so many places on.
+    """
+    often = F.greatest(F.lit(2), F.ceil(F.size(found) * FREQUENT).cast("int"))
+    begun = F.transform(F.filter(found, lambda t: F.length(t) > BEGINNING), lambda t: F.concat(F.substring(t, 1, BEGINNING), F.lit("+")))
+    repeated = F.transform(F.array(F.sort_array(begun)), lambda b: F.filter(b, lambda t, i: t == F.get(b, i + often - 1)))
+    return F.array_union(found, repeated[0])
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A naive Bayes model over a few telling terms: at most ``TERMS`` of them, so it travels inside the plan."""
@@ -81,9 +96,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     chosen = (
         labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(domain.alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
-    sample = materialize(
-        documents.join(F.broadcast(chosen), "doc_id").select("domain", F.array_distinct(terms(F.col("text"))).alias("terms")), "labelled"
-    )
+    found = _once(documents.join(F.broadcast(chosen), "doc_id").select("domain", "text"), "_terms", terms(F.col("text")))
+    sample = materialize(found.select("domain", marks(F.col("_terms")).alias("terms")), "labelled")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     n = [sizes.get(k, 0) for k in range(len(DOMAINS))]
     total = sum(n)
@@ -115,7 +129,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
 def classify(documents: DataFrame, model: Classifier) -> DataFrame:
     """The documents with ``tokens`` (their terms counted) and ``domains``, one probability for each domain."""
     found = _once(documents.drop("tokens", "domains"), "_terms", terms(F.col("text")))
-    scored = _once(found, "_hits", model.hits(F.col("_terms"))).withColumn("tokens", F.size("_terms").cast("long")).drop("_terms")
+    scored = _once(found, "_hits", model.hits(marks(F.col("_terms")))).withColumn("tokens", F.size("_terms").cast("long")).drop("_terms")
     scored = _once(scored, "_scores", model.scores(F.col("_hits"))).drop("_hits")
     parts = range(len(model.bias))
     probabilities = (1 / sum((F.exp(F.col("_scores")[j] - F.col("_scores")[k]) for j in parts), F.lit(0.0)) for k in parts)

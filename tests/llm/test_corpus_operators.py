@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pryframe.llm import language_id, mixing, packing, sharding, tokens
 
-PARTS = [" ", "  ", "\n", " the", "ing", "'s", "'re", "12", " é", "<|endoftext|>", "!!", "a" * 70, "\t \n", "漢字", " word"]
+PARTS = [" ", "  ", "\n", " the", "ing", "'s", "'re", "12", " é", "<|endoftext|>", "!!", "a" * 70, "\t \n", "漢字", " word", "\xa0", "\x1c", "\u2003 ", "\x0b"]
 
 
 def _text(rng: random.Random, most: int) -> str:
@@ -91,6 +91,13 @@ def test_mixing_drops_toxic_and_keeps_clean(spark):
     assert set(mixing.mix(docs, labels.limit(0)).select("copies").distinct().toPandas().copies) == {1}
 
 
+def test_marks_hold_beginnings_that_a_text_repeats(spark):
+    rows = [(0, "stemming stemmed other otherwise stem"), (1, "stemming " + "plain " * 300 + "stemmed"), (2, ""), (3, None)]
+    df = spark.createDataFrame(rows, "id int, text string").select("id", mixing.marks(mixing.terms(F.col("text"))).alias("marks"))
+    found = {r["id"]: {t for t in r["marks"] if t.endswith("+")} for r in df.collect()}
+    assert found == {0: {"stemm+"}, 1: set(), 2: set(), 3: set()}
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     out = language_id.document_languages(spark, small_dir).toPandas()
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang").toPandas()
