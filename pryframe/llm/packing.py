@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pryframe.llm.tokens import definition, encode, tokenizer
+from pryframe.llm.tokens import definition, encoder
 from pryframe.llm.words import slices
 from pryframe.sources.parquet import load_table
 from pryframe.sources.workspace import materialize
@@ -62,11 +63,11 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 
 def _pieces(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tok = tokenizer(vocabulary)
+        known = encoder(vocabulary)
         found: list[tuple[int | None, int, int, int, int]] = []
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encode(tok, [t.decode() for t in raw])):
-                data = np.array([*ids, END_OF_DOCUMENT], "<u4")
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), known.stretches([t.decode() for t in raw])):
+                data = np.fromiter(chain(chain.from_iterable(ids), (END_OF_DOCUMENT,)), "<u4")
                 start, piece = 0, 0
                 while start < len(data):
                     length = (len(data) - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS

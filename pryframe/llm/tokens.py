@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,12 @@ CHUNK = 100_000
 OVERLAP = 200
 #: A boundary this close to a chunk's end may move once more text follows.
 MARGIN = 32
+#: Characters of words whose ids a worker keeps before it starts afresh.
+REMEMBERED = 4_000_000
+
+#: White space as the tokenizer's pattern has it, and a word with the white space before it.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 _SLICE_BYTES = 1 << 20
 
@@ -84,20 +91,41 @@ def encode_long(tok: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OV
     yield left.ids[first:]
 
 
-def encode(tok: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
-    """Token ids of each text."""
-    short = iter(tok.encode_batch_fast([t for t in texts if len(t) <= CHUNK], add_special_tokens=False))
-    for text in texts:
-        yield next(short).ids if len(text) <= CHUNK else [i for part in encode_long(tok, text) for i in part]
+class Encoder:
+    """Encodes many texts and remembers the ids of words it has met.
+
+    A byte-level BPE pre-token never runs from a visible character into white space, so
+    a stretch of white space with the word after it has the same ids in every text.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = tokenizer(vocabulary)
+        self.known: dict[str, list[int]] = {}
+        self.size = 0
+
+    def stretches(self, texts: list[str]) -> Iterator[Iterable[list[int]]]:
+        """The token ids of each text, in stretches."""
+        words = [_WORD.findall(t) if len(t) <= CHUNK else [] for t in texts]
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        new = list({w for found in words for w in found if w not in self.known})
+        self.size += sum(map(len, new))
+        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for text, found in zip(texts, words):
+            yield map(self.known.__getitem__, found) if len(text) <= CHUNK else encode_long(self.tokenizer, text)
+
+
+@functools.cache
+def encoder(vocabulary: str) -> Encoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(vocabulary)
 
 
 def _counted(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tok = tokenizer(vocabulary)
+        known = encoder(vocabulary)
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
-            texts = [t.decode() for t in raw]
-            short = iter(tok.encode_batch_fast([t for t in texts if len(t) <= CHUNK], add_special_tokens=False))
-            n = [len(next(short)) if len(t) <= CHUNK else sum(map(len, encode_long(tok, t))) for t in texts]
+            n = [sum(map(len, ids)) for ids in known.stretches([t.decode() for t in raw])]
             columns = {k: rows.column(k) for k in rows.schema.names if k != "text"}
             yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pa.array([len(t) for t in raw], pa.int64()), "n_tokens": pa.array(n, pa.int64())})
 
