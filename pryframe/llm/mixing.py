@@ -46,16 +46,21 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}\s.,]+"), F.lit(0))
 
 
-def marks(found: Column) -> Column:
-    """The terms, and the beginnings that a text's longer terms often share, written ``begin+``.
+def beginnings(found: Column, among: list[str] | None = None) -> Column:
+    """The beginnings that a text's longer terms often share, written ``begin+``; all of them or those ``among`` a list.
 
     Words of one stem with many endings are each rare; their common beginning is not.
     In sorted order, a beginning that occurs ``often`` times meets itself so many places on.
     """
     often = F.greatest(F.lit(2), F.ceil(F.size(found) * FREQUENT).cast("int"))
-    begun = F.transform(F.filter(found, lambda t: F.length(t) > BEGINNING), lambda t: F.concat(F.substring(t, 1, BEGINNING), F.lit("+")))
+
+    def wanted(term: Column) -> Column:
+        longer = F.length(term) > BEGINNING
+        return longer if among is None else longer & F.substring(term, 1, BEGINNING).isin([b[:-1] for b in among])
+
+    begun = F.transform(F.filter(found, wanted), lambda t: F.concat(F.substring(t, 1, BEGINNING), F.lit("+")))
     repeated = F.transform(F.array(F.sort_array(begun)), lambda b: F.filter(b, lambda t, i: t == F.get(b, i + often - 1)))
-    return F.array_union(found, repeated[0])
+    return F.array_distinct(repeated[0])
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,10 @@ class Classifier:
     weights: dict[str, tuple[float, ...]]
 
     def hits(self, found: Column) -> Column:
-        """The telling terms among ``found``, each once."""
-        return F.array_intersect(found, F.array(*(F.lit(t) for t in self.weights)).cast("array<string>"))
+        """The telling terms and beginnings among ``found``, each once."""
+        begun = [t for t in self.weights if len(t) == BEGINNING + 1 and t[0].isalpha() and t.endswith("+")]
+        whole = F.array_intersect(found, F.array(*(F.lit(t) for t in self.weights)).cast("array<string>"))
+        return F.concat(whole, beginnings(found, begun)) if begun else whole
 
     def scores(self, hits: Column) -> Column:
         """Log odds of every domain, up to a common constant."""
@@ -97,7 +104,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
         labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(domain.alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
     found = _once(documents.join(F.broadcast(chosen), "doc_id").select("domain", "text"), "_terms", terms(F.col("text")))
-    sample = materialize(found.select("domain", marks(F.col("_terms")).alias("terms")), "labelled")
+    sample = materialize(found.select("domain", F.array_union("_terms", beginnings(F.col("_terms"))).alias("terms")), "labelled")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     n = [sizes.get(k, 0) for k in range(len(DOMAINS))]
     total = sum(n)
@@ -129,7 +136,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
 def classify(documents: DataFrame, model: Classifier) -> DataFrame:
     """The documents with ``tokens`` (their terms counted) and ``domains``, one probability for each domain."""
     found = _once(documents.drop("tokens", "domains"), "_terms", terms(F.col("text")))
-    scored = _once(found, "_hits", model.hits(marks(F.col("_terms")))).withColumn("tokens", F.size("_terms").cast("long")).drop("_terms")
+    scored = _once(found, "_hits", model.hits(F.col("_terms"))).withColumn("tokens", F.size("_terms").cast("long")).drop("_terms")
     scored = _once(scored, "_scores", model.scores(F.col("_hits"))).drop("_hits")
     parts = range(len(model.bias))
     probabilities = (1 / sum((F.exp(F.col("_scores")[j] - F.col("_scores")[k]) for j in parts), F.lit(0.0)) for k in parts)

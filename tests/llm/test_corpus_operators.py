@@ -91,11 +91,11 @@ def test_mixing_drops_toxic_and_keeps_clean(spark):
     assert set(mixing.mix(docs, labels.limit(0)).select("copies").distinct().toPandas().copies) == {1}
 
 
-def test_marks_hold_beginnings_that_a_text_repeats(spark):
+def test_beginnings_that_a_text_repeats(spark):
     rows = [(0, "stemming stemmed other otherwise stem"), (1, "stemming " + "plain " * 300 + "stemmed"), (2, ""), (3, None)]
-    df = spark.createDataFrame(rows, "id int, text string").select("id", mixing.marks(mixing.terms(F.col("text"))).alias("marks"))
-    found = {r["id"]: {t for t in r["marks"] if t.endswith("+")} for r in df.collect()}
-    assert found == {0: {"stemm+"}, 1: set(), 2: set(), 3: set()}
+    found = mixing.terms(F.col("text"))
+    df = spark.createDataFrame(rows, "id int, text string").select("id", mixing.beginnings(found), mixing.beginnings(found, ["stemm+"]), mixing.beginnings(found, ["other+"]))
+    assert sorted(map(tuple, df.collect())) == [(0, ["stemm+"], ["stemm+"], []), (1, [], [], []), (2, [], [], []), (3, [], [], [])]
 
 
 def test_language_of_held_out_documents(spark, small_dir):
