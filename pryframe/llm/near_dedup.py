@@ -27,8 +27,12 @@ HALVES = 7
 #: Minimum hashes joined in one half-key.
 PER_HALF = 2
 SHINGLE_WORDS = 5
-#: Under one table key, the second pass compares each document with so many before it.
+#: Under one table key, the second pass compares each document with so many before it; the third takes the rest.
 REACH = 32
+#: Counters (a power of two) that tell common shingles from rare ones.
+BUCKETS = 1 << 20
+#: Documents that share a rare shingle are compared in blocks of about so many.
+BLOCK = 1000
 
 _SLICE_BYTES = 2 << 20
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2 * HALVES, PER_HALF), dtype=np.uint64)
@@ -97,37 +101,59 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["doc_id", "shingles"])
 
 
-def _neighbours(percent: int, reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _near(percent: int, size: np.ndarray, parity: list[np.ndarray], at: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the sets of rows ``at`` and ``other`` may have ``percent`` in common.
+
+    They differ in at least as many shingles as their sizes do, and as their parity bits do.
+    """
+    bits = sum(np.bitwise_count((x[at] ^ x[other]).view(np.uint64)).astype(np.int64) for x in parity)
+    differ = np.maximum(np.abs(size[at] - size[other]), bits)
+    return (100 + percent) * differ <= (100 - percent) * (size[at] + size[other])
+
+
+def _ordered(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _neighbours(percent: int, reach: int, crowded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of rows that follow each other within ``reach`` rows under one table key.
 
     Left out are pairs of one group, which are linked already, and pairs that cannot have
-    ``percent`` in common: sets differ in at least as many shingles as their sizes do, and
-    in at least as many as their parity bits do.
+    ``percent`` in common.  With ``crowded``, a document that shares a key with rows out of
+    reach, or with rows that may lie in another partition, is paired with itself.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("key", "doc", "size", "group", *_PARITY)
         held = [np.zeros(0, np.int64) for _ in names]
+        first = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             before = len(held[0])
             held = [np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip(held, names)]
             key, doc, size, group, *parity = held
+            first = key[0] if first is None else first
             for back in range(1, reach + 1):
                 at = np.arange(max(before, back), len(key))
                 at = at[(key[at] == key[at - back]) & (group[at] != group[at - back])]
-                other = at - back
-                bits = sum(np.bitwise_count((x[at] ^ x[other]).view(np.uint64)).astype(np.int64) for x in parity)
-                differ = np.maximum(np.abs(size[at] - size[other]), bits)
-                near = (100 + percent) * differ <= (100 - percent) * (size[at] + size[other])
-                a, b = doc[other[near]], doc[at[near]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            held = [x[-reach:] for x in held]
+                at = at[_near(percent, size, parity, at, at - back)]
+                yield _ordered(doc[at], doc[at - back])
+            if crowded:
+                at = np.arange(max(before, reach + 1), len(key))
+                at = at[key[at] == key[at - reach - 1]]
+                alone = np.unique(doc[np.concatenate([at, at - reach - 1, np.flatnonzero(key == first)])])
+                yield _ordered(alone, alone)
+            held = [x[-reach - 1 :] for x in held]
+        if crowded and first is not None:
+            last = held[1][held[0] == held[0][-1]]
+            yield _ordered(last, last)
 
     return neighbours
 
 
-def _links(docs: DataFrame, classes: DataFrame, percent: int, reach: int) -> DataFrame:
-    """Confirmed links ``a, b`` between table neighbours of different ``group``."""
+def _candidates(classes: DataFrame, percent: int, reach: int, crowded: bool = False) -> DataFrame:
+    """Table neighbours ``a, b`` of different ``group``, and ``crowded`` documents as ``a, a``."""
     tables = [
         F.struct(
             F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
@@ -137,19 +163,24 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int, reach: int) -> Dat
         for i in range(HALVES)
         for j in range(HALVES)
     ]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = materialize(
+    parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(
         classes.select("doc", F.col("n_shingles").alias("size"), "group", *_PARITY, F.inline(F.array(*tables)))
         .repartitionByRange(parts, "key", "finer")
         .sortWithinPartitions("key", "finer", "doc")
-        .mapInArrow(_neighbours(percent, reach), "a long, b long")
+        .mapInArrow(_neighbours(percent, reach, crowded), "a long, b long")
         .distinct(),
         "pairs",
     )
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = materialize(
-        docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets"
-    )
+
+
+def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the ``wanted`` documents."""
+    return materialize(docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets have ``percent`` in common."""
     common = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
@@ -160,6 +191,100 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int, reach: int) -> Dat
     )
 
 
+def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return _confirmed(pairs, _shingles(docs, wanted), percent)
+
+
+def _rarest(percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each set's rarest shingles, and how many of the set are ``left`` from there on.
+
+    All sets are put in one order, by ``counts`` and then by hash.  What two sets have in
+    common is left in both from their first common shingle on, so that one is among those
+    from which at least ``percent`` of the set is left.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column("shingles")
+            size = sets.value_lengths().to_numpy()
+            found, row = sets.flatten().to_numpy(), np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((found, counts[found & (len(counts) - 1)], row))
+            left = np.repeat(np.cumsum(size), size) - np.arange(len(found))
+            chosen = 100 * left >= percent * size[row]
+            row = pa.array(row[chosen])
+            others = {k: batch.column(k).take(row) for k in ("doc", "size", "group", *_PARITY)}
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(found[order][chosen]), "left": pa.array(left[chosen].astype(np.int64)), **others})
+
+    return rarest
+
+
+def _sharing(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All pairs of different groups under one key that may have ``percent`` in common; rows come by key and group."""
+    names = ("key", "group", "doc", "size", "left", *_PARITY)
+
+    def pairs(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        key, group, doc, size, left, *parity = rows
+        at = np.arange(len(key))
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
+        other = np.maximum.accumulate(np.where(new, at, 0))  # where the row's own group begins
+        while len(at):
+            other = other - 1
+            same = (other >= 0) & (key[other] == key[at])
+            at, other = at[same], other[same]
+            may = (100 + percent) * np.minimum(left[at], left[other]) >= percent * (size[at] + size[other])
+            a, b = at[may], other[may]
+            near = _near(percent, size, parity, a, b)
+            if near.any():
+                yield _ordered(doc[a[near]], doc[b[near]])
+
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64) for _ in names]
+        for batch in batches:
+            held = [np.concatenate([x, batch.column(c).to_numpy()]) for x, c in zip(held, names)]
+            whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+            yield from pairs([x[:whole] for x in held])
+            held = [x[whole:] for x in held]
+        yield from pairs(held)
+
+    return sharing
+
+
+def _crowded_links(docs: DataFrame, classes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """All links between ``crowded`` documents of different ``group``, however many share a key.
+
+    Alike sets share one of their rarest shingles.  Documents that share one are compared in
+    blocks, each pair of blocks on its own, so a common shingle is spread over many tasks.
+    """
+    sets = _shingles(docs, crowded)
+    buckets = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket")).count().toArrow()
+    counts = np.zeros(BUCKETS, np.int32)
+    counts[buckets.column("bucket").to_numpy()] = np.minimum(buckets.column("count").to_numpy(), 2**31 - 1)
+    about = classes.select("doc", F.col("n_shingles").alias("size"), "group", *_PARITY)
+    rare = materialize(
+        sets.withColumnRenamed("doc_id", "doc")
+        .join(about, "doc")
+        .mapInArrow(_rarest(percent, counts), "shingle long, left long, doc long, size long, group long, " + ", ".join(f"{k} long" for k in _PARITY)),
+        "rare_shingles",
+    )
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    pairs = materialize(
+        rare.join(shared.select("shingle", blocks.alias("blocks")), "shingle")
+        .withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("key", F.xxhash64("shingle", F.least("own", "with"), F.greatest("own", "with")))
+        .select("key", "group", "doc", "size", "left", *_PARITY)
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+        .sortWithinPartitions("key", "group")
+        .mapInArrow(_sharing(percent), "a long, b long")
+        .distinct(),
+        "pairs",
+    )
+    return _confirmed(pairs, sets, percent)
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` % in common.
 
@@ -175,11 +300,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal sets are merged by a 128-bit digest first, so exact copies, however many, reach
     the tables as one row.  Within a table key, documents are ordered by a further
-    half-key and compared with those just before them, so a key shared by thousands of
-    documents does not cost a comparison for every pair.  A first pass compares direct
-    neighbours and groups what it links; a second one looks ``REACH`` documents back and
-    compares only those of different groups, as other links would change no group.  Two
-    documents with 85 % in common meet under about half of the tables.
+    half-key.  A first pass compares direct neighbours and groups what it links; a second
+    one looks ``REACH`` documents back and compares only those of different groups, as
+    other links would change no group.  Documents that share a key with others out of
+    reach go through a third pass, which finds every link between their groups by the
+    rarest shingles of their sets.  Two documents with 85 % in common meet under about
+    half of the tables.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     layout = "doc_id long, n_shingles long, set_sum long, set_xor long, " + ", ".join(f"{k} long" for k in _PARITY + _HALF_KEYS)
@@ -192,10 +318,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("doc_id").alias("doc"), *(F.first(k).alias(k) for k in _PARITY + _HALF_KEYS)),
         "classes",
     )
-    found = connected_components(_links(docs, classes.withColumn("group", F.col("doc")), percent, 1))
-    grouped = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-    further = _links(docs, grouped, percent, REACH)
-    found = connected_components(further.union(found.select("node", "component")))
+
+    def grouped_by(found: DataFrame) -> DataFrame:
+        return classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
+
+    found = connected_components(_links(docs, _candidates(classes.withColumn("group", F.col("doc")), percent, 1), percent))
+    pairs = _candidates(grouped_by(found), percent, REACH, crowded=True)
+    found = connected_components(_links(docs, pairs.where("a <> b"), percent).union(found.select("node", "component")))
+    crowded = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    if not crowded.isEmpty():
+        found = connected_components(_crowded_links(docs, grouped_by(found), crowded, percent).union(found.select("node", "component")))
     grouped = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
         *digest, F.coalesce("component", "doc").alias("component")
     )

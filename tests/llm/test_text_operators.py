@@ -44,16 +44,19 @@ def _shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
+def _groups(sets: dict[int, frozenset], percent: int) -> dict[int, int]:
+    """The smallest id reachable over links, from a comparison of every pair."""
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    group = {d: d for d in sets}
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     sets = {d: _shingles(t) for d, t, *_ in rows if d is not None}
-    group = {d: d for d in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[d]] == group[d] for d in group):
-            break
+    group = _groups(sets, 85)
     found = near_dedup.near_duplicates(documents, percent=85).collect()
     assert len(found) == len(rows)
     for r in found:
@@ -63,6 +66,22 @@ def test_near_duplicates_match_all_pairs(documents, rows):
             assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]], group[r["doc_id"]] == r["doc_id"])
 
 
+def test_near_duplicates_among_many_variants_of_one_template(spark):
+    """Each variant has new words in two of 20 places; only the two with the same places are alike, and their ids lie far apart."""
+    places = [(p, q) for p in range(20) for q in range(p)]
+    texts = []
+    for i, pair in enumerate(places * 2):
+        words = [f"t{k}" for k in range(400)]
+        for p in pair:
+            words[20 * p + 5 : 20 * p + 15] = [f"v{i}x{p}x{k}" for k in range(10)]
+        texts.append(words)
+    sets = {i: _shingles(" ".join(t)) for i, t in enumerate(texts)}
+    group = _groups(sets, 85)
+    assert group == {i: i % len(places) for i in sets}
+    found = near_dedup.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+
+
 def test_repeated_passages_match_every_window(documents, rows):
     last = 2**63 - 1
     first: dict[tuple, int] = {}
