@@ -38,6 +38,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tags, self.skipped = [-1], ["#page"], [False]
+        self.named = [False]  # whether class, id or role hold a listed word
         self.last = [0]  # the highest element number inside each element
         self.text: list[tuple[int, str | None]] = []  # None marks the edge of a block
         self.open = [0]
@@ -57,10 +58,11 @@ class _Page(HTMLParser):
         inside_article = any(self.tags[n] in ("article", "main") for n in self.open)
         named = any(k in ("class", "id", "role") and v and SKIPPED_NAMES.search(v) for k, v in attrs)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        skip = tag in SKIPPED_TAGS or (tag == "header" and not inside_article) or (named and tag not in ("html", "body", "article", "main")) or hidden
+        skip = tag in SKIPPED_TAGS or (tag == "header" and not inside_article) or hidden
         self.parent.append(over)
         self.tags.append(tag)
         self.skipped.append(self.skipped[over] or skip)
+        self.named.append(named)
         self.last.append(number)
         if tag in BLOCK_TAGS:
             self.text.append((number, None))
@@ -82,6 +84,29 @@ class _Page(HTMLParser):
             self.text.append((self.open[-1], data))
 
 
+def _skip_named(page: _Page) -> None:
+    """Skip elements named as menus, adverts or comments, but not a layout wrapper around the page's text.
+
+    A wrapper holds an article or main element that is not itself named so or, on a page
+    without any, more than half of the text outside links.
+    """
+    n = len(page.tags)
+    chars, articles, in_link = [0] * n, [0] * n, [False] * n
+    for i in range(1, n):
+        in_link[i] = in_link[page.parent[i]] or page.tags[i] == "a"
+        articles[i] = int(page.tags[i] in ("article", "main") and not page.named[i] and not page.skipped[i])
+    for i, text in page.text:
+        if text and not in_link[i]:
+            chars[i] += len(text) - text.count(" ")
+    for i in range(n - 1, 0, -1):
+        chars[page.parent[i]] += chars[i]
+        articles[page.parent[i]] += articles[i]
+    for i in range(1, n):
+        wraps = articles[i] > 0 if articles[0] else 2 * chars[i] > chars[0]
+        named = page.named[i] and page.tags[i] not in ("html", "body", "article", "main")
+        page.skipped[i] = page.skipped[i] or page.skipped[page.parent[i]] or (named and not wraps)
+
+
 def _densities(page: _Page) -> list[float]:
     """Composite density of each element: its characters per tag, lowered by the share of link text."""
     n = len(page.tags)
@@ -90,7 +115,7 @@ def _densities(page: _Page) -> list[float]:
     for i in range(1, n):
         in_link[i] = in_link[page.parent[i]] or page.tags[i] == "a"
     for i, text in page.text:
-        if text:
+        if text and not page.skipped[i]:
             size = len(text) - text.count(" ")
             chars[i] += size
             link_chars[i] += size * in_link[i]
@@ -125,6 +150,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    _skip_named(page)
     density = _densities(page)
     sums = [0.0] * len(density)
     for i in range(1, len(density)):

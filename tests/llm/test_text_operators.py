@@ -157,6 +157,9 @@ def test_fingerprints_follow_the_order_of_ids(spark, rows):
             "A long first paragraph of the text.\nA second one, just as long.",
         ),
         ("<article><section><p>First part</p></section><script>var a='<p>no</p>'</script><section><p>Second</p></section></article>", "First part\nSecond"),
+        # Layout wrappers named after the sidebar beside the text.
+        ("<body><div class='content-sidebar-wrap'><article><p>The text of the page.</p></article><div class=sidebar>Side</div></div>", "The text of the page."),
+        ("<body><div class='layout has-sidebar'><div><p>The text of the page.</p><p>More of it.</p></div><div id=sidebar>Side</div></div>", "The text of the page.\nMore of it."),
     ],
 )
 def test_main_text(html, text):
