@@ -39,7 +39,6 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tags, self.skipped = [-1], ["#page"], [False]
         self.named = [False]  # whether class, id or role hold a listed word
-        self.last = [0]  # the highest element number inside each element
         self.text: list[tuple[int, str | None]] = []  # None marks the edge of a block
         self.open = [0]
 
@@ -63,7 +62,6 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.skipped.append(self.skipped[over] or skip)
         self.named.append(named)
-        self.last.append(number)
         if tag in BLOCK_TAGS:
             self.text.append((number, None))
         elif tag in ("br", "td", "th", "img"):
@@ -121,7 +119,6 @@ def _densities(page: _Page) -> list[float]:
             link_chars[i] += size * in_link[i]
     for i in range(n - 1, 0, -1):
         up = page.parent[i]
-        page.last[up] = max(page.last[up], page.last[i])
         if not page.skipped[i]:
             chars[up] += chars[i]
             link_chars[up] += link_chars[i]
@@ -142,10 +139,10 @@ def _densities(page: _Page) -> list[float]:
 def main_text(html: str) -> str:
     """The article of a page, one line per block, with single spaces inside a line.
 
-    The element whose children's densities add up to most is the centre of the text.
-    From there the subtree grows towards the body as long as the element above is no
-    sparser than the sparsest one on that path, and it always grows to the article
-    element that holds it, so an article in several sections stays whole.
+    The element whose children's densities add up to most is the centre of the text.  The
+    sparsest element on the path from there to the body sets the threshold: every subtree
+    under the body that reaches it is kept.  An article or main element around the centre
+    is kept whole, as its short sections belong to it.
     """
     page = _Page()
     page.feed(html)
@@ -156,27 +153,26 @@ def main_text(html: str) -> str:
     for i in range(1, len(density)):
         if not page.skipped[i]:
             sums[page.parent[i]] += density[i]
-    chosen = max(range(len(sums)), key=lambda i: (sums[i], -i))
-    path = [chosen]
+    centre = max(range(len(sums)), key=lambda i: (sums[i], -i))
+    path = [centre]
     while page.parent[path[-1]] >= 0 and page.tags[path[-1]] != "body":
         path.append(page.parent[path[-1]])
     threshold = min(density[i] for i in path)
-    own = next((i for i in path if page.tags[i] in ("article", "main")), None)
-    if own is not None:
-        chosen = own
-    else:
-        for i in path[1:]:
-            if page.tags[i] in ("body", "html", "#page") or density[i] <= threshold:
-                break
-            chosen = i
+    whole = next((k for k, i in enumerate(path) if page.tags[i] in ("article", "main")), 0)
+    above = set(path[whole + 1 :])
+    kept = [False] * len(density)
+    for i in range(len(density)):
+        up = page.parent[i]
+        # Words between the blocks of an element on the path, such as an emphasis, are its own text.
+        inline = up in above and page.tags[i] not in BLOCK_TAGS and page.tags[i] != "a" and i not in above
+        kept[i] = i in above or i == path[whole] or (up >= 0 and kept[up] and up not in above) or inline or density[i] >= max(threshold, 1e-9)
     blocks, line = [], []
     for i, text in page.text:
-        if chosen <= i <= page.last[chosen] or (text is None and i == page.parent[chosen]):
-            if text is None:
-                blocks.append("".join(line))
-                line = []
-            elif not page.skipped[i]:
-                line.append(text)
+        if text is None:
+            blocks.append("".join(line))
+            line = []
+        elif kept[i] and not page.skipped[i]:
+            line.append(text)
     blocks.append("".join(line))
     return "\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
 

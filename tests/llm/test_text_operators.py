@@ -160,6 +160,11 @@ def test_fingerprints_follow_the_order_of_ids(spark, rows):
         # Layout wrappers named after the sidebar beside the text.
         ("<body><div class='content-sidebar-wrap'><article><p>The text of the page.</p></article><div class=sidebar>Side</div></div>", "The text of the page."),
         ("<body><div class='layout has-sidebar'><div><p>The text of the page.</p><p>More of it.</p></div><div id=sidebar>Side</div></div>", "The text of the page.\nMore of it."),
+        # Text in several parts, without an article element.
+        (
+            f"<body><ul><li><a href=x>Home</a></ul><div>{'<p>A paragraph of the first part.</p>' * 5}</div><div>{'<p>A paragraph of the second part.</p>' * 6}</div>",
+            "\n".join(["A paragraph of the first part."] * 5 + ["A paragraph of the second part."] * 6),
+        ),
     ],
 )
 def test_main_text(html, text):
