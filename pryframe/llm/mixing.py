@@ -186,11 +186,12 @@ def fit(classified: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Mix:
 def copies(rate: Column, key: Column) -> Column:
     """Whole copies whose expected number is ``rate``, drawn by a hash of ``key``.
 
-    A rate within 0.05 of a whole number is that number, so that small errors of the
-    classifier do not drop or repeat single documents of a domain that is kept whole.
+    A rate within 0.05 of one is one, so that small errors of the classifier do not drop
+    or repeat single documents of a domain that is kept whole.  All other rates are drawn,
+    so a domain that is thinned to a few in a hundred keeps these few.
     """
     draw = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return F.when(F.abs(rate - F.round(rate)) <= 0.05, F.round(rate)).otherwise(F.floor(rate + draw)).cast("int")
+    return F.when(F.abs(rate - 1) <= 0.05, 1).otherwise(F.floor(rate + draw)).cast("int")
 
 
 def with_copies(classified: DataFrame, fitted: Mix) -> DataFrame:

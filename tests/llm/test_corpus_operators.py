@@ -91,6 +91,18 @@ def test_mixing_drops_toxic_and_keeps_clean(spark):
     assert set(mixing.mix(docs, labels.limit(0)).select("copies").distinct().toPandas().copies) == {1}
 
 
+def test_mixing_thins_a_large_domain_to_its_weight(spark):
+    rng = random.Random(10)
+    words = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(i, " ".join(rng.choices(words, k=40) + ["###", "$$$"] * (i % 4 > 0)), int(i % 4 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labels = docs.where("doc_id % 3 = 0").select("doc_id", "quality", F.lit(0).alias("toxic"))
+    out = mixing.mix(docs, labels).toPandas()
+    taken = (out.tokens * out.copies).groupby(out.quality).sum()
+    assert (out[out.quality == 1].copies == 1).all()
+    assert abs(taken[0] / taken.sum() - mixing.WEIGHTS[1]) < 0.015
+
+
 def test_beginnings_that_a_text_repeats(spark):
     rows = [(0, "stemming stemmed other otherwise stem"), (1, "stemming " + "plain " * 300 + "stemmed"), (2, ""), (3, None)]
     found = mixing.terms(F.col("text"))
