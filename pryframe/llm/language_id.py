@@ -10,15 +10,15 @@ from __future__ import annotations
 import functools
 import math
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from pryframe.llm.words import slices
 from pryframe.sources.parquet import load_table
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Documents per language that the piece probabilities are learned from, at most.
+#: Documents per language that the piece probabilities are learned from, about; all where there are fewer.
 TRAINING_DOCUMENTS = 1000
 SMOOTHING = 0.1
 #: Probability of a character that no piece covers.
@@ -34,7 +34,7 @@ UNKNOWN = 1e-7
 UNDETERMINED = "und"
 
 _WORD_START = "▁"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _REMEMBERED = 200_000
 _TABLE_WIDTH = 40
 
@@ -151,10 +151,16 @@ class Languages:
 
 
 def learn(documents: DataFrame, model: bytes) -> Languages:
-    """Count the vocabulary's pieces in up to ``TRAINING_DOCUMENTS`` documents of each ``lang``, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "doc_id").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TRAINING_DOCUMENTS)
-    sample = documents.join(F.broadcast(chosen.drop("_rank").distinct()), ["lang", "doc_id"], "left_semi").select("lang", "text")
+    """Count the vocabulary's pieces in about ``TRAINING_DOCUMENTS`` documents of each ``lang``.
+
+    A hash of the id draws them, so every task decides for its own rows.  Documents
+    without an id, a ``lang`` or a text are not learned from; rows that repeat an id are
+    drawn together.
+    """
+    usable = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("_documents"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) * F.col("_documents") < TRAINING_DOCUMENTS * (1 << 32)
+    sample = usable.join(sizes, "lang").where(drawn).select("lang", "text")
     counts = sample.mapInArrow(_counted(model), "lang string, piece string, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     return Languages({(r["lang"], r["piece"]): r["n"] for r in counts.collect()})
 

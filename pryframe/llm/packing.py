@@ -1,9 +1,10 @@
 """Packing documents into training sequences by best fit, in a hierarchy of rounds.
 
-Each partition packs its own pieces with best fit decreasing.  Sequences that are nearly
-full are final.  The others become items themselves: they are dealt into groups, each
-group packs its items by best fit again, and so on with fewer groups until one is left
-or nothing fits any more.  Only the fill of an open sequence travels between rounds.
+Pieces are dealt into groups by a hash, so that long and short ones meet however the
+input is ordered, and each group is packed with best fit decreasing.  Sequences that are
+nearly full are final.  The others become items themselves: they are dealt into fewer and
+larger groups, packed by best fit again, and so on until one group is left or nothing
+fits any more.  Only the fill of an open sequence travels between rounds.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 #: Free tokens up to which a sequence counts as nearly full.
 SLACK = 4
-#: Open sequences packed together in one task of a round.
-GROUP = 10_000
+#: Items packed together in the first round; each later round doubles it, up to the second number.
+GROUP, LARGEST_GROUP = 10_000, 640_000
 
 _SLICE_BYTES = 1 << 20
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, fill long"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, number long"
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,32 +65,26 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 def _pieces(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
-        found: list[tuple[int | None, int, int, int, int]] = []
+        number = TaskContext.get().partitionId() << 33
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
+            found: list[tuple[int | None, int, int, int, int]] = []
             for doc_id, ids in zip(rows.column("doc_id").to_pylist(), known.stretches([t.decode() for t in raw])):
-                data = np.fromiter(chain(chain.from_iterable(ids), (END_OF_DOCUMENT,)), "<u4")
-                start, piece = 0, 0
-                while start < len(data):
-                    length = (len(data) - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS
-                    found.append((doc_id, piece, start, length, zlib.crc32(data[start : start + length].tobytes())))
+                data = b"".join(chain(ids, (end,)))
+                size, start, piece = len(data) // 4, 0, 0
+                while start < size:
+                    length = (size - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS
+                    found.append((doc_id, piece, start, length, zlib.crc32(data[4 * start : 4 * (start + length)])))
                     start, piece = start + length, piece + 1
-        if found:
-            doc_id, piece, start, length, crc = zip(*found)
-            bins, offsets, fills = best_fit(np.array(length), SEQUENCE_TOKENS)
-            own = TaskContext.get().partitionId() << 33
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                    pa.array(crc, pa.int64()), pa.array(bins + own), pa.array(offsets), pa.array(fills[bins]),
-                ],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"],
-            )
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(number, number + len(found)))], ["doc_id", "piece", "start", "length", "ids_crc32", "number"])
+            number += len(found)
 
     return pieces
 
 
 def _merged(items: pa.Table) -> pa.Table:
-    """Pack open sequences into each other; the first one in a new sequence names it."""
+    """Pack items into each other; the first one in a sequence names it."""
     roots = items.column("root").to_numpy()
     bins, offsets, fills = best_fit(items.column("fill").to_numpy(), SEQUENCE_TOKENS)
     names = np.zeros(len(fills), np.int64)
@@ -97,6 +92,13 @@ def _merged(items: pa.Table) -> pa.Table:
     return pa.table({"root": roots, "into": names[bins], "shift": offsets, "filled": fills[bins]})
 
 
+def _packed(items: DataFrame, group: int, level: int) -> DataFrame:
+    """``items`` (``root`` and ``fill``) packed in random groups of about ``group``."""
+    groups = -(-items.count() // group)
+    dealt = items.groupBy(F.pmod(F.xxhash64("root", F.lit(level)), F.lit(max(groups, 1))))
+    return dealt.applyInArrow(_merged, "root long, into long, shift long, filled long")
+
+
 def pack(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Cut documents into pieces and place them in sequences of at most 1024 tokens.
 
@@ -104,31 +106,30 @@ def pack(documents: DataFrame, vocabulary: str) -> DataFrame:
     token ids and one end mark.  Only a longer document is cut: its first piece takes
     what is over a multiple of 1024 and the others are full.  Returns one row per piece:
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    Rows that repeat a ``doc_id``, or have none, are packed as documents of their own.
     """
-    pieces = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(_pieces(vocabulary), _PIECES), "pieces")
-    opened = pieces.where(F.col("fill") < SEQUENCE_TOKENS - SLACK).select("bin", "fill").distinct()
-    # Where each sequence of the first round has gone: into `root`, `shift` tokens after its beginning.
-    moved = materialize(opened.select("bin", F.col("bin").alias("root"), F.lit(0).cast("long").alias("shift"), "fill"), "moved")
-    left, level = moved.count(), 0
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    pieces = materialize(texts.mapInArrow(_pieces(vocabulary), _PIECES), "pieces")
+    opened = F.col("fill") < SEQUENCE_TOKENS - SLACK
+    # Where each piece has gone: into the sequence `root`, `shift` tokens after its beginning.
+    first = _packed(pieces.select(F.col("number").alias("root"), F.col("length").alias("fill")), GROUP, 0)
+    moved = materialize(first.select(F.col("root").alias("number"), F.col("into").alias("root"), "shift", F.col("filled").alias("fill")), "moved")
+    left, group, level = moved.where(opened).select("root").distinct().count(), GROUP, 0
     while left > 1:
-        groups = -(-left // GROUP)
-        items = moved.where(F.col("fill") < SEQUENCE_TOKENS - SLACK).select("root", "fill").distinct()
-        dealt = items.groupBy(F.pmod(F.xxhash64("root", F.lit(level)), F.lit(groups)))
-        merged = dealt.applyInArrow(_merged, "root long, into long, shift long, filled long").withColumnRenamed("shift", "further")
+        whole, level = left <= group, level + 1
+        merged = _packed(moved.where(opened).select("root", "fill").distinct(), group, level).withColumnRenamed("shift", "further")
         moved = materialize(
             moved.join(merged, "root", "left").select(
-                "bin", F.coalesce("into", "root").alias("root"), (F.col("shift") + F.coalesce("further", F.lit(0))).alias("shift"), F.coalesce("filled", "fill").alias("fill")
+                "number", F.coalesce("into", "root").alias("root"), (F.col("shift") + F.coalesce("further", F.lit(0))).alias("shift"), F.coalesce("filled", "fill").alias("fill")
             ),
             "moved",
         )
-        before, left = left, moved.where(F.col("fill") < SEQUENCE_TOKENS - SLACK).select("root").distinct().count()
-        level += 1
-        if groups == 1 or left > 0.99 * before:
+        before, left = left, moved.where(opened).select("root").distinct().count()
+        if whole or left == before and group == LARGEST_GROUP:
             break
-    return pieces.drop("fill").join(moved.drop("fill"), "bin", "left").select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        F.coalesce("root", "bin").alias("sequence_id"),
-        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
+        group = min(2 * group, LARGEST_GROUP)
+    return pieces.join(moved.drop("fill"), "number").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", F.col("root").alias("sequence_id"), F.col("shift").alias("offset")
     )
 
 

@@ -33,6 +33,9 @@ REMEMBERED = 4_000_000
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
+#: New words encoded as one text.
+_TOGETHER = 1000
+
 _SLICE_BYTES = 1 << 20
 
 
@@ -91,28 +94,67 @@ def encode_long(tok: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OV
     yield left.ids[first:]
 
 
+@functools.cache
+def _token_bytes(vocabulary: str) -> np.ndarray:
+    """How many UTF-8 bytes of text each token stands for."""
+    tok = tokenizer(vocabulary)
+    # In a byte-level vocabulary, every character of a token is one byte; added tokens are plain text.
+    sizes = {i: len(token) for token, i in tok.get_vocab(with_added_tokens=False).items()}
+    sizes |= {i: len(added.content.encode()) for i, added in tok.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)], np.int64)
+
+
 class Encoder:
-    """Encodes many texts and remembers the ids of words it has met.
+    """Encodes many texts and remembers the ids of words it has met, as little-endian 32-bit numbers.
 
     A byte-level BPE pre-token never runs from a visible character into white space, so
-    a stretch of white space with the word after it has the same ids in every text.
+    a stretch of white space with the word after it has the same ids in every text.  For
+    the same reason many such stretches can be encoded as one text and cut apart again.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = tokenizer(vocabulary)
-        self.known: dict[str, list[int]] = {}
+        self.token_bytes = _token_bytes(vocabulary)
+        self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def stretches(self, texts: list[str]) -> Iterator[Iterable[list[int]]]:
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(encoded.ids, "<u4").tobytes()
+
+    def _together(self, words: list[str]) -> Iterable[bytes]:
+        """The ids of words that begin with white space and end without."""
+        text = "".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum(self.token_bytes[ids])
+        wanted = np.cumsum([len(w) for w in words] if text.isascii() else [len(w.encode()) for w in words])
+        at = np.searchsorted(ends, wanted)
+        if at[-1] >= len(ends) or (ends[at] != wanted).any():
+            return self._each(words)
+        data, cuts = ids.tobytes(), [0, *((at + 1) * 4).tolist()]
+        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        joined = [w for w in words if w[0].isspace() and not w[-1].isspace()]
+        for at in range(0, len(joined), _TOGETHER):
+            part = joined[at : at + _TOGETHER]
+            self.known.update(zip(part, self._together(part)))
+        alone = [w for w in words if w not in self.known]
+        self.known.update(zip(alone, self._each(alone)))
+
+    def stretches(self, texts: list[str]) -> Iterator[Iterable[bytes]]:
         """The token ids of each text, in stretches."""
         words = [_WORD.findall(t) if len(t) <= CHUNK else [] for t in texts]
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
         new = list({w for found in words for w in found if w not in self.known})
         self.size += sum(map(len, new))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self._learn(new)
         for text, found in zip(texts, words):
-            yield map(self.known.__getitem__, found) if len(text) <= CHUNK else encode_long(self.tokenizer, text)
+            if len(text) <= CHUNK:
+                yield map(self.known.__getitem__, found)
+            else:
+                yield (np.array(ids, "<u4").tobytes() for ids in encode_long(self.tokenizer, text))
 
 
 @functools.cache
@@ -125,7 +167,7 @@ def _counted(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
-            n = [sum(map(len, ids)) for ids in known.stretches([t.decode() for t in raw])]
+            n = [sum(map(len, ids)) // 4 for ids in known.stretches([t.decode() for t in raw])]
             columns = {k: rows.column(k) for k in rows.schema.names if k != "text"}
             yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pa.array([len(t) for t in raw], pa.int64()), "n_tokens": pa.array(n, pa.int64())})
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,6 +60,18 @@ def test_packing_places_every_token_once(spark):
     assert out.sequence_id.nunique() <= 1.03 * at_once
 
 
+def test_packing_does_not_depend_on_the_order_of_documents(spark):
+    # 700 and 320 tokens with the end mark; sorted by length, so each file holds only one kind.
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" word"), 699).alias("text")).coalesce(1)
+    docs = docs.union(spark.range(1500, 3000).select("id", F.repeat(F.lit(" word"), 319)).coalesce(1))
+    out = packing.pack(docs, tokens.definition())
+    assert out.select("sequence_id").distinct().count() <= 1.03 * 1500
+
+
+def test_packing_an_empty_table(spark):
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokens.definition()).count() == 0
+
+
 def test_best_fit_prefers_the_fullest_bin():
     bins, offsets, fills = packing.best_fit(np.array([6, 5, 4, 5]), 10)
     assert list(bins) == [0, 1, 0, 1] and list(offsets) == [0, 0, 6, 5] and list(fills) == [10, 10]
@@ -74,6 +88,27 @@ def test_shards_are_even_gapless_and_repeatable(spark):
         assert rows == sorted(tuple(r) for r in again.select("shard", "slot", "id").collect())
 
 
+def test_every_row_count_has_an_end(spark):
+    # Every row that leaves the table must come back within the steps, and the walk must end for all counts.
+    def lost(rows):
+        steps = sharding._steps(spark, rows, 0)
+        walked = sharding._walked(sharding.permuted(F.col("id"), rows, 0).cast("long"), rows, 0, steps)
+        return spark.range(rows).select(walked.alias("place")).where(F.col("place") < rows).distinct().count() - rows
+
+    few = [*range(15), *range(26, 34), *range(65, 69), *range(145, 149), 197, 200, 205, 785, 800, 840, 1024]
+    with ThreadPoolExecutor(8) as pool:
+        assert not any(pool.map(lost, few))
+        assert all(pool.map(lambda rows: sharding._steps(spark, rows, 0) >= 4, range(1025)))
+
+
+def test_shards_keep_any_column(spark):
+    df = spark.range(200).selectExpr("id", "id AS number", "id AS row", "id AS place", "CAST(NULL AS int) AS stretch", "'x' AS shard")
+    out = sharding.shard_rows(df.union(df.limit(1)), ["stretch", "id"], shards=24).toPandas()
+    assert list(out.columns) == ["id", "number", "row", "place", "stretch", "shard", "slot"] and (out.id == out.place).all()
+    sizes = out.groupby("shard").slot.agg(["size", "nunique", "max"])
+    assert set(sizes["size"]) == {8, 9} and (sizes["size"] == sizes["nunique"]).all() and (sizes["max"] + 1 == sizes["size"]).all()
+
+
 def test_mixing_drops_toxic_and_keeps_clean(spark):
     rng = random.Random(9)
     words = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
@@ -121,10 +156,31 @@ def test_scores_of_many_words_equal_single_ones(spark):
     languages = language_id.Languages({("a", "▁ab"): 5, ("a", "c"): 3, ("b", "▁"): 4, ("b", "abc"): 2, ("b", "b"): 1})
     words = ["abc", "abcabc", "xyz", "b", "ab" * 19, "abc" * 200, "é"]
     assert np.allclose(languages.score(words), [languages.log_probabilities(w) for w in words])
-    texts = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    texts = spark.createDataFrame([(None,), ("",), ("12 !",), ("² ½ ③",)], "text string")
     assert {tuple(r) for r in language_id.identify(texts, languages).collect()} == {("und", 0.0)}
 
 
+def test_scores_sum_all_segmentations():
+    chances = {("a", "▁a"): 5, ("a", "b"): 3, ("a", "ab"): 2, ("a", "▁"): 4, ("a", "a"): 1, ("a", "ba"): 2}
+    languages = language_id.Languages(chances)
+
+    def summed(text):
+        if not text:
+            return 1.0
+        cuts = range(1, len(text) + 1)
+        return sum(languages.pieces.get(text[:k], (language_id.UNKNOWN if k == 1 else 0.0,))[0] * summed(text[k:]) for k in cuts)
+
+    for word in ("a", "ab", "abab", "baba", "bxa", "aabba"):
+        assert np.isclose(languages.log_probabilities(word)[0], np.log(summed("▁" + word)))
+
+
+def test_languages_learn_from_documents_with_an_id(spark):
+    rows = [(i, "x", "abc abc") for i in range(5)] + [(None, "y", "def"), (9, None, "ghi"), (10, "z", None)]
+    model = open(f"{os.environ['TOKENIZER_DIR']}/{language_id.VOCABULARY}", "rb").read()
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert language_id.learn(docs, model).names == ["x"] and language_id.learn(docs.limit(0), model).names == []
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()
