@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pryframe.llm.tokens import definition, encoder
+from pryframe.llm.tokens import definition, encode
 from pryframe.llm.words import slices
 from pryframe.sources.parquet import load_table
 from pryframe.sources.workspace import materialize
@@ -64,13 +64,12 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 
 def _pieces(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(vocabulary)
         number = TaskContext.get().partitionId() << 33
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
             found: list[tuple[int | None, int, int, int, int]] = []
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), known.stretches([t.decode() for t in raw])):
-                data = b"".join(chain(ids, (end,)))
+            for doc_id, text in zip(rows.column("doc_id").to_pylist(), raw):
+                data = b"".join(chain(encode(vocabulary, text.decode()), (end,)))
                 size, start, piece = len(data) // 4, 0, 0
                 while start < size:
                     length = (size - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,15 +27,9 @@ CHUNK = 100_000
 OVERLAP = 200
 #: A boundary this close to a chunk's end may move once more text follows.
 MARGIN = 32
-#: Characters of words whose ids a worker keeps before it starts afresh.
-REMEMBERED = 4_000_000
 
-#: White space as the tokenizer's pattern has it, and a word with the white space before it.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
-#: New words encoded as one text.
-_TOGETHER = 1000
+#: How a byte-level vocabulary parts a text before it merges.
+_PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _SLICE_BYTES = 1 << 20
 
@@ -94,80 +89,53 @@ def encode_long(tok: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OV
     yield left.ids[first:]
 
 
-@functools.cache
-def _token_bytes(vocabulary: str) -> np.ndarray:
-    """How many UTF-8 bytes of text each token stands for."""
-    tok = tokenizer(vocabulary)
-    # In a byte-level vocabulary, every character of a token is one byte; added tokens are plain text.
-    sizes = {i: len(token) for token, i in tok.get_vocab(with_added_tokens=False).items()}
-    sizes |= {i: len(added.content.encode()) for i, added in tok.get_added_tokens_decoder().items()}
-    return np.array([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)], np.int64)
+def _byte_names() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: visible Latin-1 ones for themselves."""
+    visible = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Encoder:
-    """Encodes many texts and remembers the ids of words it has met, as little-endian 32-bit numbers.
+@functools.cache
+def _byte_pairs(definition: str) -> tiktoken.Encoding | None:
+    """The same vocabulary in a faster encoder, or None if it would not give the same ids.
 
-    A byte-level BPE pre-token never runs from a visible character into white space, so
-    a stretch of white space with the word after it has the same ids in every text.  For
-    the same reason many such stretches can be encoded as one text and cut apart again.
+    That encoder always merges the pair with the smallest id first, and takes a pre-token
+    that is in the vocabulary whole.  Both agree with the definition when the ids of
+    merged tokens rise in the order of the merges and every token comes from a merge.
     """
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = tokenizer(vocabulary)
-        self.token_bytes = _token_bytes(vocabulary)
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def _each(self, words: list[str]) -> Iterator[bytes]:
-        for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoded.ids, "<u4").tobytes()
-
-    def _together(self, words: list[str]) -> Iterable[bytes]:
-        """The ids of words that begin with white space and end without."""
-        text = "".join(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum(self.token_bytes[ids])
-        wanted = np.cumsum([len(w) for w in words] if text.isascii() else [len(w.encode()) for w in words])
-        at = np.searchsorted(ends, wanted)
-        if at[-1] >= len(ends) or (ends[at] != wanted).any():
-            return self._each(words)
-        data, cuts = ids.tobytes(), [0, *((at + 1) * 4).tolist()]
-        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
-
-    def _learn(self, words: list[str]) -> None:
-        joined = [w for w in words if w[0].isspace() and not w[-1].isspace()]
-        for at in range(0, len(joined), _TOGETHER):
-            part = joined[at : at + _TOGETHER]
-            self.known.update(zip(part, self._together(part)))
-        alone = [w for w in words if w not in self.known]
-        self.known.update(zip(alone, self._each(alone)))
-
-    def stretches(self, texts: list[str]) -> Iterator[Iterable[bytes]]:
-        """The token ids of each text, in stretches."""
-        words = [_WORD.findall(t) if len(t) <= CHUNK else [] for t in texts]
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
-        new = list({w for found in words for w in found if w not in self.known})
-        self.size += sum(map(len, new))
-        self._learn(new)
-        for text, found in zip(texts, words):
-            if len(text) <= CHUNK:
-                yield map(self.known.__getitem__, found)
-            else:
-                yield (np.array(ids, "<u4").tobytes() for ids in encode_long(self.tokenizer, text))
-
-
-@functools.cache
-def encoder(vocabulary: str) -> Encoder:
-    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
-    return Encoder(vocabulary)
+    parts = json.loads(definition)
+    model, before = parts["model"], parts["pre_tokenizer"] or {}
+    vocabulary, added = model.get("vocab"), parts["added_tokens"]
+    special = {t["content"]: t["id"] for t in added}
+    plain = model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback"))
+    plain &= before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts["normalizer"]
+    plain &= not any(t[k] for t in added for k in ("lstrip", "rstrip", "single_word"))
+    if not plain:
+        return None
+    merged = [vocabulary.get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model["merges"]]
+    names = _byte_names()
+    tokens = {token: i for token, i in vocabulary.items() if token not in special}
+    if merged != sorted(set(merged)) or len(merged) + len(names) != len(tokens):
+        return None
+    ranks = {bytes(names[c] for c in token): i for token, i in tokens.items()}
+    return tiktoken.Encoding("byte pairs", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(vocabulary: str, text: str) -> Iterator[bytes]:
+    """The token ids of a text as little-endian 32-bit numbers, in stretches."""
+    fast = _byte_pairs(vocabulary)
+    if len(text) > CHUNK or fast is None:
+        for ids in encode_long(tokenizer(vocabulary), text):
+            yield np.array(ids, "<u4").tobytes()
+    else:
+        yield fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def _counted(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(vocabulary)
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
-            n = [sum(map(len, ids)) // 4 for ids in known.stretches([t.decode() for t in raw])]
+            n = [sum(map(len, encode(vocabulary, t.decode()))) // 4 for t in raw]
             columns = {k: rows.column(k) for k in rows.schema.names if k != "text"}
             yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pa.array([len(t) for t in raw], pa.int64()), "n_tokens": pa.array(n, pa.int64())})
 

@@ -28,6 +28,17 @@ def test_spliced_chunks_equal_one_pass():
         assert ids == tok.encode(text, add_special_tokens=False).ids
 
 
+def test_fast_encoder_gives_the_same_ids():
+    vocabulary, rng = tokens.definition(), random.Random(8)
+    tok = tokens.tokenizer(vocabulary)
+    assert tokens._byte_pairs(vocabulary)
+    letters = [chr(c) for c in range(0x3000) if c % 7 == 0] + PARTS
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 400))) for _ in range(300)] + [" " * 90_000, "a" * 90_000, "\n" * 5000 + "x"]
+    for text in texts:
+        assert b"".join(tokens.encode(vocabulary, text)) == np.array(tok.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert tokens._byte_pairs(vocabulary.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true')) is None
+
+
 def _documents(spark):
     rng = random.Random(4)
     rows = [(i, _text(rng, 900), 1) for i in range(60)] + [(60, None, 2), (61, "", 2), (61, "", 2), (None, "no id", 3), (63, " word" * 30_000, 4)]
