@@ -22,7 +22,7 @@ from pryframe.functions.nested import (
 )
 from pryframe.operators import clean, groups, regression
 from pryframe.sources.parquet import load_table, table_glob
-from pryframe.sources.workspace import materialize, work_path
+from pryframe.sources.workspace import materialize, publish, shared_dir, work_path
 from pryframe.streaming import upsert
 
 LISTING_SCHEMA = "count bigint, next string, previous string, results array<struct<name: string, url: string>>"
@@ -384,94 +384,116 @@ def good_body() -> Column:
     return (F.col("status") == 200) & is_json_object(F.col("body"))
 
 
-def latest_good_bodies(fetches: DataFrame) -> DataFrame:
-    """Per entity id: the latest good detail and species bodies (NULL when none).
+def _first_fault(checks: list[tuple[Column, str]]) -> Column:
+    """Label of the first condition that holds, or NULL."""
+    return F.coalesce(*[F.when(cond, F.lit(label)) for cond, label in checks])
 
-    The aggregate is partial on the map side, so an entity polled continuously
-    still reaches the shuffle as one row per partition.
-    """
-    keyed = fetches.where(good_body()).select(
-        url_trailing_id(F.col("url")).alias("entity_id"), "resource", "body", "fetched_at", "fetch_id"
-    ).where(F.col("entity_id").isNotNull())
-    return keyed.groupBy("entity_id").agg(*latest_body_aggs(F.lit(True)))
 
+def document_fields(rows: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the parts of the texts ``detail`` and ``species`` that the entity table needs.
 
-def entities_seen(fetches: DataFrame) -> DataFrame:
-    """Every entity id that appears in a fetch log URL."""
-    return fetches.select(url_trailing_id(F.col("url")).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
+    Each document becomes a small struct: its published fields, ``missing`` (the first
+    required key it lacks) and, for a detail, ``void`` (the first field that may not be
+    null but is).  A NULL text gives a NULL struct.
+    """
+    staged = rows.select(
+        *keep,
+        F.from_json("detail", DETAIL_SCHEMA).alias("d"), F.json_object_keys("detail").alias("dkeys"),
+        F.from_json("species", SPECIES_SCHEMA).alias("s"), F.json_object_keys("species").alias("skeys"),
+    )
+    d, s = F.col("d"), F.col("s")
+    stats = {c: entry_value(d["stats"], ["stat", "name"], "base_stat", n, 0) for n, c in zip(STAT_NAMES, STAT_COLUMNS)}
+    detail = F.struct(
+        d["name"].alias("name"),
+        F.coalesce(d["base_experience"], F.lit(0)).alias("base_experience"),
+        d["height"].alias("height_dm"),
+        d["weight"].alias("weight_hg"),
+        pick_by_slot(d["types"], 1, ["type", "name"]).alias("primary_type"),
+        pick_by_slot(d["types"], 2, ["type", "name"]).alias("secondary_type"),
+        pick_by_position(d["abilities"], 0, ["ability", "name"]).alias("ability_1"),
+        pick_by_position(d["abilities"], 1, ["ability", "name"]).alias("ability_2"),
+        *[v.cast("bigint").alias(c) for c, v in stats.items()],
+        _first_fault([(~has_key(F.col("dkeys"), f), f"missing:{f}") for f in DETAIL_REQUIRED]).alias("missing"),
+        _first_fault([(d[f].isNull(), f"null:{f}") for f in NOT_NULL]).alias("void"),
+    )
+    species = F.struct(
+        s["capture_rate"].alias("capture_rate"),
+        s["is_legendary"].alias("is_legendary"),
+        s["habitat"]["name"].alias("habitat"),
+        _first_fault([(~has_key(F.col("skeys"), f), f"missing:{f}") for f in SPECIES_REQUIRED]).alias("missing"),
+    )
+    return staged.select(
+        *keep,
+        F.when(F.col("dkeys").isNotNull(), detail).alias("detail"),
+        F.when(F.col("skeys").isNotNull(), species).alias("species"),
+    )
 
 
-def _reason(dkeys, skeys, d) -> Column:
-    expr = F.lit(None).cast("string")
-    checks = [(F.col("detail").isNull(), "no_detail"), (F.col("species").isNull(), "no_species")]
-    checks += [(~has_key(dkeys, f), f"missing:{f}") for f in DETAIL_REQUIRED]
-    checks += [(~has_key(skeys, f), f"missing:{f}") for f in SPECIES_REQUIRED]
-    checks += [(d[f].isNull(), f"null:{f}") for f in NOT_NULL]
-    for cond, label in reversed(checks):
-        expr = F.when(cond, F.lit(label)).otherwise(expr)
-    return expr
+def _flat(documents: DataFrame) -> DataFrame:
+    """One row per entity from its two documents' fields, with ``reason`` (NULL for a valid entity)."""
+    detail, species = F.col("detail"), F.col("species")
+    reason = F.coalesce(
+        F.when(detail.isNull(), "no_detail"), F.when(species.isNull(), "no_species"), detail["missing"], species["missing"], detail["void"]
+    )
+    out = documents.select(
+        F.col("entity_id").alias("id"), "detail.*", species["capture_rate"].alias("capture_rate"),
+        species["is_legendary"].alias("is_legendary"), species["habitat"].alias("habitat"), reason.alias("reason"),
+    )
+    out = out.withColumn("bmi_like", clean.guarded_ratio(F.col("weight_hg"), F.col("height_dm"), 2))
+    return out.withColumn("total_base_stats", clean.row_total(STAT_COLUMNS)).select(*ENTITY_COLUMNS, "reason")
 
 
 def flatten_entities(bodies: DataFrame) -> DataFrame:
     """Parse the two documents of each entity and add ``reason`` (NULL for a valid entity)."""
-    d = F.from_json("detail", DETAIL_SCHEMA)
-    s = F.from_json("species", SPECIES_SCHEMA)
-    staged = bodies.select(
-        "entity_id", "detail", "species",
-        d.alias("d"), s.alias("s"),
-        F.json_object_keys("detail").alias("dkeys"), F.json_object_keys("species").alias("skeys"),
-    )
-    dcol, scol = F.col("d"), F.col("s")
-    reason = _reason(F.col("dkeys"), F.col("skeys"), dcol)
-    stats = {c: entry_value(dcol["stats"], ["stat", "name"], "base_stat", n, 0) for n, c in zip(STAT_NAMES, STAT_COLUMNS)}
-    out = staged.select(
-        F.col("entity_id").alias("id"),
-        dcol["name"].alias("name"),
-        F.coalesce(dcol["base_experience"], F.lit(0)).alias("base_experience"),
-        dcol["height"].alias("height_dm"),
-        dcol["weight"].alias("weight_hg"),
-        clean.guarded_ratio(dcol["weight"], dcol["height"], 2).alias("bmi_like"),
-        pick_by_slot(dcol["types"], 1, ["type", "name"]).alias("primary_type"),
-        pick_by_slot(dcol["types"], 2, ["type", "name"]).alias("secondary_type"),
-        pick_by_position(dcol["abilities"], 0, ["ability", "name"]).alias("ability_1"),
-        pick_by_position(dcol["abilities"], 1, ["ability", "name"]).alias("ability_2"),
-        *[v.cast("bigint").alias(c) for c, v in stats.items()],
-        scol["capture_rate"].alias("capture_rate"),
-        scol["is_legendary"].alias("is_legendary"),
-        scol["habitat"]["name"].alias("habitat"),
-        reason.alias("reason"),
-    )
-    return out.withColumn("total_base_stats", clean.row_total(STAT_COLUMNS))
+    return _flat(document_fields(bodies, "entity_id"))
+
+
+def entity_states(fetches: DataFrame) -> DataFrame:
+    """One row per entity id seen in the log: its fields, and the ``reason`` why it is no entity, if any.
+
+    Bodies are parsed where they are read.  What is shuffled and sorted are the few fields
+    of each good document, and the map side keeps only the latest of them, so an entity
+    polled continuously reaches the shuffle as one row per partition.
+    """
+    good = good_body()
+    rows = fetches.select(
+        url_trailing_id(F.col("url")).alias("entity_id"),
+        F.struct("fetched_at", "fetch_id").alias("at"),
+        *[F.when(good & (F.col("resource") == r), F.col("body")).alias(r) for r in ("detail", "species")],
+    ).where(F.col("entity_id").isNotNull())
+    fields = document_fields(rows, "entity_id", "at")
+    latest = [F.max_by(r, F.when(F.col(r).isNotNull(), F.col("at"))).alias(r) for r in ("detail", "species")]
+    return _flat(fields.groupBy("entity_id").agg(*latest))
 
 
 def entity_table(fetches: DataFrame) -> DataFrame:
     """The flat entity table: one row per valid entity, in the 20 published columns."""
-    flat = flatten_entities(latest_good_bodies(fetches))
-    return flat.where(F.col("reason").isNull()).select(*ENTITY_COLUMNS)
+    return entity_states(fetches).where(F.col("reason").isNull()).select(*ENTITY_COLUMNS)
 
 
 def entity_rejects_of(fetches: DataFrame) -> DataFrame:
     """Every entity id seen in the fetch log without a flattened row, with its first reason."""
-    flat = flatten_entities(latest_good_bodies(fetches)).select("id", "reason")
-    seen = entities_seen(fetches)
-    j = seen.join(flat, seen["entity_id"] == flat["id"], "left")
-    # An id without any good body has no flattened row at all: it lacks a detail.
-    return j.where(F.col("id").isNull() | F.col("reason").isNotNull()).select(
-        "entity_id", F.coalesce(F.col("reason"), F.lit("no_detail")).alias("reason")
-    )
+    return _rejects(entity_states(fetches))
+
+
+def _rejects(states: DataFrame) -> DataFrame:
+    return states.where(F.col("reason").isNotNull()).select(F.col("id").alias("entity_id"), "reason")
 
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_table(load_table(spark, data_dir, "api_fetches"))
 
 
-def entity_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the entity table and its quarantine, from the latest good detail and species
-    documents, and return the entity table."""
-    table_path, quarantine_path = work_path(spark, "entities"), work_path(spark, "entity-quarantine")
-    fetches = load_table(spark, data_dir, "api_fetches")
-    write_entity_table(entity_table(fetches), entity_rejects_of(fetches), table_path, quarantine_path)
-    return spark.read.parquet(table_path)
+def entity_table_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the entity table and its quarantine, and return the entity table.
+
+    Both lie under ``folder`` (default: ``entities`` in the shared folder).  A rerun
+    publishes a new version of each whole table, so readers never see an id twice.
+    """
+    folder = folder or f"{shared_dir(spark)}/entities"
+    states = materialize(entity_states(load_table(spark, data_dir, "api_fetches")), "entity-states")
+    publish(_rejects(states), f"{folder}/quarantine")
+    return publish(states.where(F.col("reason").isNull()).select(*ENTITY_COLUMNS), f"{folder}/table")
 
 
 def entity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,13 +501,6 @@ def entity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_rejects_of(load_table(spark, data_dir, "api_fetches"))
 
 
-def write_entity_table(entities: DataFrame, rejects: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Publish the entity table and its quarantine.  Each run replaces both folders
-    whole, so a rerun after a stop leaves exactly one row per id."""
-    entities.write.mode("overwrite").parquet(table_path)
-    rejects.write.mode("overwrite").parquet(quarantine_path)
-
-
 def start_entity_stream(fetches: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True):
     """Keep each entity's latest good detail and species bodies current as attempts stream in.
 
@@ -504,9 +519,7 @@ def start_entity_stream(fetches: DataFrame, log_path: str, checkpoint_path: str,
 def entity_tables_from_log(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFrame]:
     """The entity table and its quarantine ``(entity_id, reason)`` as maintained by the stream."""
     flat = flatten_entities(upsert.current_rows(spark, log_path, ["entity_id"]))
-    entities = flat.where(F.col("reason").isNull()).select(*ENTITY_COLUMNS)
-    rejects = flat.where(F.col("reason").isNotNull()).select(F.col("id").alias("entity_id"), "reason")
-    return entities, rejects
+    return flat.where(F.col("reason").isNull()).select(*ENTITY_COLUMNS), _rejects(flat)
 
 
 def entity_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

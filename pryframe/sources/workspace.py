@@ -6,9 +6,11 @@ whole cluster), in a fresh subfolder per call, so reruns never collide.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +41,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table in ``folder`` and return that version.
+
+    Earlier versions stay, so jobs that still read one are not disturbed, and a run that
+    stops halfway leaves the last whole version the newest.
+    """
+    version = time.time_ns()
+    df.write.parquet(f"{folder}/version={version}")
+    return df.sparkSession.read.parquet(f"{folder}/version={version}")
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of the table in ``folder``."""
+    table = spark.read.parquet(folder)
+    newest = table.select(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).drop("version")

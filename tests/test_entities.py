@@ -7,7 +7,10 @@ import json
 
 import pytest
 
-from pryframe.plans import entities
+from pyspark.sql import functions as F
+
+from pryframe.plans import entities, fetch_audit
+from pryframe.sources import workspace
 
 BASE = "https://api.example.invalid/v2"
 T0 = dt.datetime(2025, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -92,10 +95,58 @@ def test_rejects_cover_every_other_id(log):
     rej = {r["entity_id"]: r["reason"] for r in entities.entity_rejects_of(log).collect()}
     assert rej == {3: "no_detail", 4: "missing:habitat", 5: "null:height", 7: "no_species"}
     ok = {r["id"] for r in entities.entity_table(log).collect()}
-    seen = {r["entity_id"] for r in entities.entities_seen(log).collect()}
+    seen = {int(r["url"].split("/")[-2]) for r in log.select("url").collect()}
     assert ok.isdisjoint(rej) and ok | set(rej) == seen
 
 
+def test_no_plan_sorts_bodies(log):
+    plan = entities.entity_states(log)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line or "Sort" in line]
+    assert shuffled and not any("body" in line for line in shuffled)
+
+
+def test_rebuilt_table_replaces_the_old_one(spark, log, scratch):
+    def build(rows, name):
+        rows.write.parquet(f"{scratch}/{name}/api_fetches.parquet")
+        return entities.entity_table_build(spark, f"{scratch}/{name}", folder=f"{scratch}/out")
+
+    first = build(log.where("fetch_id < 13"), "early")
+    assert {r["id"] for r in workspace.published(spark, f"{scratch}/out/table").collect()} == {1, 2}
+    # A run that stops between its two tables publishes only a quarantine.
+    workspace.publish(spark.createDataFrame([(1, "stopped")], "entity_id long, reason string"), f"{scratch}/out/quarantine")
+    assert sorted(r["id"] for r in build(log, "late").collect()) == [1, 2, 6]
+    assert sorted(r["id"] for r in workspace.published(spark, f"{scratch}/out/table").collect()) == [1, 2, 6]
+    assert {r["entity_id"] for r in workspace.published(spark, f"{scratch}/out/quarantine").collect()} == {3, 4, 5, 7}
+    assert {r["id"] for r in first.collect()} == {1, 2}
+
+
+def test_reconciliation_covers_every_name(spark, log):
+    listing = spark.createDataFrame([("N1",), ("n1",), ("n3",), ("ghost",), (None,)], "entity_name string")
+    extra = spark.createDataFrame([row(90, 2, "detail", url=f"{BASE}/creature/x/")], SCHEMA).withColumn("entity_name", F.lit("Lost"))
+    got = {r["entity_name"]: tuple(r)[1:] for r in fetch_audit.reconcile_listing(listing, log.union(extra)).collect()}
+    assert got == {
+        "n1": (2, "built", 1, None), "n2": (0, "built", 2, None), "n3": (1, "rejected", 3, "no_detail"),
+        "n4": (0, "rejected", 4, "missing:habitat"), "n5": (0, "rejected", 5, "null:height"), "n6": (0, "built", 6, None),
+        "n7": (0, "rejected", 7, "no_species"), "ghost": (1, "not_fetched", None, None), "lost": (0, "not_fetched", None, None),
+    }
+
+
+def test_drift_finds_values_that_changed_back(spark):
+    def seen(fid, i, run, value, minutes):
+        return row(fid, i, "detail", body=json.dumps(detail(i, base_experience=value)), minutes=minutes)[:1] + (run,) + row(
+            fid, i, "detail", body=json.dumps(detail(i, base_experience=value)), minutes=minutes)[2:]
+
+    rows = [
+        seen(1, 1, 9, 5, 0), seen(2, 1, 3, 7, 10), seen(3, 1, 4, 5, 20),  # changed and back; runs in order of time, not id
+        seen(4, 2, 1, 5, 0), seen(5, 2, 1, 6, 5), seen(6, 2, 2, 6, 9),  # changed within a run only
+        seen(7, 3, 1, None, 0), seen(8, 3, 2, "ABSENT", 5),  # null and absent are both 0
+        seen(9, 4, 1, None, 0), seen(10, 4, 2, 3, 5),
+    ]
+    log = spark.createDataFrame(rows + rows[:4], SCHEMA)  # with repeated deliveries
+    got = {r["entity_id"]: (r["runs"], r["first_value"], r["latest_value"]) for r in fetch_audit.value_drift(log).collect()}
+    assert got == {1: (3, 5, 5), 4: (2, 0, 3)}
+
+
 def test_fetch_outcomes(spark):
     rows = [
         row(1, 1, "detail", status=429, attempt=1, body=None),
