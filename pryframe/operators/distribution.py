@@ -1,85 +1,150 @@
-"""Histogram and kernel density numbers behind distribution plots."""
+"""Histogram and kernel density numbers behind distribution plots, for many columns at once."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pryframe.functions.nulls import nan_to_null
-from pryframe.operators.quantiles import exact_quantiles
+from pryframe.operators.quantiles import frequency_table, quantiles_from_frequencies
 
+GRID = 200
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(nan_to_null(F.col(f"`{column}`").cast("double")).alias("v")).where(F.col("v").isNotNull())
+#: Values compared with the whole grid at once.
+_TOGETHER = 4096
 
 
-def histogram(df: DataFrame, column: str) -> DataFrame:
-    """Equal-width bins with an automatic count, empty bins included.
+@dataclass(frozen=True)
+class Shape:
+    """What the bins and the grid of one column depend on."""
 
-    width = min(max(FD, sqrt rule / 2), Sturges), where FD = 2 IQR / n^(1/3) (ignored
-    when 0), the square-root rule is range / sqrt(n) and Sturges is
-    range / (log2(n) + 1); k = ceil(range / width).  A bin holds lo <= x < hi and the
-    last one also holds the maximum.
-    """
-    vals = _values(df, column)
-    q = exact_quantiles(vals, "v", [0.0, 0.25, 0.75, 1.0], names=["lo", "q1", "q3", "hi"])
-    n = F.col("n").cast("double")
-    rng = F.col("hi") - F.col("lo")
-    fd = 2.0 * (F.col("q3") - F.col("q1")) / F.pow(n, 1.0 / 3.0)
-    sq = rng / F.sqrt(n)
-    st = rng / (F.log2(n) + 1.0)
-    width = F.least(F.when(fd > 0, F.greatest(fd, sq / 2.0)).otherwise(sq / 2.0), st)
-    k = F.when(rng > 0, F.greatest(F.ceil(rng / width), F.lit(1))).otherwise(F.lit(1)).cast("int")
-    params = q.where(F.col("n") > 0).select("lo", "hi", rng.alias("rng"), k.alias("k"))
-    bins = params.select("lo", "rng", "k", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
-    # One row of bin parameters, broadcast to every value.
-    j = vals.crossJoin(F.broadcast(params))
-    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("rng") * F.col("k")) + 1, F.lit(1)), F.col("k"))
-    j = j.withColumn("_b", F.when(F.col("rng") > 0, guess).otherwise(F.lit(1)).cast("int"))
-
-    def edge(b):
-        return F.col("lo") + (b - 1) * F.col("rng") / F.col("k")
-
-    j = j.withColumn(
-        "bin",
-        F.when((F.col("_b") > 1) & (F.col("v") < edge(F.col("_b"))), F.col("_b") - 1)
-        .when((F.col("_b") < F.col("k")) & (F.col("v") >= edge(F.col("_b") + 1)), F.col("_b") + 1)
-        .otherwise(F.col("_b")),
-    )
-    counts = j.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    out = bins.join(counts, "bin", "left")
-    return out.select(
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("rng") / F.col("k")).alias("lo"),
-        (F.col("lo") + F.col("bin") * F.col("rng") / F.col("k")).alias("hi"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    n: int
+    lo: float
+    hi: float
+    iqr: float
+    deviation: float
+
+    @property
+    def bins(self) -> int:
+        """Automatic bin count: range / width, rounded up.
+
+        width = min(max(FD, sqrt rule / 2), Sturges), where FD = 2 IQR / n^(1/3) (ignored
+        when 0), the square-root rule is range / sqrt(n) and Sturges is range / (log2(n) + 1).
+        """
+        spread = self.hi - self.lo
+        if spread <= 0:
+            return 1
+        freedman = 2 * self.iqr / self.n ** (1 / 3)
+        half_root = spread / math.sqrt(self.n) / 2
+        width = min(max(freedman, half_root), spread / (math.log2(self.n) + 1))
+        return max(1, math.ceil(spread / width))
+
+    @property
+    def edges(self) -> np.ndarray:
+        return self.lo + np.arange(self.bins + 1) * (self.hi - self.lo) / self.bins
+
+    @property
+    def bandwidth(self) -> float:
+        """Scott's rule; 0 for a constant column or a single value, which have no density."""
+        return self.deviation * self.n**-0.2 if self.n > 1 and self.hi > self.lo else 0.0
+
+    def grid(self, points: int) -> np.ndarray:
+        return self.lo + np.arange(points) * (self.hi - self.lo) / (points - 1)
+
+
+def _shapes(freq: DataFrame, skip_binary: bool) -> dict[str, Shape]:
+    """One small row per column from its value frequencies."""
+    quartiles = quantiles_from_frequencies(freq, [0.0, 0.25, 0.75, 1.0], ["column_name"], ["lo", "q1", "q3", "hi"])
+    means = freq.groupBy("column_name").agg((F.sum(F.col("_v") * F.col("_w")) / F.sum("_w")).alias("mean"))
+    apart = F.col("_v") - F.col("mean")
+    # One row per column on the broadcast side.
+    spread = freq.join(F.broadcast(means), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("_w") * apart * apart).alias("squares"), F.bool_or(~F.col("_v").isin(0.0, 1.0)).alias("many")
     )
+    rows = quartiles.join(spread, "column_name").collect()
+    return {
+        r["column_name"]: Shape(r["n"], r["lo"], r["hi"], r["q3"] - r["q1"], math.sqrt(r["squares"] / max(r["n"] - 1, 1)))
+        for r in rows
+        if r["many"] or not skip_binary
+    }
 
 
-def kde(df: DataFrame, column: str, grid: int = 200) -> DataFrame:
-    """Gaussian kernel density with Scott's bandwidth on ``grid`` points from min to max.
+def _sums(shapes: dict[str, Shape], grid: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per task and column: the counts of all bins and the kernel sums of all grid points."""
 
-    Duplicate values are combined first, then each distinct value contributes to the
-    fixed-size grid, which is broadcast; the per-point sums are partially aggregated.
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {name: np.zeros(shape.bins) for name, shape in shapes.items()}
+        kernels = {name: np.zeros(grid) for name, shape in shapes.items() if shape.bandwidth}
+        for batch in batches:
+            names = batch.column("column_name").dictionary_encode()
+            values, weights = batch.column("_v").to_numpy(), batch.column("_w").to_numpy()
+            for code, name in enumerate(names.dictionary.to_pylist()):
+                if name not in shapes:
+                    continue
+                mine = names.indices.to_numpy() == code
+                v, w, shape = values[mine], weights[mine], shapes[name]
+                # A value on an inner edge belongs to the bin above it, the maximum to the last one.
+                np.add.at(counts[name], np.searchsorted(shape.edges[1:-1], v, "right"), w)
+                points = shape.grid(grid)
+                for at in range(0, len(v) if name in kernels else 0, _TOGETHER):
+                    u = (points[:, None] - v[at : at + _TOGETHER]) / shape.bandwidth
+                    kernels[name] += np.exp(-0.5 * u * u) @ w[at : at + _TOGETHER]
+        for kind, found in (("histogram", counts), ("density", kernels)):
+            for name, total in found.items():
+                yield pa.RecordBatch.from_pydict(
+                    {"column_name": [name] * len(total), "kind": [kind] * len(total), "point": pa.array(np.arange(1, len(total) + 1), pa.int32()), "total": total}
+                )
+
+    return sums
+
+
+def distributions(df: DataFrame, columns: Sequence[str], skip_binary: bool = False, grid: int = GRID) -> DataFrame:
+    """Histogram and density of every listed numeric column.
+
+    Returns ``column_name, kind, point, x, x_end, value``.  A ``histogram`` row is a bin:
+    its edges and the number of values; empty bins are included and the last bin also
+    holds the maximum.  A ``density`` row is one of ``grid`` even points from the least to
+    the largest value, with the Gaussian kernel density there; constant columns have none.
+    NULL, NaN and infinite values are left out, as are columns without values and, with ``skip_binary``,
+    those that hold only 0 and 1.
+
+    The table is read once, into counts of each column's distinct values.  Every task adds
+    its part of them to one array per column, so neither the number of passes nor the rows
+    shuffled grow with the columns' values.
     """
-    vals = _values(df, column)
-    stats = vals.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).where((F.col("n") >= 2) & (F.col("sd") > 0))
-    stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2))
-    points = stats.select(
-        "n", "h",
-        F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"),
-        "lo", "hi",
-    ).select("point", "n", "h", (F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / (grid - 1)).alias("x"))
-    freq = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    u = (F.col("x") - F.col("v")) / F.col("h")
-    contrib = freq.crossJoin(F.broadcast(points)).select(
-        "point", "x", "n", "h", (F.col("w") * F.exp(-0.5 * u * u)).alias("k")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns])
+    freq = frequency_table(df.select(F.inline(pairs)), "value", ["column_name"]).where(F.abs("_v") < float("inf"))
+    shapes = _shapes(freq, skip_binary)
+    parts = freq.mapInArrow(_sums(shapes, grid), "column_name string, kind string, point int, total double")
+    totals = parts.groupBy("column_name", "kind", "point").agg(F.sum("total").alias("total"))
+    # One row per column.
+    about = df.sparkSession.createDataFrame(
+        [(name, s.lo, s.hi - s.lo, s.bins, s.n * s.bandwidth * math.sqrt(2 * math.pi)) for name, s in shapes.items()],
+        "column_name string, lo double, spread double, bins int, scale double",
     )
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
-    return contrib.groupBy("point", "x", "n", "h").agg(F.sum("k").alias("s")).select(
-        "point", "x", (F.col("s") * norm / (F.col("n") * F.col("h"))).alias("density")
+    binned = F.col("kind") == "histogram"
+    steps = F.when(binned, F.col("bins")).otherwise(grid - 1)
+    return totals.join(F.broadcast(about), "column_name").select(
+        "column_name",
+        "kind",
+        "point",
+        (F.col("lo") + (F.col("point") - 1) * F.col("spread") / steps).alias("x"),
+        F.when(binned, F.col("lo") + F.col("point") * F.col("spread") / steps).alias("x_end"),
+        F.when(binned, F.col("total")).otherwise(F.col("total") / F.nullif(F.col("scale"), F.lit(0.0))).alias("value"),
     )
+
+
+def histogram(df: DataFrame, column: str) -> DataFrame:
+    """Equal-width bins of one column: ``bin, lo, hi, n``."""
+    found = distributions(df, [column]).where(F.col("kind") == "histogram")
+    return found.select(F.col("point").alias("bin"), F.col("x").alias("lo"), F.col("x_end").alias("hi"), F.col("value").cast("bigint").alias("n"))
+
+
+def kde(df: DataFrame, column: str, grid: int = GRID) -> DataFrame:
+    """Gaussian kernel density of one column: ``point, x, density``."""
+    return distributions(df, [column], grid=grid).where(F.col("kind") == "density").select("point", "x", F.col("value").alias("density"))

@@ -20,7 +20,8 @@ from pryframe.functions.nested import (
     pick_by_slot,
     url_trailing_id,
 )
-from pryframe.operators import clean, groups, regression
+from pryframe.operators import clean, distribution, groups, regression
+from pryframe.plans.roster import distribution_sql
 from pryframe.sources.parquet import load_table, table_glob
 from pryframe.sources.workspace import materialize, publish, shared_dir, work_path
 from pryframe.streaming import upsert
@@ -211,6 +212,12 @@ LEFT JOIN k ON k.habitat = h.habitat AND k.primary_type = t.primary_type
 GROUP BY h.habitat, t.primary_type
 """
 
+_FITTED_SQL = "(SELECT * FROM (" + ENTITY_TABLE_BUILD_SQL + ") WHERE speed IS NOT NULL AND weight_hg IS NOT NULL)"
+
+SPEED_WEIGHT_MARGINALS_SQL = "SELECT column_name AS variable, * EXCLUDE (column_name) FROM (" + " UNION ALL ".join(
+    distribution_sql(c, _FITTED_SQL) for c in ("speed", "weight_hg")
+) + ")"
+
 LISTING_PAGE_REJECTS_SQL = """
 SELECT page_fetch_id, page_offset, status, fetched_at FROM api_list_pages
 WHERE NOT coalesce(status = 200
@@ -603,6 +610,12 @@ def speed_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.linregress(_entities(spark, data_dir), "speed", "weight_hg")
 
 
+def speed_weight_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram and density of speed and of weight, over the entities that the line is fitted to."""
+    fitted = _entities(spark, data_dir).where("speed IS NOT NULL AND weight_hg IS NOT NULL")
+    return distribution.distributions(fitted, ["speed", "weight_hg"]).withColumnRenamed("column_name", "variable")
+
+
 def speed_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted weight-on-speed line with its analytic 95% confidence band on 100 speeds."""
     return regression.regression_band(_entities(spark, data_dir), "speed", "weight_hg")

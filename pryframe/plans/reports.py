@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pryframe.operators import documents
 from pryframe.sources.parquet import load_table
+from pryframe.sources.workspace import publish, shared_dir
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,20 @@ def markdown_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.images(_reports(spark, data_dir), load_table(spark, data_dir, "report_assets"))
 
 
+def report_render_html(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish every report as one HTML text under ``folder``, and return the published table.
+
+    A report without any element has an empty text.  The default folder is
+    ``rendered-reports`` in the shared folder.
+    """
+    reports = _reports(spark, data_dir)
+    found = documents.render_html(reports, load_table(spark, data_dir, "report_assets"))
+    rendered = reports.select("doc_id", "path").join(found, "doc_id", "left").select(
+        "doc_id", "path", F.coalesce("html", F.lit("")).alias("html"), F.coalesce("missing_images", F.lit(0)).cast("bigint").alias("missing_images")
+    )
+    return publish(rendered, folder or f"{shared_dir(spark)}/rendered-reports")
+
+
 # Reference SQL (DuckDB dialect) stating what the report jobs return.
 _LINES_SQL = r"""
 parts AS (SELECT doc_id, string_split(text, chr(10)) AS p FROM report_markdown),
@@ -108,3 +124,29 @@ SELECT doc_id, CAST(table_no AS INTEGER) AS table_no, row_no,
   CAST(generate_subscripts(cells, 1) AS INTEGER) AS cell_no, unnest(cells) AS cell
 FROM kept
 """
+
+REPORT_RENDER_HTML_SQL = "WITH " + _LINES_SQL + r""",
+starts AS (
+  SELECT doc_id, line_no, row_number() OVER (PARTITION BY doc_id ORDER BY line_no) AS table_no FROM (
+    SELECT *, coalesce(lag(starts_with(line, '|')) OVER (PARTITION BY doc_id ORDER BY line_no), false) AS before FROM all_lines)
+  WHERE starts_with(line, '|') AND NOT before),
+rows AS (
+  SELECT doc_id, table_no, row_no, '<tr>' || string_agg(CASE WHEN row_no = 0 THEN '<th>' || cell || '</th>' ELSE '<td>' || cell || '</td>' END, '' ORDER BY cell_no) || '</tr>' AS html
+  FROM (""" + MARKDOWN_TABLES_SQL + r""") GROUP BY doc_id, table_no, row_no),
+images AS (""" + MARKDOWN_IMAGES_SQL + r"""),
+elements AS (
+  SELECT doc_id, line_no, CASE
+    WHEN kind = 'bold' THEN '<p><b>' || content || '</b></p>' WHEN kind = 'rule' THEN '<hr>'
+    ELSE '<h' || least(level, 6) || '>' || content || '</h' || least(level, 6) || '>' END AS html
+  FROM (""" + MARKDOWN_BLOCKS_SQL + r""") WHERE kind NOT IN ('paragraph', 'bullet', 'numbered', 'table_row', 'image')
+  UNION ALL
+  SELECT doc_id, line_no, '<p>' || CASE WHEN kind = 'bullet' THEN '• ' ELSE '' END || html || '</p>'
+  FROM (""" + MARKDOWN_INLINE_TEXT_SQL + r""") JOIN (""" + MARKDOWN_BLOCKS_SQL + r""") USING (doc_id, line_no)
+  UNION ALL
+  SELECT doc_id, any_value(line_no), '<table>' || string_agg(html, '' ORDER BY row_no) || '</table>' FROM rows JOIN starts USING (doc_id, table_no) GROUP BY doc_id, table_no
+  UNION ALL
+  SELECT doc_id, line_no, '<img src="' || path || '" alt="' || alt || '">' FROM images WHERE "exists"),
+whole AS (SELECT doc_id, string_agg(html, chr(10) ORDER BY line_no) AS html FROM elements GROUP BY doc_id)
+SELECT r.doc_id, r.path, coalesce(w.html, '') AS html, (SELECT count(*) FROM images i WHERE i.doc_id = r.doc_id AND NOT i."exists") AS missing_images
+FROM report_markdown r LEFT JOIN whole w ON w.doc_id = r.doc_id
+"""

@@ -145,6 +145,12 @@ def salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.kde(_roster(spark, data_dir), "salary", 200)
 
 
+def roster_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram and density of every numeric column of the prepared roster that is no 0/1 flag."""
+    prepared = prepare(_roster(spark, data_dir))
+    return distribution.distributions(prepared, profile.numeric_columns(prepared), skip_binary=True)
+
+
 def team_salary_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten teams with the highest mean salary (NaN as missing) and their player counts."""
     df = _roster(spark, data_dir).withColumn("salary", F.when(~F.isnan("salary"), F.col("salary")))
@@ -291,6 +297,21 @@ SELECT CAST(point AS INTEGER) AS point, gx AS x,
 FROM g, v GROUP BY point, gx, n, h
 """
 
+
+
+def distribution_sql(name: str, source: str = "roster") -> str:
+    """Histogram and density rows of one numeric column, stated like those of the salaries."""
+    histogram, density = (
+        sql.replace("salary", f"CAST({name} AS DOUBLE)").replace("FROM roster", f"FROM {source}") for sql in (SALARY_HISTOGRAM_SQL, SALARY_DENSITY_SQL)
+    )
+    return (
+        f"SELECT '{name}' AS column_name, 'histogram' AS kind, bin AS point, lo AS x, hi AS x_end, CAST(n AS DOUBLE) AS value FROM ({histogram}) "
+        f"UNION ALL SELECT '{name}', 'density', point, x, NULL, density FROM ({density})"
+    )
+
+
+ROSTER_DISTRIBUTIONS_SQL = " UNION ALL ".join(distribution_sql(c) for c in ("salary", "age", "height_in", "games"))
+
 # Spark's names for the stored column types.
 _SPARK_TYPE_NAMES_SQL = """CASE data_type
   WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'

@@ -68,3 +68,43 @@ def test_images_and_existence(spark):
     assets = spark.createDataFrame([("figures/a.png", 10)], "asset_path string, size_bytes bigint")
     got = sorted(tuple(r) for r in documents.images(docs, assets).collect())
     assert got == [(1, 17, "Alt text", "figures/a.png", True), (1, 18, "", "missing.png", False)]
+
+
+def test_documents_are_rendered_whole(spark):
+    text = """# Team *report*
+####### Deep
+Plain **bold** and [a link](x)
+- first
+2. second
+| a | b |
+|---|---|
+| 1 | |
+|
+
+| alone |
+---
+**All bold**
+![chart](a.png)
+![gone](b.png)
+!not an image
+|
+| late |"""
+    docs = spark.createDataFrame([(1, text), (2, " \n\t"), (3, None), (4, "\n".join(f"line {i}" for i in range(3000)))], "doc_id long, text string").repartition(3)
+    assets = spark.createDataFrame([("a.png",), ("a.png",)], "asset_path string")
+    got = {r["doc_id"]: (r["html"], r["missing_images"]) for r in documents.render_html(docs, assets).collect()}
+    assert got.keys() == {1, 4}
+    assert got[1] == ("\n".join([
+        "<h1>Team *report*</h1>",
+        "<h6>Deep</h6>",
+        "<p>Plain <b>bold</b> and a link</p>",
+        "<p>• first</p>",
+        "<p>second</p>",
+        "<table><tr><th>a</th><th>b</th></tr><tr><td>1</td><td></td></tr></table>",
+        "<table><tr><th>alone</th></tr></table>",
+        "<hr>",
+        "<p><b>All bold</b></p>",
+        '<img src="a.png" alt="chart">',
+        "<p>!not an image</p>",
+        "<table><tr><td>late</td></tr></table>",
+    ]), 1)
+    assert got[4][0] == "\n".join(f"<p>line {i}</p>" for i in range(3000))

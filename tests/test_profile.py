@@ -83,6 +83,33 @@ def test_histogram_matches_numpy_auto_bins(spark):
     assert sum(g[3] for g in got) == 500
 
 
+def test_distributions_of_many_columns_equal_numpy(spark):
+    rng = np.random.default_rng(11)
+    columns = {
+        "normal": rng.normal(50, 9, 900), "skewed": rng.lognormal(0, 1.5, 900), "count": rng.integers(0, 12, 900).astype(float),
+        "flag": rng.integers(0, 2, 900).astype(float), "same": np.full(900, 7.0), "none": np.full(900, np.nan),
+    }
+    columns["skewed"][::9] = np.nan
+    rows = [tuple(float(c[i]) for c in columns.values()) for i in range(900)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    out = distribution.distributions(df, list(columns), skip_binary=True).toPandas().sort_values("point")
+    assert set(out.column_name) == {"normal", "skewed", "count", "same"}
+    for name, part in out.groupby("column_name"):
+        values = columns[name][~np.isnan(columns[name])]
+        bins, density = part[part.kind == "histogram"], part[part.kind == "density"]
+        if name != "count":  # NumPy widens the bins of whole numbers to 1
+            edges = np.histogram_bin_edges(values, "auto")
+            assert np.array_equal(bins.value, np.histogram(values, edges)[0]) and (name == "same" or np.allclose(bins.x, edges[:-1]))
+        assert bins.value.sum() == len(values) and bins.x_end.notna().all() and density.x_end.isna().all()
+        if name == "same":
+            assert density.empty
+            continue
+        h = values.std(ddof=1) * len(values) ** -0.2
+        grid = np.linspace(values.min(), values.max(), 200)
+        want = np.exp(-0.5 * ((grid[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(density.x, grid) and np.allclose(density.value, want)
+
+
 def test_constant_histogram_has_one_bin(spark):
     df = spark.createDataFrame([(2.0,)] * 4, "s double")
     got = distribution.histogram(df, "s").collect()
