@@ -7,12 +7,14 @@ executor (``mapInPandas``), so nothing row-level reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -208,45 +210,63 @@ def regression_band(df: DataFrame, x_col: str, y_col: str, points: int = 100, le
 
 BOOTSTRAP_REPLICATES = 1000
 BOOTSTRAP_SEED = 42
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..9, used to draw resampling weights.
-POISSON1_CDF = [
-    0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462, 0.9963401531726563,
-    0.9994058151824183, 0.9999167588507401, 0.9999897508033631, 0.9999988747974419, 0.9999998885745217,
-]
+# Cumulative Poisson(1) probabilities, until they reach 1 in double precision; they turn even draws into resampling weights.
+POISSON1_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(20)])
+
+#: Rows weighted at once.
+_TOGETHER = 512
+
+
+def _resampled_sums(replicates: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per task: the weighted sums of every replicate, as one row each."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((5, replicates))
+        salts = np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for batch in batches:
+            keys = batch.column("_key").to_numpy().astype(np.uint64)
+            x, y = batch.column("x").to_numpy(), batch.column("y").to_numpy()
+            terms = np.stack([np.ones(len(x)), x, y, x * x, x * y])
+            for at in range(0, len(x), _TOGETHER):
+                bits = keys[at : at + _TOGETHER, None] ^ salts
+                for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # spreads every bit over all others
+                    bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
+                drawn = ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+                total += terms[:, at : at + _TOGETHER] @ np.searchsorted(POISSON1_CDF, drawn, "right")
+        yield pa.RecordBatch.from_pydict({"b": np.arange(1, replicates + 1), **dict(zip(("sw", "sx", "sy", "sxx", "sxy"), total))})
+
+    return sums
 
 
 def bootstrap_band(df: DataFrame, key: str, x_col: str, y_col: str, points: int = 100,
                    replicates: int = BOOTSTRAP_REPLICATES, level: float = 0.95) -> DataFrame:
     """Percentile confidence band of the line from bootstrap resamples.
 
-    Each row gets an independent Poisson(1) weight per replicate, drawn from a hash
-    of (key, replicate, seed), so the resamples are repeatable and need no shuffle of
-    rows: per-replicate weighted co-moments are partially aggregated, the small
-    table of replicate lines is evaluated on the grid, and the band is the
-    percentile of the fitted values at each grid point.
+    Each row gets an independent Poisson(1) weight per replicate, drawn from a hash of
+    its key, the replicate and the seed, so the same seed gives the same band and no row
+    is shuffled or repeated: every task adds its rows to one array of weighted sums for
+    all replicates.  The small table of replicate lines is then evaluated on the grid, and
+    the band is the percentile of the fitted values at each grid point.  x and y are taken
+    from their means, which keeps the squared sums exact.
     """
-    rows = df.select(_c(key).alias("_key"), _c(x_col).cast("double").alias("x"), _c(y_col).cast("double").alias("y")).where(
+    rows = df.select(F.xxhash64(_c(key), F.lit(BOOTSTRAP_SEED)).alias("_key"), _c(x_col).cast("double").alias("x"), _c(y_col).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    rng = rows.agg(F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n"))
-    rep = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    u = (F.abs(F.xxhash64("_key", "b", F.lit(BOOTSTRAP_SEED))) % F.lit(1 << 53)) / float(1 << 53)
-    w = sum(F.when(u > F.lit(c), 1).otherwise(0) for c in POISSON1_CDF)
-    rep = rep.withColumn("w", w.cast("double")).where(F.col("w") > 0)
-    mom = rep.groupBy("b").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
-        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
-    )
+    rng = rows.agg(F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n"), F.avg("x").alias("x0"), F.avg("y").alias("y0"))
+    # One row of means.
+    centred = rows.crossJoin(F.broadcast(rng.select("x0", "y0"))).select("_key", (F.col("x") - F.col("x0")).alias("x"), (F.col("y") - F.col("y0")).alias("y"))
+    parts = centred.mapInArrow(_resampled_sums(replicates), "b long, sw double, sx double, sy double, sxx double, sxy double")
+    mom = parts.groupBy("b").agg(*[F.sum(c).alias(c) for c in ("sw", "sx", "sy", "sxx", "sxy")]).where("sw > 0")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     slope = F.when(vx > 0, (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / vx)
     lines = mom.select("b", slope.alias("slope"), (F.col("sy") / F.col("sw")).alias("my"), (F.col("sx") / F.col("sw")).alias("mx"))
     lines = lines.where(F.col("slope").isNotNull())
     grid = rng.where((F.col("n") >= 3) & (F.col("xmax") > F.col("xmin"))).select(
-        "xmin", "xmax", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
+        "xmin", "xmax", "x0", "y0", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     ).withColumn("x", F.col("xmin") + (F.col("point") - 1) * (F.col("xmax") - F.col("xmin")) / (points - 1))
     # Both sides are small: replicates x grid points.
     ev = lines.crossJoin(F.broadcast(grid)).select(
-        "point", "x", (F.col("my") + F.col("slope") * (F.col("x") - F.col("mx"))).alias("yhat")
+        "point", "x", (F.col("y0") + F.col("my") + F.col("slope") * (F.col("x") - F.col("x0") - F.col("mx"))).alias("yhat")
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     band = ev.groupBy("point", "x").agg(

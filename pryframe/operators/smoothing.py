@@ -15,7 +15,7 @@ and such maps compose (Blelloch, 1990).  So:
 3. the small table of block maps is scanned in order to get each block's incoming
    state;
 4. each block is finished by one Arrow-batched ``applyInPandas`` pass that starts
-   from its incoming state.
+   from its incoming state and works on whole arrays.
 
 A NULL (or NaN) value carries the previous state forward; rows before the first
 value get NULL, and the first value starts the series.
@@ -35,6 +35,8 @@ from pryframe.functions.nulls import nan_to_null
 from pryframe.sources.workspace import materialize
 
 BLOCK_ROWS = 1_000_000
+#: Rows smoothed by one closed form.
+CHUNK = 64
 
 
 def sequence_rows(df: DataFrame, order_by: Sequence[str], name: str = "seq", ranges: int | None = None) -> DataFrame:
@@ -137,6 +139,37 @@ def final_smoothed(df: DataFrame, value: str, order_by: Sequence[str], alpha: fl
     return total.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "final_value")
 
 
+def _recurrence(inputs: np.ndarray, keep: float, before: float) -> np.ndarray:
+    """``s[i] = keep * s[i-1] + inputs[i]`` from the state ``before``, without a loop over rows.
+
+    Within short chunks the closed form is one matrix product.  The states at the chunk
+    ends follow the same recurrence with ``keep ** CHUNK``, so they are found the same way.
+    """
+    chunks = -(-len(inputs) // CHUNK)
+    padded = np.zeros(chunks * CHUNK)
+    padded[: len(inputs)] = inputs
+    places = np.arange(CHUNK)
+    apart = places[:, None] - places
+    weights = np.where(apart >= 0, keep ** np.maximum(apart, 0), 0.0)
+    inner = padded.reshape(chunks, CHUNK) @ weights.T
+    starts = np.full(chunks, before)
+    if chunks > 1:
+        starts[1:] = _recurrence(inner[:-1, -1], keep**CHUNK, before)
+    return (inner + starts[:, None] * keep ** (places + 1)).ravel()[: len(inputs)]
+
+
+def _smoothed(values: np.ndarray, before: float | None, alpha: float) -> np.ndarray:
+    """Smoothed values of consecutive rows; NaN carries the state forward, or stays where there is none yet."""
+    given = ~np.isnan(values)
+    found = values[given]
+    if before is None or np.isnan(before):
+        before = found[0] if len(found) else np.nan  # the first value starts the series
+        states = np.concatenate([[np.nan], _recurrence(alpha * found, 1.0 - alpha, before)])
+    else:
+        states = np.concatenate([[before], _recurrence(alpha * found, 1.0 - alpha, before)])
+    return states[np.cumsum(given)]
+
+
 def exponential_smoothing(df: DataFrame, value: str, order_by: Sequence[str], keep: Sequence[str],
                           alpha: float = 0.3, block_rows: int = BLOCK_ROWS, seq_name: str = "seq",
                           out_name: str = "smoothed") -> DataFrame:
@@ -150,17 +183,10 @@ def exponential_smoothing(df: DataFrame, value: str, order_by: Sequence[str], ke
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_seq")
-        carry = pdf["s_in"].iloc[0]
-        s = None if carry is None or (isinstance(carry, float) and np.isnan(carry)) else float(carry)
-        xs = pdf["_x"].to_numpy(dtype=float, na_value=np.nan)
-        out = np.empty(len(xs))
-        for i, xv in enumerate(xs):
-            if not np.isnan(xv):
-                s = xv if s is None else alpha * xv + (1.0 - alpha) * s
-            out[i] = np.nan if s is None else s
         res = pdf[keep].copy()
         res[seq_name] = pdf["_seq"].to_numpy()
-        res[out_name] = [None if np.isnan(v) else float(v) for v in out]
+        smoothed = pd.Series(_smoothed(pdf["_x"].to_numpy(dtype=float, na_value=np.nan), pdf["s_in"].iloc[0], alpha), index=pdf.index)
+        res[out_name] = smoothed.astype(object).where(smoothed.notna(), None)
         return res
 
     return joined.groupBy("_blk").applyInPandas(finish, schema)

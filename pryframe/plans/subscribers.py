@@ -9,6 +9,8 @@ gender and the cancel / rejoin answers and derives the churn-risk flag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pryframe.functions.text import ntz_micros, parse_datetime, strip_ws, whole_
 from pryframe.operators import clean, smoothing
 from pryframe.operators.quantiles import exact_median, frequency_table, quantiles_from_frequencies
 from pryframe.sources.parquet import load_table
-from pryframe.sources.workspace import materialize
+from pryframe.sources.workspace import materialize, publish, shared_dir
 
 AGE_SENTINEL = 0
 GENDER_CODES = {"female": 0, "male": 1}
@@ -152,7 +154,8 @@ def age_fill_values(users: DataFrame) -> DataFrame:
     )
 
 
-def _clean_from_kept(kept: DataFrame) -> DataFrame:
+def _clean_from_kept(kept: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Cleaned rows; the columns ``also`` of ``kept`` are passed through."""
     users = _with_ages(kept)
     fills = age_fill_values(users).select("country", "fill_age")
     # One row per cleaned country value.  Dirty codes give no proven bound, so no hint:
@@ -163,11 +166,11 @@ def _clean_from_kept(kept: DataFrame) -> DataFrame:
         F.coalesce(F.col("age"), F.col("fill_age")).cast("bigint").alias("age_filled"),
         parse_datetime(F.col("signup_date")).alias("signup_at"),
         parse_datetime(F.col("last_active")).alias("last_active_at"),
-        "plan", "avg_watch_minutes",
+        "plan", "avg_watch_minutes", *also,
     )
     return out.withColumn("tenure_days", whole_days_between(F.col("signup_at"), F.col("last_active_at"))).select(
         "user_id", "country", "age", "age_filled", "signup_at", "last_active_at", "tenure_days", "plan",
-        "avg_watch_minutes",
+        "avg_watch_minutes", *also,
     )
 
 
@@ -176,21 +179,21 @@ def clean_subscribers(subs: DataFrame) -> DataFrame:
     return _clean_from_kept(latest_snapshots(subs))
 
 
-def _flags_from_kept(kept: DataFrame) -> DataFrame:
-    flags = kept.select(
-        "user_id",
-        clean.encode_categories(F.col("gender"), GENDER_CODES, -1).alias("gender_code"),
-        clean.encode_categories(F.col("cancelled"), YES_NO).alias("cancelled_flag"),
-        clean.encode_categories(F.col("rejoined"), YES_NO).alias("rejoined_flag"),
-    )
-    return flags.withColumn(
-        "churn_risk", clean.rule_flag((F.col("cancelled_flag") == 1) & (F.col("rejoined_flag") == 0))
-    )
+FLAGS = ["gender_code", "cancelled_flag", "rejoined_flag", "churn_risk"]
+
+
+def _with_flags(kept: DataFrame) -> DataFrame:
+    codes = kept.withColumns({
+        "gender_code": clean.encode_categories(F.col("gender"), GENDER_CODES, -1),
+        "cancelled_flag": clean.encode_categories(F.col("cancelled"), YES_NO),
+        "rejoined_flag": clean.encode_categories(F.col("rejoined"), YES_NO),
+    })
+    return codes.withColumn("churn_risk", clean.rule_flag((F.col("cancelled_flag") == 1) & (F.col("rejoined_flag") == 0)))
 
 
 def subscriber_flag_table(subs: DataFrame) -> DataFrame:
     """Gender and cancel/rejoin codes and the churn-risk flag per kept subscriber."""
-    return _flags_from_kept(latest_snapshots(subs))
+    return _with_flags(latest_snapshots(subs)).select("user_id", *FLAGS)
 
 
 def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,9 +230,7 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Both sides come from the same kept snapshots, so the snapshot choice runs once.
-    kept = latest_snapshots(_subs(spark, data_dir))
-    return _clean_from_kept(kept).join(_flags_from_kept(kept), "user_id")
+    return _clean_from_kept(_with_flags(latest_snapshots(_subs(spark, data_dir))), FLAGS)
 
 
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +302,50 @@ def events_value_smoothing_final(spark: SparkSession, data_dir: str) -> DataFram
     return smoothing.final_smoothed(ev, "value", ["ts", "event_id", "value"], SMOOTHING_ALPHA)
 
 
+def feature_table(users: DataFrame) -> DataFrame:
+    """The finished subscriber table from cleaned rows with flags, with each user's place ``seq`` in the smoothed series.
+
+    Recency and the smoothing of watch time run over all users; those without a readable
+    signup date have no place in the series and no smoothed value.
+    """
+    series = users.where("signup_at IS NOT NULL").select("user_id", "avg_watch_minutes", ntz_micros(F.col("signup_at")).alias("_t"))
+    smoothed = smoothing.exponential_smoothing(series, "avg_watch_minutes", ["_t", "user_id"], ["user_id"], SMOOTHING_ALPHA)
+    return clean.recency_days(users, "last_active_at").join(smoothed, "user_id", "left").select(
+        "user_id", "country",
+        F.col("age_filled").alias("age"),
+        "tenure_days",
+        F.col("recency_days").alias("days_since_last_active"),
+        "gender_code",
+        F.col("cancelled_flag").alias("cancelled_code"),
+        F.col("rejoined_flag").alias("rejoined_code"),
+        "churn_risk", "plan",
+        nan_to_null(F.col("avg_watch_minutes")).alias("avg_watch_minutes"),
+        F.col("smoothed").alias("smoothed_engagement"),
+        "seq",
+    )
+
+
+def feature_report(features: DataFrame) -> DataFrame:
+    """One row: mean tenure to 2 decimals, mean churn risk to 3, and the last smoothed value to 2."""
+    return features.agg(
+        F.bround(F.avg("tenure_days"), 2).alias("mean_tenure_days"),
+        F.bround(F.avg("churn_risk"), 3).alias("mean_churn_risk"),
+        F.bround(F.max_by("smoothed_engagement", "seq"), 2).alias("last_smoothed_engagement"),
+    )
+
+
+def subscriber_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the finished subscriber table and its report under ``folder``, and return the table.
+
+    The default folder is ``subscriber-features`` in the shared folder; the report lies in
+    ``report`` beside the ``table``.
+    """
+    folder = folder or f"{shared_dir(spark)}/subscriber-features"
+    features = materialize(feature_table(materialize(_clean_with_flags(spark, data_dir), "subscribers-clean")), "features")
+    publish(feature_report(features), f"{folder}/report")
+    return publish(features.drop("seq"), f"{folder}/table")
+
+
 def _final_smoothed_sql(series: str, x: str, order: str, alpha: float) -> str:
     """The last smoothed value as one weighted sum: the first value weighs
     (1 - alpha)^(M - 1) and every later value alpha * (1 - alpha)^(M - c), with c the
@@ -339,3 +384,10 @@ SELECT a.user_id, a.seq,
 FROM c a JOIN c b ON b.seq <= a.seq
 GROUP BY a.user_id, a.seq, a.c
 """
+
+SUBSCRIBER_FEATURES_SQL = (
+    "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + "), f AS (" + SUBSCRIBER_FLAGS_SQL + "), r AS (" + SUBSCRIBER_RECENCY_SQL + "), w AS (" + WATCH_TIME_SMOOTHING_SQL + ") "
+    "SELECT user_id, country, age_filled AS age, tenure_days, recency_days AS days_since_last_active, gender_code, cancelled_flag AS cancelled_code, "
+    "rejoined_flag AS rejoined_code, churn_risk, plan, CASE WHEN NOT isnan(avg_watch_minutes) THEN avg_watch_minutes END AS avg_watch_minutes, "
+    "smoothed AS smoothed_engagement FROM c JOIN f USING (user_id) JOIN r USING (user_id) LEFT JOIN w USING (user_id)"
+)

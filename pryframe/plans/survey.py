@@ -462,16 +462,24 @@ def confound_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("ps_stronger", F.col("ps_perf") > F.col("se_perf"))
 
 
-def cohesion_split_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PsychSafety-to-Performance line fitted separately in the low and high cohesion halves."""
-    split = clean.median_split(_scores(spark, data_dir), "TeamCohesion", "half")
-    lines = correlation.grouped_trend_lines(split, "half", "PsychSafety", "Performance")
-    halves = _labels(spark, "half", ["low", "high"])
-    return halves.join(lines, "half", "left").select(
+def _split_trend_lines(spark: SparkSession, scores: DataFrame, moderator: str, x: str, y: str) -> DataFrame:
+    """The line of ``y`` on ``x`` in the low and the high half of ``moderator``; an empty half has n = 0."""
+    lines = correlation.grouped_trend_lines(clean.median_split(scores, moderator, "half"), "half", x, y)
+    return _labels(spark, "half", ["low", "high"]).join(lines, "half", "left").select(
         "half", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "slope", "intercept"
     )
 
 
+def cohesion_split_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PsychSafety-to-Performance line fitted separately in the low and high cohesion halves."""
+    return _split_trend_lines(spark, _scores(spark, data_dir), "TeamCohesion", "PsychSafety", "Performance")
+
+
+def safety_split_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SelfEfficacy-to-Performance line fitted separately in the low and high psychological-safety halves."""
+    return _split_trend_lines(spark, _scores(spark, data_dir), "PsychSafety", "SelfEfficacy", "Performance")
+
+
 def team_survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: scored responses, distinct respondents and the mean of each score."""
     scores = _scores(spark, data_dir)
@@ -740,6 +748,10 @@ COHESION_SPLIT_TREND_LINES_SQL = (
     "FROM l LEFT JOIN g USING (half)"
 )
 
+SAFETY_SPLIT_TREND_LINES_SQL = COHESION_SPLIT_TREND_LINES_SQL.replace("PsychSafety AS x", "SelfEfficacy AS x").replace("TeamCohesion) AS mt", "PsychSafety) AS mt").replace(
+    "WHEN TeamCohesion", "WHEN PsychSafety"
+)
+
 MODERATION_EFFECTS_SQL = (
     _SCORED + ", t AS (" + " UNION ALL ".join(
         f"SELECT '{f}' AS factor, '{m}' AS moderator, {f} AS fv, {m} AS mv, Performance AS y FROM s"

@@ -149,3 +149,15 @@ def test_positions_of_a_large_table_follow_its_order(spark, scratch):
     spark.range(n).select(((F.col("id") * 7919) % n).alias("t")).coalesce(1).write.parquet(f"{scratch}/series")
     out = sequence_rows(spark.read.parquet(f"{scratch}/series"), ["t"], ranges=16)
     assert out.where(F.col("seq") != F.col("t") + 1).count() == 0 and out.count() == n
+
+
+def test_bootstrap_band_repeats_and_covers_the_line(spark):
+    rng = np.random.default_rng(12)
+    x = rng.uniform(1e6, 1e6 + 50, 400)  # far from 0: squared sums must not lose the spread
+    rows = [(i, float(a), float(3 * (a - 1e6) + rng.normal(0, 10))) for i, a in enumerate(x)]
+    df = spark.createDataFrame([*rows, (None, None, 1.0)], "id long, x double, y double")
+    first, again = (regression.bootstrap_band(df.repartition(n), "id", "x", "y", points=5, replicates=400).toPandas().sort_values("point") for n in (1, 6))
+    assert np.allclose(first, again)
+    exact = regression.regression_band(df, "x", "y", points=5).toPandas().sort_values("point")
+    assert np.allclose(first.median_fit, exact.fit, atol=0.3) and (first.replicates == 400).all()
+    assert np.allclose(first.upper - first.lower, exact.upper - exact.lower, rtol=0.25)

@@ -105,3 +105,14 @@ def test_sequence_rows_splits_a_hot_value_and_puts_nulls_last(spark):
     want = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert [(t, k) for t, k, _ in got] == want
     assert [s for _, _, s in got] == list(range(1, 601))
+
+
+@pytest.mark.parametrize("alpha", [0.001, 0.3, 1.0])
+def test_closed_form_equals_the_loop(alpha):
+    rng = np.random.default_rng(4)
+    for size in (1, 63, 64, 65, 9000):
+        values = np.where(rng.random(size) < 0.2, np.nan, rng.normal(100, 30, size))
+        want = [np.nan if v is None else v for v in plain_smoothing([None if np.isnan(v) else v for v in values], alpha)]
+        assert np.allclose(smoothing._smoothed(values, None, alpha), want, rtol=1e-9, equal_nan=True)
+        carried = smoothing._smoothed(values[size // 2 :], want[size // 2 - 1] if size > 1 else None, alpha)
+        assert np.allclose(carried, want[size // 2 :], rtol=1e-9, equal_nan=True)
