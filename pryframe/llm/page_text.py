@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,63 +20,80 @@ from pryframe.sources.parquet import load_table
 SKIPPED_TAGS = frozenset(
     "aside button canvas dialog footer form head iframe input label link menu meta nav noscript object option script select style svg template textarea title".split()
 )
-#: Words in an element's class, id or role that mark menus, adverts, notices and comments.
+#: Words in an element's class, id or role that mark menus, adverts and comments.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|popup|promo\w*|sidebar|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that mark buttons and notices but also occur in names of article parts; those are told by their text.
+UNSURE_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|notice|related|reply|replies|share|sharing|social)(?:$|[\s_-])", re.IGNORECASE)
+#: Unlinked characters for each tag from which an element with an unsure name counts as text.
+TEXT_PER_TAG = 15
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+PARAGRAPH_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new paragraph-like element closes when they were left open.
 _CLOSED_BY_BLOCK = frozenset(("p",))
 
 
 class _Page(HTMLParser):
-    """The elements of one page in order of appearance, with the text that belongs to each."""
+    """The elements of one page in order of appearance, with the text that belongs to each.
+
+    Every element knows its depth, the block around it and whether it lies in an article,
+    so a tag costs the same however many elements were left open before it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tags, self.skipped = [-1], ["#page"], [False]
-        self.named = [False]  # whether class, id or role hold a listed word
+        self.named, self.unsure = [False], [False]  # what class, id or role say
+        self.block, self.depth, self.article = [0], [0], [False]
         self.text: list[tuple[int, str | None]] = []  # None marks the edge of a block
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+        self.linked: list[bool] = []  # whether most of the text is links
+
+    def _close(self, depth: int) -> None:
+        self.open_tags.subtract(self.tags[n] for n in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[depth]] in _CLOSED_BY_BLOCK:
-                    del self.open[depth:]
-                    break
-                if self.tags[self.open[depth]] in BLOCK_TAGS:
-                    break
+            around = self.block[self.open[-1]]
+            if self.tags[around] in _CLOSED_BY_BLOCK:
+                self._close(self.depth[around])
             if tag in ("li", "tr", "dt", "dd") and self.tags[self.open[-1]] == tag:
-                self.open.pop()
+                self._close(len(self.open) - 1)
         over = self.open[-1]
         number = len(self.tags)
-        inside_article = any(self.tags[n] in ("article", "main") for n in self.open)
-        named = any(k in ("class", "id", "role") and v and SKIPPED_NAMES.search(v) for k, v in attrs)
+        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        skip = tag in SKIPPED_TAGS or (tag == "header" and not inside_article) or hidden
+        skip = tag in SKIPPED_TAGS or (tag == "header" and not self.article[over]) or hidden
         self.parent.append(over)
         self.tags.append(tag)
         self.skipped.append(self.skipped[over] or skip)
-        self.named.append(named)
+        self.named.append(any(map(SKIPPED_NAMES.search, names)))
+        self.unsure.append(any(map(UNSURE_NAMES.search, names)))
+        self.block.append(number if tag in BLOCK_TAGS else self.block[over])
+        self.depth.append(len(self.open))
+        self.article.append(self.article[over] or tag in ("article", "main"))
         if tag in BLOCK_TAGS:
             self.text.append((number, None))
         elif tag in ("br", "td", "th", "img"):
             self.text.append((number, " "))
         if tag not in VOID_TAGS:
             self.open.append(number)
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
-                if tag in BLOCK_TAGS:
-                    self.text.append((self.open[-1], None))
-                return
+        if self.open_tags[tag] > 0:
+            while self.tags[self.open[-1]] != tag:
+                self._close(len(self.open) - 1)
+            self._close(len(self.open) - 1)
+            if tag in BLOCK_TAGS:
+                self.text.append((self.open[-1], None))
 
     def handle_data(self, data: str) -> None:
         if not self.skipped[self.open[-1]]:
@@ -86,22 +104,29 @@ def _skip_named(page: _Page) -> None:
     """Skip elements named as menus, adverts or comments, but not a layout wrapper around the page's text.
 
     A wrapper holds an article or main element that is not itself named so or, on a page
-    without any, more than half of the text outside links.
+    without any, more than half of the text outside links.  An element with an unsure name
+    is skipped only if it is mostly links or holds little text for its tags.
     """
     n = len(page.tags)
     chars, articles, in_link = [0] * n, [0] * n, [False] * n
+    linked, tags = [0] * n, [1] * n
     for i in range(1, n):
         in_link[i] = in_link[page.parent[i]] or page.tags[i] == "a"
         articles[i] = int(page.tags[i] in ("article", "main") and not page.named[i] and not page.skipped[i])
     for i, text in page.text:
-        if text and not in_link[i]:
-            chars[i] += len(text) - text.count(" ")
+        if text:
+            (linked if in_link[i] else chars)[i] += len(text) - text.count(" ")
     for i in range(n - 1, 0, -1):
         chars[page.parent[i]] += chars[i]
+        linked[page.parent[i]] += linked[i]
+        tags[page.parent[i]] += tags[i]
         articles[page.parent[i]] += articles[i]
+    page.linked = [False] * n
     for i in range(1, n):
         wraps = articles[i] > 0 if articles[0] else 2 * chars[i] > chars[0]
-        named = page.named[i] and page.tags[i] not in ("html", "body", "article", "main")
+        sparse = linked[i] > chars[i] or chars[i] < TEXT_PER_TAG * tags[i]
+        page.linked[i] = linked[i] > chars[i]
+        named = (page.named[i] or page.unsure[i] and sparse) and page.tags[i] not in ("html", "body", "article", "main")
         page.skipped[i] = page.skipped[i] or page.skipped[page.parent[i]] or (named and not wraps)
 
 
@@ -141,7 +166,7 @@ def main_text(html: str) -> str:
 
     The element whose children's densities add up to most is the centre of the text.  The
     sparsest element on the path from there to the body sets the threshold: every subtree
-    under the body that reaches it is kept.  An article or main element around the centre
+    under the body that reaches it is kept, with the paragraphs beside it.  An article or main element around the centre
     is kept whole, as its short sections belong to it.
     """
     page = _Page()
@@ -160,12 +185,16 @@ def main_text(html: str) -> str:
     threshold = min(density[i] for i in path)
     whole = next((k for k, i in enumerate(path) if page.tags[i] in ("article", "main")), 0)
     above = set(path[whole + 1 :])
+    # Short paragraphs and headings stay with the dense ones that lie beside them.
+    dense = (i for i in range(1, len(density)) if density[i] >= max(threshold, 1e-9) and page.tags[i] in PARAGRAPH_TAGS)
+    beside_text = {page.parent[i] for i in dense}
     kept = [False] * len(density)
     for i in range(len(density)):
         up = page.parent[i]
         # Words between the blocks of an element on the path, such as an emphasis, are its own text.
         inline = up in above and page.tags[i] not in BLOCK_TAGS and page.tags[i] != "a" and i not in above
-        kept[i] = i in above or i == path[whole] or (up >= 0 and kept[up] and up not in above) or inline or density[i] >= max(threshold, 1e-9)
+        beside = up in beside_text and page.tags[i] in PARAGRAPH_TAGS and not page.linked[i]
+        kept[i] = beside or i in above or i == path[whole] or (up >= 0 and kept[up] and up not in above) or inline or density[i] >= max(threshold, 1e-9)
     blocks, line = [], []
     for i, text in page.text:
         if text is None:
