@@ -160,7 +160,8 @@ def learn(documents: DataFrame, model: bytes) -> Languages:
     usable = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("_documents"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) * F.col("_documents") < TRAINING_DOCUMENTS * (1 << 32)
-    sample = usable.join(sizes, "lang").where(drawn).select("lang", "text")
+    # One row per language, which the learned model holds in any case.
+    sample = usable.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text")
     counts = sample.mapInArrow(_counted(model), "lang string, piece string, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     return Languages({(r["lang"], r["piece"]): r["n"] for r in counts.collect()})
 

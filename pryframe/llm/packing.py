@@ -9,11 +9,8 @@ fits any more.  Only the fill of an open sequence travels between rounds.
 
 from __future__ import annotations
 
-import functools
-import hashlib
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pryframe.llm.tokens import definition, encode
+from pryframe.llm.tokens import definition, encoder
 from pryframe.llm.words import slices
 from pryframe.sources.parquet import load_table
 from pryframe.sources.workspace import materialize
@@ -33,10 +30,7 @@ SLACK = 4
 #: Items packed together in the first round; each later round doubles it, up to the second number.
 GROUP, LARGEST_GROUP = 10_000, 640_000
 
-#: Texts whose pieces a worker keeps before it starts afresh.
-REMEMBERED = 100_000
-
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, number long"
 
 
@@ -67,34 +61,19 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return bins, offsets, np.array(fills, np.int64)
 
 
-@functools.cache
-def _met(vocabulary: str) -> dict[bytes, list[tuple[int, int, int, int]]]:
-    """Pieces of the texts that this Python worker has cut before, by digest: exact copies are common."""
-    return {}
-
-
-def _cut(vocabulary: str, text: bytes) -> list[tuple[int, int, int, int]]:
-    """Number, start, length and checksum of each piece of a text."""
-    data = b"".join(chain(encode(vocabulary, text.decode()), (END_OF_DOCUMENT.to_bytes(4, "little"),)))
-    size, start, pieces = len(data) // 4, 0, []
-    while start < size:
-        length = (size - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS
-        pieces.append((len(pieces), start, length, zlib.crc32(data[4 * start : 4 * (start + length)])))
-        start += length
-    return pieces
-
-
 def _pieces(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, met = TaskContext.get().partitionId() << 33, _met(vocabulary)
+        number, known = TaskContext.get().partitionId() << 33, encoder(vocabulary)
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
             found: list[tuple[int | None, int, int, int, int]] = []
-            if len(met) > REMEMBERED:
-                met.clear()
-            for doc_id, text in zip(rows.column("doc_id").to_pylist(), raw):
-                digest = hashlib.blake2b(text, digest_size=16).digest()
-                pieces = met.get(digest) or met.setdefault(digest, _cut(vocabulary, text))
-                found.extend((doc_id, *piece) for piece in pieces)
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), known.encode(raw)):
+                data = ids + end
+                size, start, piece = len(data) // 4, 0, 0
+                while start < size:
+                    length = (size - start) % SEQUENCE_TOKENS or SEQUENCE_TOKENS
+                    found.append((doc_id, piece, start, length, zlib.crc32(data[4 * start : 4 * (start + length)])))
+                    start, piece = start + length, piece + 1
             columns = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(number, number + len(found)))], ["doc_id", "piece", "start", "length", "ids_crc32", "number"])
             number += len(found)

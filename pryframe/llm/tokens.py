@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Encoding, Tokenizer
 
-from pryframe.llm.words import slices
+from pryframe.llm.words import Words, mix, slices
 from pryframe.sources.parquet import load_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -31,7 +32,14 @@ MARGIN = 32
 #: How a byte-level vocabulary parts a text before it merges.
 _PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_SLICE_BYTES = 1 << 20
+#: Tokens of words that a worker keeps before it starts afresh.
+REMEMBERED = 8_000_000
+
+_WHITE = b" \t\n\v\f\r"
+#: White space outside ASCII, in UTF-8.
+_WIDE_WHITE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+
+_SLICE_BYTES = 4 << 20
 
 
 @functools.cache
@@ -122,20 +130,101 @@ def _byte_pairs(definition: str) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("byte pairs", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(vocabulary: str, text: str) -> Iterator[bytes]:
-    """The token ids of a text as little-endian 32-bit numbers, in stretches."""
-    fast = _byte_pairs(vocabulary)
-    if len(text) > CHUNK or fast is None:
-        for ids in encode_long(tokenizer(vocabulary), text):
-            yield np.array(ids, "<u4").tobytes()
-    else:
-        yield fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+class Encoder:
+    """Encodes many texts, each different word only once.
+
+    A pre-token never runs from a visible character into white space, so a word with the
+    white space before it has the same ids in every text.  Words are told apart by 64-bit
+    hashes and lengths.  Texts with white space beyond ASCII, which can join the white
+    space beside it to one pre-token, and very long texts are encoded on their own.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = tokenizer(vocabulary)
+        self.fast = _byte_pairs(vocabulary)
+        if self.fast:
+            self.token_bytes = np.zeros(self.fast.n_vocab, np.int64)
+            for i in [*range(self.fast.n_vocab)]:
+                self.token_bytes[i] = len(self.fast.decode_single_token_bytes(i))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(0, np.uint64)  # sorted, with the place of each word's ids in `ids`
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def whole(self, text: str) -> Iterator[bytes]:
+        """The ids of one text as little-endian 32-bit numbers, in stretches."""
+        if len(text) > CHUNK or self.fast is None:
+            for ids in encode_long(self.tokenizer, text):
+                yield np.array(ids, "<u4").tobytes()
+        else:
+            yield self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words end to end and cut the ids apart by the bytes they stand for.
+
+        A word without white space before it gets a line feed, which is a token of its own.
+        """
+        bare = np.array([not w[:1].isspace() for w in words])
+        ids = self.fast.encode_to_numpy(b"".join(b"\n" + w if b else w for w, b in zip(words, bare)).decode(), allowed_special="all")
+        ends = np.cumsum(self.token_bytes[ids])
+        wanted = np.cumsum([len(w) for w in words] + bare)
+        stops = np.searchsorted(ends, wanted) + 1
+        if (ends[stops - 1] != wanted).any():
+            raise ValueError("a token runs over the edge of a word")
+        starts = np.concatenate([[0], stops[:-1]]) + bare
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.starts = np.concatenate([self.starts, starts + len(self.ids)])[order]
+        self.counts = np.concatenate([self.counts, stops - starts])[order]
+        self.keys, self.ids = keys[order], np.concatenate([self.ids, ids])
+
+    def _together(self, texts: list[bytes]) -> list[bytes]:
+        words = Words(texts)
+        first = words.first[:-1][np.diff(words.first) > 0]
+        begins = np.concatenate([[0], words.ends[:-1]]) if len(words) else words.starts
+        begins[first] = words.bounds[words.text[first]]
+        words.starts = begins  # from here on, a word takes the white space before it along
+        keys, where, which = np.unique(mix(words.hashes() + (words.ends - begins).astype(np.uint64)), return_index=True, return_inverse=True)
+        if len(self.ids) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            data = words.data.tobytes()
+            self._learn(keys[new], [data[words.starts[i] : words.ends[i]] for i in where[new]])
+            at = np.searchsorted(self.keys, keys)
+        counts = self.counts[at][which]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(self.starts[at][which] - total[:-1], counts) + np.arange(total[-1])].astype("<u4", copy=False).tobytes()
+        edges = (4 * total[words.first]).tolist()
+        out = [ids[i:j] for i, j in zip(edges, edges[1:])]
+        for i, text in enumerate(texts):
+            if text[-1:].isspace():  # white space at the end belongs to no word
+                tail = text[len(text.rstrip(_WHITE)) :].decode()
+                out[i] += b"".join(self.whole(tail))
+        return out
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each UTF-8 text, as little-endian 32-bit numbers."""
+        plain = [self.fast is not None and len(t) <= CHUNK and not _WIDE_WHITE.search(t) for t in texts]
+        known = iter(self._together([t for t, p in zip(texts, plain) if p]) if any(plain) else [])
+        for text, p in zip(texts, plain):
+            yield next(known) if p else b"".join(self.whole(text.decode()))
+
+
+@functools.cache
+def encoder(vocabulary: str) -> Encoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(vocabulary)
 
 
 def _counted(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(vocabulary)
         for rows, raw in slices(batches, "text", _SLICE_BYTES):
-            n = [sum(map(len, encode(vocabulary, t.decode()))) // 4 for t in raw]
+            n = [len(ids) // 4 for ids in known.encode(raw)]
             columns = {k: rows.column(k) for k in rows.schema.names if k != "text"}
             yield pa.RecordBatch.from_pydict(columns | {"n_bytes": pa.array([len(t) for t in raw], pa.int64()), "n_tokens": pa.array(n, pa.int64())})
 

@@ -34,8 +34,13 @@ def test_fast_encoder_gives_the_same_ids():
     assert tokens._byte_pairs(vocabulary)
     letters = [chr(c) for c in range(0x3000) if c % 7 == 0] + PARTS
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 400))) for _ in range(300)] + [" " * 90_000, "a" * 90_000, "\n" * 5000 + "x"]
-    for text in texts:
-        assert b"".join(tokens.encode(vocabulary, text)) == np.array(tok.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    texts += ["", " ", "x", "x \n", " \u00a0\n b", "one two  three\n\nfour ", "one two", "<|endoftext|> a<|endoftext|>"]
+    texts += [" ".join(rng.choices(["alpha", "beta's", "12,5", "é", "\n", "<|endoftext|>"], k=50)) for _ in range(200)]
+    texts += [f"{a}{b} {a}" for a in ("sing", "the", "Uni", "'") for b in ("ing", "re", "versal", "s")]  # first words that would merge
+    known = tokens.Encoder(vocabulary)
+    for part in (texts[:100], texts[100:], texts):
+        for text, ids in zip(part, known.encode([t.encode() for t in part]), strict=True):
+            assert ids == np.array(tok.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:100]
     assert tokens._byte_pairs(vocabulary.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true')) is None
 
 
