@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pryframe.operators import clean, distribution, groups, profile
+from pryframe.sources.delivered_csv import load_delivered
 from pryframe.sources.parquet import load_table
-from pryframe.sources.workspace import materialize, work_path
+from pryframe.sources.workspace import materialize, publish, shared_dir, work_path
 
 # Combined positions folded into a single position.
 POSITION_RECODES = {"PG-SG": "PG", "SM-PF": "SF"}
@@ -57,6 +58,24 @@ def roster_prepare(spark: SparkSession, data_dir: str, out_path: str | None = No
     return spark.read.parquet(path)
 
 
+EXPORT_COLUMNS = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("player", "position", "team")],
+    *[T.StructField(c, T.DoubleType()) for c in ("salary", "age", "games")],
+])
+
+
+def roster_exports_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish all delivered roster exports as one table under ``folder``, and return it.
+
+    Records with more fields than their header are published beside it, in ``overlong``.
+    The default folder is ``roster-exports`` in the shared folder.
+    """
+    folder = folder or f"{shared_dir(spark)}/roster-exports"
+    table, overlong = load_delivered(load_table(spark, data_dir, "roster_exports"), EXPORT_COLUMNS)
+    publish(overlong, f"{folder}/overlong")
+    return publish(table, f"{folder}/table")
+
+
 def roster_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every prepared roster column.
 

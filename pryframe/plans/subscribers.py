@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pryframe.functions.nulls import nan_to_null
@@ -216,6 +216,36 @@ def subscriber_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.recency_days(c, "last_active_at").select("user_id", "recency_days")
 
 
+def unread_values(subs: DataFrame, countries: DataFrame) -> DataFrame:
+    """Raw texts that cleaning cannot interpret: ``column_name, raw_value, users``.
+
+    Only the rows that cleaning keeps count.  A text is listed as delivered, so spellings
+    that differ in case or white space have rows of their own.
+    """
+    kept = latest_snapshots(subs)
+
+    def plain(column: str) -> Column:
+        return F.lower(strip_ws(F.col(column)))
+
+    codes = countries.select(F.lower("country_code").alias("_code")).distinct()
+    kept = kept.join(codes, plain("country") == F.col("_code"), "left")
+    unread = {
+        "signup_date": parse_datetime(F.col("signup_date")).isNull(),
+        "last_active": parse_datetime(F.col("last_active")).isNull(),
+        "gender": ~plain("gender").isin(*GENDER_CODES, "unknown"),
+        "cancelled": ~plain("cancelled").isin(*YES_NO),
+        "rejoined": ~plain("rejoined").isin(*YES_NO),
+        "country": F.col("_code").isNull(),
+    }
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(test, F.col(c)).alias("raw_value")) for c, test in unread.items()])
+    return kept.select(F.inline(texts)).where("raw_value IS NOT NULL").groupBy("column_name", "raw_value").agg(F.count("*").alias("users"))
+
+
+def subscriber_unread_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw subscriber texts that cleaning cannot interpret, with how many users have them."""
+    return unread_values(_subs(spark, data_dir), load_table(spark, data_dir, "countries"))
+
+
 def country_age_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: users, usable ages, the median and the value used to fill gaps."""
     users = _with_ages(latest_snapshots(_subs(spark, data_dir)))
@@ -391,3 +421,18 @@ SUBSCRIBER_FEATURES_SQL = (
     "rejoined_flag AS rejoined_code, churn_risk, plan, CASE WHEN NOT isnan(avg_watch_minutes) THEN avg_watch_minutes END AS avg_watch_minutes, "
     "smoothed AS smoothed_engagement FROM c JOIN f USING (user_id) JOIN r USING (user_id) LEFT JOIN w USING (user_id)"
 )
+
+_UNREAD_SQL = {
+    "signup_date": "c.signup_at IS NULL",
+    "last_active": "c.last_active_at IS NULL",
+    "gender": "{v} NOT IN ('female', 'male', 'unknown')",
+    "cancelled": "{v} NOT IN ('yes', 'no')",
+    "rejoined": "{v} NOT IN ('yes', 'no')",
+    "country": "{v} NOT IN (SELECT lower(country_code) FROM countries)",
+}
+
+SUBSCRIBER_UNREAD_VALUES_SQL = "WITH " + _KEPT_SQL + ", c AS (" + SUBSCRIBER_CLEAN_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, k.{column} AS raw_value, count(*) AS users FROM k JOIN c USING (user_id) WHERE k.{column} IS NOT NULL AND "
+    + test.format(v=f"lower(regexp_replace(k.{column}, '^\\s+|\\s+$', '', 'g'))") + f" GROUP BY k.{column}"
+    for column, test in _UNREAD_SQL.items()
+)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pryframe.operators.groups import append_batches
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -72,7 +73,7 @@ def _read_by_header(spark: SparkSession, reader: DataFrameReader, path: str) ->
     for kind in kinds:
         text = T.StructType([T.StructField(name, T.StringType()) for name in column_names(kind["header"])])
         parts.append(reader.schema(text).csv([unquote(f) for f in kind["files"]]))
-    return _inferred(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    return _inferred(append_batches(*parts))
 
 
 def read_csv(
