@@ -103,7 +103,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     chosen = (
         labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(domain.alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
-    found = _once(documents.join(F.broadcast(chosen), "doc_id").select("domain", "text"), "_terms", terms(F.col("text")))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
+    found = _once(labelled, "_terms", terms(F.col("text")))
     sample = materialize(found.select("domain", F.array_union("_terms", beginnings(F.col("_terms"))).alias("terms")), "labelled")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     n = [sizes.get(k, 0) for k in range(len(DOMAINS))]

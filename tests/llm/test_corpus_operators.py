@@ -142,6 +142,13 @@ def test_mixing_drops_toxic_and_keeps_clean(spark):
     assert set(mixing.mix(docs, labels.limit(0)).select("copies").distinct().toPandas().copies) == {1}
 
 
+def test_mixing_odd_tables(spark):
+    rows = [(1, None, "x"), (1, "some text", "y"), (None, "more text", None), (2, "", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, None)], "doc_id long, quality int, toxic int")
+    assert mixing.mix(docs, labels).count() == 4 and mixing.mix(docs.limit(0), labels).count() == 0
+
+
 def test_mixing_thins_a_large_domain_to_its_weight(spark):
     rng = random.Random(10)
     words = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
