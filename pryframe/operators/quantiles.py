@@ -1,100 +1,83 @@
 """Exact quantiles and medians that stay distributed.
 
 Spark's ``percentile`` keeps every value of a group in one buffer.  Here the values
-are first compressed into a value-frequency table (map-side combined), a group's
-distinct values are cut into blocks at approximate split points, ranks are
-accumulated within each block and offset by the totals of the earlier blocks, and
-only the values at the wanted ranks are kept.  No task ever holds more than one
-block of one group, so a group with a third of all rows is still spread out.
-The result is exact: the approximate split points only decide block borders.
-The frequency table is written once under the session's ``spark.checkpoint.dir``.
+are first compressed into a value-frequency table (map-side combined) and put in order
+of group and value over all partitions.  Each partition is a block.  The rows that a
+group has in earlier blocks are a running sum over one small row per group and block, so
+it is known in which block each wanted rank lies, and only those blocks are searched.  No
+task ever holds more than one block, so a group with a third of all rows is spread
+out, and the same plan serves every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.nulls import is_float_type, nan_to_null
 from pryframe.sources.workspace import materialize
 
-SPLIT_BLOCKS = 64
-# Aim for about this many distinct values per block.
-BLOCK_TARGET = 1_000_000
-SPLIT_ACCURACY = 10000
-# A group with more distinct values than this is ranked in SPLIT_BLOCKS blocks.
-BLOCK_DISTINCT = 100_000
 
+def _join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on group and block in which a NULL key matches a NULL key."""
+    on = [*keys, "_block"]
+    renamed = blocks.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(on)})
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(on)]
+    return rows.join(renamed, same, "inner").drop(*[f"_key{i}" for i in range(len(on))])
 
-def _q(i: int) -> str:
-    return f"_q{i}"
 
+def _in_blocks(freq: DataFrame, keys: list[str], blocks: int | None) -> DataFrame:
+    """Write ``freq`` in order of group and value, with the ``_block`` that each row is in."""
+    order = [*[F.col(f"`{k}`") for k in keys], F.col("_v")]
+    ranged = freq.repartitionByRange(blocks, *order) if blocks else freq.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()), "value-frequencies")
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on the group keys in which a NULL key matches a NULL key."""
-    renamed = groups.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(keys)})
-    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    return rows.join(renamed, same, "inner").drop(*[f"_key{i}" for i in range(len(keys))])
 
+def frequency_table(df: DataFrame, value: str, keys: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
+    """``keys..., _v, _w, _block``: rows per distinct non-null value of each group, written once.
 
-def _frequencies(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    The table holds one row per distinct value of each group and is read several times by
+    the quantile steps; writing it to the shared folder computes its input once and keeps
+    the plans of callers that nest quantiles from growing with every use.  Several quantile
+    calls may share one table.  ``blocks`` sets the number of blocks; by default there are
+    as many as the session has shuffle partitions, fewer for small tables.
+    """
+    keys = list(keys)
     v = F.col(f"`{value}`").cast("double")
     # Only floating columns can hold NaN; skipping the guard elsewhere keeps the value
     # expression from being repeated in the generated code.
     if is_float_type(df.schema[value].dataType):
         v = nan_to_null(v)
-    return (
+    freq = (
         df.select(*[F.col(f"`{k}`") for k in keys], v.alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_w"))
     )
+    return _in_blocks(freq, keys, blocks)
 
 
-def _with_sizes(freq: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach each group's non-null count ``_n`` and distinct count ``_d``."""
-    sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
-    if keys:
-        return _join_groups(freq, sizes, keys)
-    # One row of group sizes: a proven-size broadcast.
-    return freq.crossJoin(F.broadcast(sizes))
-
-
-def _blocked_ranks(freq: DataFrame, keys: list[str], blocks: int) -> DataFrame:
-    """Rank spans of the values of ``freq`` (with ``_n``) per group, ranking each group in blocks."""
-    fractions = [i / blocks for i in range(1, blocks)]
-    cuts = freq.groupBy(*keys).agg(F.percentile_approx("_v", fractions, SPLIT_ACCURACY).alias("_cuts"))
-    if keys:
-        blocked = _join_groups(freq, cuts, keys)
-    else:
-        blocked = freq.crossJoin(F.broadcast(cuts))
-    blocked = blocked.withColumn(
-        "_b", F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))), F.lit(0))
-    ).drop("_cuts")
-    in_block = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = blocked.withColumn("_cin", F.sum("_w").over(in_block))
-    block_totals = ranked.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
-    # One row per (group, block): small, ordered by block within its group.
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_totals.withColumn("_off", F.coalesce(F.sum("_bw").over(before), F.lit(0))).drop("_bw")
-    out = _join_groups(ranked, offsets, [*keys, "_b"])
-    return out.select(
-        *keys,
-        "_v",
-        "_w",
-        (F.col("_off") + F.col("_cin") - F.col("_w")).alias("_lo"),
-        (F.col("_off") + F.col("_cin") - 1).alias("_hi"),
-        "_n",
-    )
+def _block_sizes(freq: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and block: its rows ``_in``, the group's rows ``_before`` it and in all, ``_n``."""
+    sizes = freq.groupBy(*keys, "_block").agg(F.sum("_w").alias("_in"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumns({"_before": F.coalesce(F.sum("_in").over(before), F.lit(0)), "_n": F.sum("_in").over(group)})
 
 
-def value_ranks(
-    df: DataFrame, value: str, keys: Sequence[str] = (), blocks: int = SPLIT_BLOCKS
-) -> DataFrame:
+def _ranks(freq: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """The values in the blocks of ``sizes`` with the first and last rank that each has in its group."""
+    through = Window.partitionBy(*keys, "_block").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.col("_before") + F.sum("_w").over(through) - 1
+    ranked = _join_blocks(freq, sizes, keys).withColumn("_hi", last)
+    return ranked.select(*keys, "_v", "_w", (F.col("_hi") - F.col("_w") + 1).alias("_lo"), "_hi", "_n")
+
+
+def value_ranks(df: DataFrame, value: str, keys: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
     """Distinct non-null values per key with their 0-based rank span and the group size.
 
     Returns ``keys..., _v, _w, _lo, _hi, _n``: value, its row count, the first and last
@@ -102,26 +85,8 @@ def value_ranks(
     group's non-null count.
     """
     keys = list(keys)
-    freq = _frequencies(df, value, keys)
-    return _blocked_ranks(_with_sizes(freq, keys).drop("_d"), keys, blocks)
-
-
-def _empty_result(freq: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    fields = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in freq.schema.fields if f.name in keys],
-                        "n bigint", *[f"`{n}` double" for n in names]])
-    return freq.sparkSession.createDataFrame([], fields)
-
-
-def frequency_table(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys..., _v, _w``: rows per distinct non-null value of each group, written once.
-
-    The table is small (one row per distinct value of each group) and is read
-    several times by the quantile steps; writing it to the shared folder computes
-    its input once and keeps the plans of callers that nest quantiles from growing
-    with every use.  Several quantile calls may share one table (per-group and
-    overall medians, for instance).
-    """
-    return materialize(_frequencies(df, value, list(keys)), "value-frequencies")
+    freq = frequency_table(df, value, keys, blocks)
+    return _ranks(freq, _block_sizes(freq, keys), keys)
 
 
 def exact_quantiles(
@@ -130,8 +95,7 @@ def exact_quantiles(
     probs: Sequence[float],
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    blocks: int = SPLIT_BLOCKS,
-    block_distinct: int | None = None,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per key group.
 
@@ -139,62 +103,37 @@ def exact_quantiles(
     pandas ``quantile`` and Spark ``percentile`` define it.  Returns ``keys..., n,
     <name>...``; groups with no values do not appear.
     """
-    return quantiles_from_frequencies(frequency_table(df, value, keys), probs, keys, names, blocks, block_distinct)
+    return quantiles_from_frequencies(frequency_table(df, value, keys, blocks), probs, keys, names)
 
 
 def quantiles_from_frequencies(
-    freq: DataFrame,
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-    blocks: int = SPLIT_BLOCKS,
-    block_distinct: int | None = None,
+    freq: DataFrame, probs: Sequence[float], keys: Sequence[str] = (), names: Sequence[str] | None = None
 ) -> DataFrame:
     """``exact_quantiles`` over a value-frequency table ``keys..., _v, _w``.
 
-    One scalar, the largest distinct count of any group, is read back to choose the
-    plan: groups with at most ``block_distinct`` distinct values are finished by
-    Spark's exact ``percentile`` weighted by frequency, whose buffer holds only
-    those distinct values; larger groups are ranked in blocks.
+    A ``_block`` column, as ``frequency_table`` gives it for the same keys, is used;
+    without one the table is put in order first.
     """
     keys = list(keys)
-    limit = BLOCK_DISTINCT if block_distinct is None else block_distinct
-    names = list(names) if names is not None else [_q(i) for i in range(len(probs))]
-    sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_d"))
-    largest = sizes.agg(F.max("_d")).first()[0]
-    if largest is None:
-        return _empty_result(freq, keys, names)
-
-    def small_groups(freq_part: DataFrame) -> DataFrame:
-        g = freq_part.groupBy(*keys).agg(
-            F.sum("_w").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_w")).alias("_qs")
-        )
-        return g.select(*keys, "n", *[F.get("_qs", i).alias(names[i]) for i in range(len(probs))])
-
-    if largest <= limit:
-        return small_groups(freq)
-
-    sized = _join_groups(freq, sizes, keys) if keys else freq.crossJoin(F.broadcast(sizes))
-    small = small_groups(sized.where(F.col("_d") <= limit).select(*keys, "_v", "_w"))
-    blocks = max(blocks, -(-largest // BLOCK_TARGET))
-    ranks = _blocked_ranks(sized.where(F.col("_d") > limit).drop("_d"), keys, blocks)
-    aggs = [F.first("_n").alias("n")]
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("_n") - 1)
-        k0, k1 = F.floor(h), F.ceil(h)
-        aggs.append(F.max(F.when((F.col("_lo") <= k0) & (k0 <= F.col("_hi")), F.col("_v"))).alias(f"_a{i}"))
-        aggs.append(F.max(F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col("_v"))).alias(f"_b{i}"))
-        aggs.append(F.max(h - k0).alias(f"_f{i}"))
-    big = ranks.groupBy(*keys).agg(*aggs)
-    big = big.select(
-        *keys,
-        "n",
-        *[
-            (F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(names[i])
-            for i in range(len(probs))
-        ],
-    )
-    return small.unionByName(big)
+    names = list(names) if names is not None else [f"_q{i}" for i in range(len(probs))]
+    if "_block" not in freq.columns:
+        freq = _in_blocks(freq, keys, None)
+    at = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+
+    def within(rank: Column, first: Column, last: Column) -> Column:
+        return (first <= rank) & (rank <= last)
+
+    block = (F.col("_before"), F.col("_before") + F.col("_in") - 1)
+    wanted = reduce(or_, [within(end(h), *block) for h in at for end in (F.floor, F.ceil)])
+    ranks = _ranks(freq, _block_sizes(freq, keys).where(wanted), keys)
+    span = (F.col("_lo"), F.col("_hi"))
+    found = [F.max(F.when(within(end(h), *span), F.col("_v"))).alias(f"_{side}{i}") for i, h in enumerate(at) for side, end in (("low", F.floor), ("high", F.ceil))]
+    ends = ranks.groupBy(*keys).agg(F.max("_n").alias("_n"), *found).where("_n IS NOT NULL")
+    def between(i: int, h: Column) -> Column:
+        low, high, above = F.col(f"_low{i}"), F.col(f"_high{i}"), h - F.floor(h)
+        return F.when(low == high, low).otherwise((1 - above) * low + above * high)
+
+    return ends.select(*keys, F.col("_n").alias("n"), *[between(i, h).alias(name) for i, (h, name) in enumerate(zip(at, names))])
 
 
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "median") -> DataFrame:

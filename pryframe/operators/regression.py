@@ -26,6 +26,27 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
+def co_moments(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over complete rows: ``n``, means ``m<i>`` and population covariances ``c<i>_<j>`` (i <= j)."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    return [
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(_c(c)).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.covar_pop(_c(columns[i]), _c(columns[j])).alias(f"c{i}_{j}") for i, j in pairs],
+    ]
+
+
+def standardized_slopes(cov: np.ndarray, predictors: int, target: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares slopes of column ``target`` on the first ``predictors`` z-scored columns, and their scales.
+
+    A constant predictor has an infinite scale, which makes its z-score 0.
+    """
+    sd = np.sqrt(np.clip(np.diag(cov)[:predictors], 0.0, None))
+    scale = np.where(sd > 0, sd, np.inf)
+    slopes = np.linalg.lstsq(cov[:predictors, :predictors] / np.outer(scale, scale), cov[:predictors, target] / scale, rcond=None)[0]
+    return slopes, scale
+
+
 def ols_standardized(df: DataFrame, predictors: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """OLS with intercept of each raw target on z-scored predictors over complete rows.
 
@@ -37,12 +58,7 @@ def ols_standardized(df: DataFrame, predictors: Sequence[str], targets: Sequence
     predictors, targets = list(predictors), list(targets)
     cols = predictors + targets
     complete = df.where(reduce(and_, [_c(c).isNotNull() for c in cols]))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(_c(c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(_c(a), _c(cols[j])).alias(f"c{i}_{j}"))
-    moments = df.sparkSession.range(1).select().crossJoin(complete.agg(*aggs))
+    moments = df.sparkSession.range(1).select().crossJoin(complete.agg(*co_moments(cols)))
     p, k = len(predictors), len(cols)
 
     def solve(batches):
@@ -55,18 +71,14 @@ def ols_standardized(df: DataFrame, predictors: Sequence[str], targets: Sequence
                     for i in range(k):
                         for j in range(i, k):
                             cov[i, j] = cov[j, i] = float(rec[f"c{i}_{j}"])
-                sd = np.sqrt(np.clip(np.diag(cov)[:p], 0.0, None))
-                scale = np.where(sd > 0, sd, np.inf)
-                szz = cov[:p, :p] / np.outer(scale, scale)
                 for t_i, t in enumerate(targets):
                     ti = p + t_i
                     if n == 0:
                         rows.append((t, 0, None, None, [None] * p))
                         continue
-                    szy = cov[:p, ti] / scale
-                    beta = np.linalg.lstsq(szz, szy, rcond=None)[0]
+                    beta, scale = standardized_slopes(cov, p, ti)
                     vy = cov[ti, ti]
-                    r2 = float(beta @ szy / vy) if vy > 0 else None
+                    r2 = float(beta @ (cov[:p, ti] / scale) / vy) if vy > 0 else None
                     rows.append((t, n, float(rec[f"m{ti}"]), r2, [float(b) for b in beta]))
             yield pd.DataFrame(rows, columns=["target", "n", "intercept", "r_squared", "coefs"])
 

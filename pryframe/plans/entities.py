@@ -436,31 +436,30 @@ def document_fields(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _flat(documents: DataFrame) -> DataFrame:
-    """One row per entity from its two documents' fields, with ``reason`` (NULL for a valid entity)."""
+def flat_rows(documents: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the entity row that the two documents' fields give, with ``reason`` (NULL for a valid entity)."""
     detail, species = F.col("detail"), F.col("species")
     reason = F.coalesce(
         F.when(detail.isNull(), "no_detail"), F.when(species.isNull(), "no_species"), detail["missing"], species["missing"], detail["void"]
     )
     out = documents.select(
-        F.col("entity_id").alias("id"), "detail.*", species["capture_rate"].alias("capture_rate"),
+        *keep, F.col("entity_id").alias("id"), "detail.*", species["capture_rate"].alias("capture_rate"),
         species["is_legendary"].alias("is_legendary"), species["habitat"].alias("habitat"), reason.alias("reason"),
     )
     out = out.withColumn("bmi_like", clean.guarded_ratio(F.col("weight_hg"), F.col("height_dm"), 2))
-    return out.withColumn("total_base_stats", clean.row_total(STAT_COLUMNS)).select(*ENTITY_COLUMNS, "reason")
+    return out.withColumn("total_base_stats", clean.row_total(STAT_COLUMNS)).select(*keep, *ENTITY_COLUMNS, "reason")
 
 
 def flatten_entities(bodies: DataFrame) -> DataFrame:
     """Parse the two documents of each entity and add ``reason`` (NULL for a valid entity)."""
-    return _flat(document_fields(bodies, "entity_id"))
+    return flat_rows(document_fields(bodies, "entity_id"))
 
 
-def entity_states(fetches: DataFrame) -> DataFrame:
-    """One row per entity id seen in the log: its fields, and the ``reason`` why it is no entity, if any.
+def fetched_documents(fetches: DataFrame) -> DataFrame:
+    """``entity_id, at, detail, species``: the fields of the document that each attempt brought.
 
-    Bodies are parsed where they are read.  What is shuffled and sorted are the few fields
-    of each good document, and the map side keeps only the latest of them, so an entity
-    polled continuously reaches the shuffle as one row per partition.
+    Attempts without a good document stay, with both NULL.  ``at`` orders the attempts.
+    Bodies are parsed where they are read, so no later step moves them.
     """
     good = good_body()
     rows = fetches.select(
@@ -468,9 +467,22 @@ def entity_states(fetches: DataFrame) -> DataFrame:
         F.struct("fetched_at", "fetch_id").alias("at"),
         *[F.when(good & (F.col("resource") == r), F.col("body")).alias(r) for r in ("detail", "species")],
     ).where(F.col("entity_id").isNotNull())
-    fields = document_fields(rows, "entity_id", "at")
-    latest = [F.max_by(r, F.when(F.col(r).isNotNull(), F.col("at"))).alias(r) for r in ("detail", "species")]
-    return _flat(fields.groupBy("entity_id").agg(*latest))
+    return document_fields(rows, "entity_id", "at")
+
+
+def latest_documents() -> list[Column]:
+    """Aggregates over ``fetched_documents`` that keep the latest document of each kind."""
+    return [F.max_by(r, F.when(F.col(r).isNotNull(), F.col("at"))).alias(r) for r in ("detail", "species")]
+
+
+def entity_states(fetches: DataFrame) -> DataFrame:
+    """One row per entity id seen in the log: its fields, and the ``reason`` why it is no entity, if any.
+
+    What is shuffled and sorted are the few fields of each good document, and the map side
+    keeps only the latest of them, so an entity polled continuously reaches the shuffle as
+    one row per partition.
+    """
+    return flat_rows(fetched_documents(fetches).groupBy("entity_id").agg(*latest_documents()))
 
 
 def entity_table(fetches: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.nulls import nan_to_null
@@ -112,6 +112,14 @@ SUBSCRIBER_PLAN_CHURN_SQL = (
     "FROM c JOIN f USING (user_id) GROUP BY c.plan"
 )
 
+SUBSCRIBER_RETENTION_CURVE_SQL = (
+    "WITH u AS (SELECT c.plan, c.tenure_days, f.churn_risk FROM (" + SUBSCRIBER_CLEAN_SQL + ") c JOIN (" + SUBSCRIBER_FLAGS_SQL + ") f USING (user_id) "
+    "WHERE c.tenure_days >= 0), "
+    "d AS (SELECT a.plan, a.tenure_days, a.lost, (SELECT count(*) FROM u WHERE u.plan IS NOT DISTINCT FROM a.plan AND u.tenure_days >= a.tenure_days) AS at_risk "
+    "FROM (SELECT plan, tenure_days, count(*) AS lost FROM u WHERE churn_risk = 1 GROUP BY 1, 2) a) "
+    "SELECT plan, tenure_days, at_risk, lost, product(1 - lost / at_risk) OVER (PARTITION BY plan ORDER BY tenure_days) AS retained FROM d"
+)
+
 SUBSCRIBER_RECENCY_SQL = (
     "WITH c AS (" + SUBSCRIBER_CLEAN_SQL + ") SELECT user_id, "
     "CAST(floor(date_diff('microsecond', last_active_at, (SELECT max(last_active_at) FROM c)) / 86400000000.0) AS BIGINT) "
@@ -293,6 +301,34 @@ def subscriber_plan_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("plan", "users", "at_risk", (F.col("at_risk") / F.col("users")).alias("churn_rate"), "mean_watch")
 
 
+def retention_curve(subs: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of each plan's subscribers still there after each day of tenure.
+
+    A subscriber at churn risk left on the last day of the tenure; any other is known to
+    have stayed up to that day.  Those whose tenure is unknown or negative don't count.
+    There is a row for every day on which a subscriber of the plan left: ``at_risk`` of
+    them were there until that day, ``lost`` left on it.
+
+    Subscribers are first counted per plan and day, so the running sums go over days.
+    """
+    tenure = whole_days_between(parse_datetime(F.col("signup_date")), parse_datetime(F.col("last_active")))
+    counts = _with_flags(latest_snapshots(subs)).groupBy("plan", tenure.alias("tenure_days")).agg(
+        F.count("*").alias("ended"), F.sum("churn_risk").alias("lost")
+    )
+    # Written, as a filter on the days would take the parsing of dates along to the rows.
+    days = materialize(counts, "tenure-days").where("tenure_days >= 0")
+    plan = Window.partitionBy("plan")
+    until = plan.orderBy("tenure_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    there = days.withColumn("at_risk", F.sum("ended").over(plan) - F.sum("ended").over(until) + F.col("ended"))
+    kept = there.withColumn("retained", F.product(1 - F.col("lost") / F.col("at_risk")).over(until))
+    return kept.where("lost > 0").select("plan", "tenure_days", "at_risk", "lost", "retained")
+
+
+def subscriber_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each plan's subscribers retained after each day of tenure."""
+    return retention_curve(_subs(spark, data_dir))
+
+
 def signup_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and exact median tenure per signup month."""
     # Written once: the cohort counts and the tenure median both read it, and filters on

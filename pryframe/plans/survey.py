@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pryframe.functions.stats import pearson_from
-from pryframe.operators import clean, correlation, groups, regression
+from pryframe.operators import clean, correlation, groups, regression, validation
 from pryframe.sources.parquet import load_table, table_glob
 from pryframe.sources.workspace import materialize, work_path
 from pryframe.streaming import upsert
@@ -259,6 +259,11 @@ def survey_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survey_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and R squared of the two regressions on each wave when fitted only on the waves before it."""
+    return validation.forward_validation(_scores(spark, data_dir), "wave", CONDITIONS, REGRESSION_TARGETS)
+
+
 def survey_standardized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population z-scores of the four team conditions for every scored response."""
     z = clean.standardize(_scores(spark, data_dir), CONDITIONS)

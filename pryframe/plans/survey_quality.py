@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +73,53 @@ def team_pulse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_pulses(score_responses(load_table(spark, data_dir, "survey_responses")))
 
 
+#: Team conditions that may precede performance, or follow it.
+LEADING = ("PsychSafety", "TeamCohesion")
+
+
+def condition_lead(scores: DataFrame) -> DataFrame:
+    """Whether a team condition runs ahead of performance from one wave to the next, or behind it.
+
+    Per condition, the pairs are the teams and waves with both mean scores there and in the
+    wave after.  All values are z-scored over the pairs.  ``condition_first`` is the weight
+    of the earlier condition for the later performance beside the earlier performance, and
+    ``performance_first`` that of the earlier performance for the later condition beside the
+    earlier condition.  Both are NULL where a value is constant or the two earlier ones
+    move exactly together.
+
+    With two z-scored predictors the weights follow from correlations alone, so one
+    aggregate over the small table of teams and waves gives everything.
+    """
+    teams = scores.groupBy("team_id", "wave").agg(*[F.avg(c).alias(c) for c in (*LEADING, "Performance")])
+    after = Window.partitionBy("team_id").orderBy("wave")
+    follows = F.lead("wave").over(after) == F.col("wave") + 1
+    pairs = teams.withColumns({f"next_{c}": F.when(follows, F.lead(c).over(after)) for c in (*LEADING, "Performance")})
+    measured, found = [], []
+    for c in LEADING:
+        four = {"c0": c, "p0": "Performance", "c1": f"next_{c}", "p1": "next_Performance"}
+        whole = reduce(and_, [F.col(v).isNotNull() for v in four.values()])
+        value = {k: F.when(whole, F.col(v)) for k, v in four.items()}
+        measured += [
+            F.count_if(whole).alias(f"{c}_pairs"),
+            reduce(and_, [F.min(v) < F.max(v) for v in value.values()]).alias(f"{c}_vary"),
+            *[F.corr(value[a], value[b]).alias(f"{c}_{a}{b}") for a, b in (("c0", "p0"), ("c0", "p1"), ("p0", "p1"), ("c0", "c1"), ("p0", "c1"))],
+        ]
+        both = F.col(f"{c}_c0p0")
+        alone = F.when(F.col(f"{c}_vary") & (1 - both * both > 1e-12), 1 - both * both)
+        found.append(F.struct(
+            F.lit(c).alias("condition"),
+            F.col(f"{c}_pairs").alias("pairs"),
+            ((F.col(f"{c}_c0p1") - both * F.col(f"{c}_p0p1")) / alone).alias("condition_first"),
+            ((F.col(f"{c}_p0c1") - both * F.col(f"{c}_c0c1")) / alone).alias("performance_first"),
+        ))
+    return pairs.agg(*measured).select(F.inline(F.array(*found)))
+
+
+def team_condition_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether teams' safety and cohesion precede their performance from wave to wave, or follow it."""
+    return condition_lead(score_responses(load_table(spark, data_dir, "survey_responses")))
+
+
 # Reference SQL (DuckDB dialect) stating what the checks return.
 _LATEST_SQL = """
 WITH d AS (SELECT DISTINCT * FROM survey_responses),
@@ -99,3 +149,21 @@ SELECT * EXCLUDE (was), CASE WHEN was AND safety_change IS NOT NULL AND cohesion
   THEN safety_change >= 0.5 - 1e-9 AND cohesion_change >= 0.5 - 1e-9 END AS recovered
 FROM c
 """
+
+TEAM_CONDITION_LEAD_SQL = f"""
+WITH t AS (SELECT team_id, wave, avg(PsychSafety) AS PsychSafety, avg(TeamCohesion) AS TeamCohesion, avg(Performance) AS p FROM ({SURVEY_SCORES_SQL}) GROUP BY 1, 2),
+u AS (SELECT team_id, wave, p, 'PsychSafety' AS condition, PsychSafety AS c FROM t UNION ALL SELECT team_id, wave, p, 'TeamCohesion', TeamCohesion FROM t),
+q AS (
+  SELECT a.condition, a.c AS c0, a.p AS p0, b.c AS c1, b.p AS p1
+  FROM u a JOIN u b ON a.team_id = b.team_id AND a.condition = b.condition AND b.wave = a.wave + 1
+  WHERE a.c IS NOT NULL AND a.p IS NOT NULL AND b.c IS NOT NULL AND b.p IS NOT NULL),
+r AS (
+  SELECT condition, count(*) AS pairs,
+    CASE WHEN min(c0) < max(c0) AND min(p0) < max(p0) AND min(c1) < max(c1) AND min(p1) < max(p1) THEN covar_pop(c0, p0) / stddev_pop(c0) / stddev_pop(p0) END AS e,
+    covar_pop(c0, p1) / nullif(stddev_pop(c0) * stddev_pop(p1), 0) AS cp, covar_pop(p0, p1) / nullif(stddev_pop(p0) * stddev_pop(p1), 0) AS pp,
+    covar_pop(c0, c1) / nullif(stddev_pop(c0) * stddev_pop(c1), 0) AS cc, covar_pop(p0, c1) / nullif(stddev_pop(p0) * stddev_pop(c1), 0) AS pc
+  FROM q GROUP BY 1)
+SELECT k.condition, coalesce(pairs, 0) AS pairs,
+  CASE WHEN 1 - e * e > 1e-12 THEN (cp - e * pp) / (1 - e * e) END AS condition_first, CASE WHEN 1 - e * e > 1e-12 THEN (pc - e * cc) / (1 - e * e) END AS performance_first
+FROM (VALUES ('PsychSafety'), ('TeamCohesion')) k(condition) LEFT JOIN r USING (condition)
+"""

@@ -14,14 +14,14 @@ from pryframe.operators.quantiles import exact_quantiles, value_ranks
 from pryframe.operators.smoothing import sequence_rows
 
 
-@pytest.mark.parametrize("block_distinct", [None, 50])
-def test_exact_quantiles_match_numpy_with_hot_group(spark, block_distinct):
+@pytest.mark.parametrize("blocks", [None, 1, 50])
+def test_exact_quantiles_match_numpy_with_hot_group(spark, blocks):
     rng = np.random.default_rng(7)
     rows = [("hot", float(v)) for v in rng.normal(size=3000).round(2)]
     rows += [("cold", float(v)) for v in rng.integers(0, 5, size=40)]
     rows += [("one", 3.5), ("nan", float("nan")), ("hot", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    q = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["k"], blocks=8, block_distinct=block_distinct)
+    q = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["k"], blocks=blocks)
     got = {r["k"]: r for r in q.collect()}
     assert "nan" not in got
     for k in ["hot", "cold", "one"]:
@@ -139,8 +139,8 @@ def test_approx_score_quartiles_meet_the_rank_bound(spark, mid_dir):
 def test_quantiles_keep_null_groups_at_every_block_size(spark):
     rows = [(k, float(v)) for k in (None, "a", "b") for v in range(9)]
     df = spark.createDataFrame(rows, "k string, v double")
-    for limit in (2, 100):
-        out = exact_quantiles(df, "v", [0.5], ["k"], ["median"], block_distinct=limit).collect()
+    for blocks in (1, 20):
+        out = exact_quantiles(df, "v", [0.5], ["k"], ["median"], blocks=blocks).collect()
         assert sorted((r["k"] or "", r["n"], r["median"]) for r in out) == [("", 9, 4.0), ("a", 9, 4.0), ("b", 9, 4.0)]
 
 

@@ -39,3 +39,15 @@ def test_unread_values(spark):
     assert {tuple(r) for r in found} == {
         ("signup_date", "soon", 1), ("last_active", "", 1), ("gender", "F", 1), ("cancelled", "maybe", 1), ("country", "XX", 1)
     }
+
+
+def test_retention_falls_only_on_days_with_losses(spark):
+    def user(i, days, left, plan="basic"):
+        end = (dt.date(2024, 1, 1) + dt.timedelta(days=days)).isoformat() if days is not None else "soon"
+        return (i, T0, 30.0, "SE", "2024-01-01", end, None, "Yes" if left else "No", "No", 1.0, plan)
+
+    rows = [user(1, 0, True), user(2, 3, False), user(3, 3, True), user(4, 5, True), user(5, 9, False), user(6, None, True), user(7, -1, True)]
+    rows += [user(8, 4, False, "family"), user(9, 2, True, None)]
+    found = subscribers.retention_curve(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = {(r["plan"], r["tenure_days"]): (r["at_risk"], r["lost"], round(r["retained"], 9)) for r in found}
+    assert got == {("basic", 0): (5, 1, 0.8), ("basic", 3): (4, 1, 0.6), ("basic", 5): (2, 1, 0.3), (None, 2): (1, 1, 0.0)}

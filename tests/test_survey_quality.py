@@ -44,3 +44,16 @@ def test_pulses_flag_low_teams_and_their_recovery(spark):
         (1, 1): (True, None), (1, 4): (False, True), (1, 5): (False, None), (1, 6): (False, None), (2, 1): (False, None),
         (2, 2): (False, None), (3, 1): (True, None), (3, 2): (False, False), (4, 1): (False, None),
     }
+
+
+def test_a_condition_ahead_of_performance_is_found(spark):
+    schema = "team_id long, wave int, PsychSafety double, TeamCohesion double, Performance double"
+    safety = [[3.0, 1.0, 4.0, 1.0, 5.0], [2.0, 5.0, 3.0, 4.0, 1.0], [4.0, 4.0, 2.0, 5.0, 3.0]]
+    # Performance repeats the safety of the wave before; cohesion is missing throughout.
+    rows = [(t, w + 1, s[w], None, s[w - 1] if w else 3.0) for t, s in enumerate(safety) for w in range(5)]
+    lead = {r["condition"]: r for r in survey_quality.condition_lead(spark.createDataFrame(rows, schema)).collect()}
+    assert lead["PsychSafety"]["pairs"] == 12 and abs(lead["PsychSafety"]["condition_first"] - 1) < 1e-9
+    assert abs(lead["PsychSafety"]["performance_first"]) < 1
+    assert tuple(lead["TeamCohesion"]) == ("TeamCohesion", 0, None, None)
+    apart = spark.createDataFrame([r for r in rows if r[1] != 3], schema)  # waves 2 and 4 don't follow each other
+    assert survey_quality.condition_lead(apart).first()["pairs"] == 6
