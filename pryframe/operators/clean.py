@@ -150,31 +150,39 @@ def median_split(df: DataFrame, column: str, name: str) -> DataFrame:
 def unique_delivery_aggs(df: DataFrame, order_col: str) -> list[Column]:
     """Per-key aggregates that find the rows at the latest ``order_col``.
 
-    ``_hi`` is the largest and ``_lo`` the smallest whole row among those at the
-    latest value (ordering by ``order_col`` first, and by its negation for the
-    smallest).  Both are plain ``max``/``min`` buffers, so they combine map-side in a
-    batch and are kept per key in a stream's state store.
+    ``_hi`` holds the latest row and its digest, ``_lo`` the smallest digest among the rows
+    at the latest value (ordering by the negated ``order_col`` first).  Rows that differ
+    have different 128-bit digests, so the two digests agree only if the latest row is
+    unique.  Both are plain ``max``/``min`` buffers, so they combine map-side in a batch and
+    are kept per key in a stream's state store, and each holds at most one row.
     """
-    row = F.struct(*[_c(c) for c in df.columns])
+    cells = [_c(c) for c in df.columns]
+    # Hashes skip NULLs, so which cells are NULL counts too.
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cells])
+    digest = F.struct(F.xxhash64(*cells, missing).alias("a"), F.xxhash64(F.lit(1), missing, *cells).alias("b"))
     ts = _c(order_col)
     order_num = F.unix_micros(ts.cast("timestamp")) if isinstance(df.schema[order_col].dataType, (T.TimestampType, T.TimestampNTZType)) else ts
     return [
-        F.max(F.struct(order_num.alias("o"), row.alias("r"))).alias("_hi"),
-        F.min(F.struct((-order_num).alias("o"), row.alias("r"))).alias("_lo"),
+        F.max(F.struct(order_num.alias("o"), digest.alias("d"), F.struct(*cells).alias("r"))).alias("_hi"),
+        F.min(F.struct((-order_num).alias("o"), digest.alias("d"))).alias("_lo"),
     ]
 
 
+def is_unique_delivery() -> Column:
+    """Whether the latest row that ``unique_delivery_aggs`` found is the only one at its time."""
+    return F.col("_hi.d") == F.col("_lo.d")
+
+
 def pick_unique_delivery(extremes: DataFrame) -> DataFrame:
     """Rows of ``unique_delivery_aggs`` whose latest row is unique, as the original columns."""
-    return extremes.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select("_hi.r.*")
+    return extremes.where(is_unique_delivery()).select("_hi.r.*")
 
 
 def latest_unique_delivery(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the row with the latest ``order_col``.
 
-    Rows equal in every column count once.  When different rows share the latest
-    value, the key is dropped: the largest and the smallest whole row at the latest
-    value differ.  Both aggregates combine map-side, so a hot key never gathers in
+    Rows equal in every column count once.  When different rows share the latest value,
+    the key is dropped.  Both aggregates combine map-side, so a hot key never gathers in
     one task.
     """
     g = df.groupBy(_c(key).alias("_key")).agg(*unique_delivery_aggs(df, order_col))

@@ -25,7 +25,7 @@ def rejects(responses: DataFrame) -> DataFrame:
     one aggregate that finds each response's latest delivery.
     """
     latest = responses.groupBy(F.col("response_id").alias("_key")).agg(*clean.unique_delivery_aggs(responses, "received_at"))
-    conflict = ~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
+    conflict = ~clean.is_unique_delivery()
     items = [F.struct(F.lit(i).alias("item"), F.col("_hi.r")[i].cast("bigint").alias("value"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for i, (lo, hi) in ITEM_SCALES.items()]
     beyond = F.filter(F.array(*items), lambda x: (x["value"] < x["lo"]) | (x["value"] > x["hi"]))
     nothing = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.lit(None).cast("bigint").alias("value"), F.lit(0).alias("lo"), F.lit(0).alias("hi")))

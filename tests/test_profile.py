@@ -147,6 +147,11 @@ def test_latest_unique_delivery(spark):
     assert got == [(1, 10, "a"), (2, 9, "new")]
 
 
+def test_rows_that_swap_a_value_and_a_null_are_different_deliveries(spark):
+    df = spark.createDataFrame([(1, 3, None, "x"), (1, 3, "x", None), (2, 3, None, "x"), (2, 3, None, "x")], "k bigint, t bigint, v string, w string")
+    assert [tuple(r) for r in clean.latest_unique_delivery(df, "k", "t").collect()] == [(2, 3, None, "x")]
+
+
 def test_approx_distinct_within_bound_and_exact_when_small(spark, mid_dir):
     from pryframe.plans.catalog import approx_distinct_counts
     from pryframe.sources.parquet import load_table
