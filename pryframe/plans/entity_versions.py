@@ -10,7 +10,7 @@ from pryframe.sources.parquet import load_table
 from pryframe.sources.workspace import materialize, publish, shared_dir
 
 #: An entity's moments are compared in spans of so many seconds, each on its own.
-SPAN_SECONDS = 3600
+SPAN_SECONDS = 86_400
 
 
 def versions(fetches: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:

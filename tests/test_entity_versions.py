@@ -31,7 +31,7 @@ def _log(spark):
     return spark.createDataFrame(rows, "fetch_id long, resource string, url string, status int, fetched_at timestamp, body string").cache()
 
 
-@pytest.mark.parametrize("span_seconds", [300, 86_400])
+@pytest.mark.parametrize("span_seconds", [300, entity_versions.SPAN_SECONDS])
 def test_versions_equal_the_table_of_every_moment(spark, span_seconds):
     log = _log(spark)
     found = [tuple(r) for r in entity_versions.versions(log, span_seconds).collect()]
