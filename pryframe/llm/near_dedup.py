Near duplicates look up only documents that can meet (op1_near_duplicates, pipeline)

Symptom: the search shuffled 604 MB for 0.10 GB of documents (3,367 MB for 0.51 GB).
Evidence: half of it was all texts, sorted by id again in each of three passes; a quarter was 49 table keys for every document, built twice, though on the 0.51 GB input 94 % of those rows have a half-key that no other document has.
Fix: count the 14 half-keys first, build table rows only from half-keys that repeat, and sort out the texts of those documents once for all passes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1046 -> 797 s, shuffle 4.26 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.90 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4662 -> 2549 s, shuffle 47.38 -> 15.21 GB, spill 0.00 -> 0.00 GB, read 31.93 -> 18.89 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 0.6 GB of input CPU 956 -> 848 s, shuffle 2.02 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 136 MB.

@@ -152,20 +152,35 @@ def _neighbours(percent: int, reach: int, crowded: bool) -> Callable[[Iterator[p
     return neighbours
 
 
-def _candidates(classes: DataFrame, percent: int, reach: int, crowded: bool = False) -> DataFrame:
+def _meeting(classes: DataFrame) -> DataFrame:
+    """The rows that may share a table key with others, and which half-keys they have in common with any (``shared``).
+
+    A table key is made of two half-keys, so it can only repeat if both of them do.
+    """
+    halves = classes.select("doc", F.explode(F.array(*_HALF_KEYS)).alias("half"))
+    repeated = halves.groupBy("half").count().where("count > 1")
+    shared = halves.join(repeated, "half", "left_semi").groupBy("doc").agg(F.collect_set("half").alias("shared"))
+    both = [F.arrays_overlap("shared", F.array(*side)) for side in (_HALF_KEYS[:HALVES], _HALF_KEYS[HALVES:])]
+    return materialize(classes.join(shared, "doc").where(both[0] & both[1]), "meeting")
+
+
+def _candidates(meeting: DataFrame, percent: int, reach: int, crowded: bool = False) -> DataFrame:
     """Table neighbours ``a, b`` of different ``group``, and ``crowded`` documents as ``a, a``."""
     tables = [
-        F.struct(
-            F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
-            # Another half-key in each table, so that every table brings other documents together.
-            F.col(f"p{(i + 1 + j % (HALVES - 1)) % HALVES}").alias("finer"),
+        F.when(
+            F.array_contains("shared", F.col(f"p{i}")) & F.array_contains("shared", F.col(f"q{j}")),
+            F.struct(
+                F.xxhash64(F.lit(i * HALVES + j), f"p{i}", f"q{j}").alias("key"),
+                # Another half-key in each table, so that every table brings other documents together.
+                F.col(f"p{(i + 1 + j % (HALVES - 1)) % HALVES}").alias("finer"),
+            ),
         )
         for i in range(HALVES)
         for j in range(HALVES)
     ]
-    parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(meeting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(
-        classes.select("doc", F.col("n_shingles").alias("size"), "group", *_PARITY, F.inline(F.array(*tables)))
+        meeting.select("doc", F.col("n_shingles").alias("size"), "group", *_PARITY, F.inline(F.array_compact(F.array(*tables))))
         .repartitionByRange(parts, "key", "finer")
         .sortWithinPartitions("key", "finer", "doc")
         .mapInArrow(_neighbours(percent, reach, crowded), "a long, b long")
@@ -299,10 +314,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     form no links and stay (``component_id`` null, ``kept`` true).
 
     Equal sets are merged by a 128-bit digest first, so exact copies, however many, reach
-    the tables as one row.  Within a table key, documents are ordered by a further
-    half-key.  A first pass compares direct neighbours and groups what it links; a second
-    one looks ``REACH`` documents back and compares only those of different groups, as
-    other links would change no group.  Documents that share a key with others out of
+    the tables as one row.  Sets whose half-keys no other set has are left out of the
+    tables, as nothing could meet them there.  Within a table key, documents are ordered
+    by a further half-key.  A first pass compares direct neighbours and groups what it
+    links; a second one looks ``REACH`` documents back and compares only those of
+    different groups, as other links would change no group.  Documents that share a key with others out of
     reach go through a third pass, which finds every link between their groups by the
     rarest shingles of their sets.  Two documents with 85 % in common meet under about
     half of the tables.
@@ -319,15 +335,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         "classes",
     )
 
+    meeting = _meeting(classes)
+    # Every pass reads texts, so the few that it may need are sorted out once.
+    texts = materialize(docs.join(meeting.select(F.col("doc").alias("doc_id")).distinct().hint("merge"), "doc_id"), "texts")
+
     def grouped_by(found: DataFrame) -> DataFrame:
-        return classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
+        return meeting.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
 
-    found = connected_components(_links(docs, _candidates(classes.withColumn("group", F.col("doc")), percent, 1), percent))
+    found = connected_components(_links(texts, _candidates(meeting.withColumn("group", F.col("doc")), percent, 1), percent))
     pairs = _candidates(grouped_by(found), percent, REACH, crowded=True)
-    found = connected_components(_links(docs, pairs.where("a <> b"), percent).union(found.select("node", "component")))
+    found = connected_components(_links(texts, pairs.where("a <> b"), percent).union(found.select("node", "component")))
     crowded = pairs.where("a = b").select(F.col("a").alias("doc_id"))
     if not crowded.isEmpty():
-        found = connected_components(_crowded_links(docs, grouped_by(found), crowded, percent).union(found.select("node", "component")))
+        found = connected_components(_crowded_links(texts, grouped_by(found), crowded, percent).union(found.select("node", "component")))
     grouped = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
         *digest, F.coalesce("component", "doc").alias("component")
     )

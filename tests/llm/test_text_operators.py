@@ -82,6 +82,19 @@ def test_near_duplicates_among_many_variants_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
 
 
+def test_only_documents_that_share_both_half_keys_reach_the_tables(spark):
+    """1 and 2 share a half-key of each collection, 1 and 3 only one, 4 none."""
+    keys = near_dedup._HALF_KEYS
+    rows = [[d, *(100 * d + k for k in range(len(keys)))] for d in (1, 2, 3, 4)]
+    p0, q2, p4 = (1 + keys.index(k) for k in ("p0", "q2", "p4"))
+    rows[1][p0], rows[1][q2], rows[2][p4] = rows[0][p0], rows[0][q2], rows[0][p4]
+    sizes = ", ".join(f"{k} long" for k in ["n_shingles", *near_dedup._PARITY, "group"])
+    classes = spark.createDataFrame([(*r, 9, 0, 0, r[0]) for r in rows], "doc long, " + ", ".join(f"{k} long" for k in keys) + f", {sizes}")
+    meeting = near_dedup._meeting(classes)
+    assert {r["doc"]: set(r["shared"]) for r in meeting.collect()} == {1: {rows[0][p0], rows[0][q2], rows[0][p4]}, 2: {rows[0][p0], rows[0][q2]}}
+    assert {d for pair in near_dedup._candidates(meeting, 85, 1, crowded=True).collect() for d in pair} == {1, 2}
+
+
 def test_repeated_passages_match_every_window(documents, rows):
     last = 2**63 - 1
     first: dict[tuple, int] = {}
