Subscriber cleaning finds the latest snapshots once (signup_cohort_churn)

Symptom: a table of 0.005 GB (255,153 snapshots) took 69 MB of shuffle writes and 97 MB of reads.
Evidence: the latest snapshot per user was worked out twice, 28 MB each, for the ages and for the rows, and the cleaned rows were then shuffled by country (12 MB) before the join turned out small enough to broadcast.
Fix: write the kept snapshots once for all their readers, and write the fill age per country first, so that its size is known when the join is planned; a large one is still joined by a shuffle.
Effect: at 1 GB of input CPU 440 -> 413 s, shuffle 0.69 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 1255 -> 1026 s, shuffle 4.10 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.74 GB, longest task 73 -> 38 s, peak JVM execution memory of a task 218 -> 201 MB; with hot keys, at 1 GB of input CPU 440 -> 374 s, shuffle 0.68 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -164,10 +164,14 @@ def age_fill_values(users: DataFrame) -> DataFrame:
 
 def _clean_from_kept(kept: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows; the columns ``also`` of ``kept`` are passed through."""
-    users = _with_ages(kept)
-    fills = age_fill_values(users).select("country", "fill_age")
+    # The counts per country, the age medians and the rows themselves all read the kept
+    # snapshots, so those are found and written once.
+    columns = ["user_id", "country", "age", "signup_date", "last_active", "plan", "avg_watch_minutes", *also]
+    users = materialize(_with_ages(kept).select(*columns), "subscribers-kept")
     # One row per cleaned country value.  Dirty codes give no proven bound, so no hint:
-    # adaptive execution broadcasts the side once its real size is known.
+    # written first, the table has a known size, and the subscribers are only shuffled by
+    # country if it is too large to broadcast.
+    fills = materialize(age_fill_values(users).select("country", "fill_age"), "age-fills")
     j = users.join(fills, users["country"].eqNullSafe(fills["country"]), "left").drop(fills["country"])
     out = j.select(
         "user_id", "country", "age",

@@ -59,6 +59,15 @@ def test_clean_and_flags(spark):
     assert (f[1]["gender_code"], f[1]["churn_risk"]) == (0, 1)
 
 
+def test_cleaned_rows_are_not_shuffled_again_for_their_ages(spark):
+    """Finding the latest snapshots is the only shuffle that whole rows go through."""
+    rows = [snapshot(1, 1, age=20.0), snapshot(1, 2, age=None), snapshot(2, 1, age=40.0), snapshot(3, 1, age=0.0, country=None), snapshot(3, 1, age=0.0, country=None)]
+    cleaned = subscribers.clean_subscribers(spark.createDataFrame(rows, SCHEMA))
+    assert {r["user_id"]: (r["country"], r["age_filled"]) for r in cleaned.collect()} == {1: ("FR", 40), 2: ("FR", 40), 3: (None, 40)}
+    assert "Exchange hashpartitioning" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert subscribers.clean_subscribers(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def plain_smoothing(xs, alpha):
     s, out = None, []
     for x in xs:
