Resilience quadrants score the responses once (resilience_quadrants)

Symptom: 0.015 GB of survey responses took 159 MB of shuffle.
Evidence: the two medians and the final averages each scored all responses anew, and each time the choice of one delivery per response shuffled 53 MB.
Fix: score once and write the six scores that the medians and averages read.
Effect: at 1 GB of input CPU 358 -> 256 s, shuffle 1.61 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 697 -> 498 s, shuffle 9.67 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.03 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 281 -> 257 s, shuffle 1.61 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -427,7 +427,8 @@ QUADRANT_OUTCOMES = ["Performance", "Learning", "Growth", "WillingnessFuture"]
 
 def resilience_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vulnerable (below both medians) and resilient (at or above both) responses, and their gap."""
-    scores = _scores(spark, data_dir)
+    # Both medians and the groups read the scores, so responses are scored only once.
+    scores = materialize(_scores(spark, data_dir).select("PsychSafety", "TeamCohesion", *QUADRANT_OUTCOMES), "survey-scores")
     meds = clean.global_medians(scores, ["PsychSafety", "TeamCohesion"])
     j = scores.crossJoin(F.broadcast(meds))
     ps, tc = F.col("PsychSafety"), F.col("TeamCohesion")

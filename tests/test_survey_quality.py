@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pryframe.plans import survey_quality
+from pyspark.sql import functions as F
+
+from pryframe.plans import survey, survey_quality
 from pryframe.plans.survey import ITEM_SCALES
 
 T0 = dt.datetime(2025, 1, 1)
@@ -29,6 +31,21 @@ def test_rejects_name_conflicts_and_values_beyond_the_scale(spark):
     assert got == [(1, "SIB1", 99, "out_of_scale"), (1, "TC1", 0, "out_of_scale"), (2, None, None, "conflict")]
 
 
+def test_quadrants_score_the_responses_once(spark, scratch):
+    """Medians are 2.5 for safety and 3 for cohesion; 5 lacks a score, 6 is contradictory, 1 comes twice."""
+    low, high = {"PS1": 1, "PS2": 1, "TC1": 2, "TC2": 2}, {"PS1": 4, "PS2": 4, "TC1": 4, "TC2": 4}
+    rows = [_response(1, **low), _response(1, **low), _response(2, **low, CA1=8), _response(3, **high, CA1=10), _response(4, **high, CA1=None)]
+    rows += [_response(5, PS1=None, TC1=3, TC2=3), _response(6, **low), _response(6, **high)]
+    extra = {"respondent_id": F.lit(1), "team_id": F.lit(1), "wave": F.lit(1)}
+    _table(spark, rows).withColumns(extra).write.parquet(f"{scratch}/survey_responses.parquet")
+    found = survey.resilience_quadrants(spark, scratch)
+    assert {r["grp"]: (r["n"], r["share"], r["Performance"]) for r in found.collect()} == {"vulnerable": (2, 0.4, 7.0), "resilient": (2, 0.4, 10.0), "gap": (0, None, 3.0)}
+    assert not [f for f in found.inputFiles() if scratch in f]
+
+    _table(spark, []).withColumns(extra).write.parquet(f"{scratch}/empty/survey_responses.parquet")
+    assert {r["grp"]: (r["n"], r["share"]) for r in survey.resilience_quadrants(spark, f"{scratch}/empty").collect()} == {"vulnerable": (0, None), "resilient": (0, None), "gap": (0, None)}
+
+
 def test_late_shares_by_channel(spark):
     two = dt.timedelta(days=2)
     rows = [_response(1, channel=" Web "), _response(2, late=two), _response(3, late=two + dt.timedelta(microseconds=1)), _response(4, channel=" "), _response(5, channel=None, late=2 * two)]
