Near duplicates rule out unlike pairs before moving their sets (op1_near_duplicates, pipeline)

Symptom: comparing full shingle sets was the largest shuffle left beside the texts (122 of 331 MB for 0.10 GB of documents).
Evidence: most proposed pairs are far from alike: on 0.51 GB, 165,157 are proposed in the second pass and 5,157 may be near. The 128 parity bits that the tables carry cannot tell for long texts.
Fix: take 1,024 parity bits from each text that may have a near copy and drop the pairs that provably differ too much, then compare full sets as before; repeated half-keys are written first, so a small list of them is not shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1046 -> 797 s, shuffle 4.26 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.90 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4662 -> 2549 s, shuffle 47.38 -> 15.21 GB, spill 0.00 -> 0.00 GB, read 31.93 -> 18.89 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 0.6 GB of input CPU 956 -> 848 s, shuffle 2.02 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 136 MB.

@@ -34,6 +34,9 @@ BUCKETS = 1 << 20
 #: Documents that share a rare shingle are compared in blocks of about so many.
 BLOCK = 1000
 
+#: Longs of parity bits (a power of two) by which pairs are judged before their full sets are compared.
+_PARITY_LONGS = 16
+
 _SLICE_BYTES = 2 << 20
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2 * HALVES, PER_HALF), dtype=np.uint64)
 _HALF_KEYS = [f"{side}{i}" for side in "pq" for i in range(HALVES)]
@@ -94,6 +97,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in columns.items()})
 
 
+def _with_parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with the ``size`` of its shingle set and many more ``parity`` bits than the tables carry."""
+    for rows, texts in slices(batches, "text", _SLICE_BYTES):
+        found, first = shingle_sets(texts, SHINGLE_WORDS)
+        size = np.diff(first)
+        parity = np.zeros((len(texts), _PARITY_LONGS), np.uint64)
+        word = (found >> np.uint64(32)) & np.uint64(_PARITY_LONGS - 1)
+        np.bitwise_xor.at(parity, (np.repeat(np.arange(len(texts)), size), word), np.uint64(1) << (found >> np.uint64(58)))
+        begin = np.arange(len(texts) + 1, dtype=np.int32) * _PARITY_LONGS
+        lists = pa.ListArray.from_arrays(pa.array(begin), pa.array(parity.view(np.int64).ravel()))
+        columns = [rows.column("doc_id"), rows.column("text"), pa.array(size.astype(np.int64)), lists]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "size", "parity"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches, "text", _SLICE_BYTES):
         found, first = shingle_sets(texts, SHINGLE_WORDS)
@@ -158,7 +175,7 @@ def _meeting(classes: DataFrame) -> DataFrame:
     A table key is made of two half-keys, so it can only repeat if both of them do.
     """
     halves = classes.select("doc", F.explode(F.array(*_HALF_KEYS)).alias("half"))
-    repeated = halves.groupBy("half").count().where("count > 1")
+    repeated = materialize(halves.groupBy("half").count().where("count > 1").select("half"), "repeated-halves")
     shared = halves.join(repeated, "half", "left_semi").groupBy("doc").agg(F.collect_set("half").alias("shared"))
     both = [F.arrays_overlap("shared", F.array(*side)) for side in (_HALF_KEYS[:HALVES], _HALF_KEYS[HALVES:])]
     return materialize(classes.join(shared, "doc").where(both[0] & both[1]), "meeting")
@@ -189,9 +206,27 @@ def _candidates(meeting: DataFrame, percent: int, reach: int, crowded: bool = Fa
     )
 
 
-def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _possible(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets may have ``percent`` in common, as they differ in at least as many shingles as parity bits."""
+
+    def about(doc: str) -> DataFrame:
+        return texts.select(F.col("doc_id").alias(doc), F.col("size").alias(f"size_{doc}"), F.col("parity").alias(f"parity_{doc}"))
+
+    bits = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return materialize(
+        pairs.join(about("b"), "b")
+        .join(about("a"), "a")
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        .select("a", "b")
+        .distinct(),
+        "pairs",
+    )
+
+
+def _shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle sets of the ``wanted`` documents."""
-    return materialize(docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+    return materialize(texts.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -206,9 +241,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    pairs = _possible(texts, pairs, percent)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return _confirmed(pairs, _shingles(docs, wanted), percent)
+    return _confirmed(pairs, _shingles(texts, wanted), percent)
 
 
 def _rarest(percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -266,13 +302,13 @@ def _sharing(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return sharing
 
 
-def _crowded_links(docs: DataFrame, classes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+def _crowded_links(texts: DataFrame, classes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
     """All links between ``crowded`` documents of different ``group``, however many share a key.
 
     Alike sets share one of their rarest shingles.  Documents that share one are compared in
     blocks, each pair of blocks on its own, so a common shingle is spread over many tasks.
     """
-    sets = _shingles(docs, crowded)
+    sets = _shingles(texts, crowded)
     buckets = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket")).count().toArrow()
     counts = np.zeros(BUCKETS, np.int32)
     counts[buckets.column("bucket").to_numpy()] = np.minimum(buckets.column("count").to_numpy(), 2**31 - 1)
@@ -291,7 +327,7 @@ def _crowded_links(docs: DataFrame, classes: DataFrame, crowded: DataFrame, perc
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("key", F.xxhash64("shingle", F.least("own", "with"), F.greatest("own", "with")))
         .select("key", "group", "doc", "size", "left", *_PARITY)
-        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
         .sortWithinPartitions("key", "group")
         .mapInArrow(_sharing(percent), "a long, b long")
         .distinct(),
@@ -337,7 +373,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     meeting = _meeting(classes)
     # Every pass reads texts, so the few that it may need are sorted out once.
-    texts = materialize(docs.join(meeting.select(F.col("doc").alias("doc_id")).distinct().hint("merge"), "doc_id"), "texts")
+    wanted = meeting.select(F.col("doc").alias("doc_id")).distinct()
+    texts = materialize(
+        docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_with_parity, "doc_id long, text string, size long, parity array<long>"), "texts"
+    )
 
     def grouped_by(found: DataFrame) -> DataFrame:
         return meeting.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))

@@ -95,6 +95,16 @@ def test_only_documents_that_share_both_half_keys_reach_the_tables(spark):
     assert {d for pair in near_dedup._candidates(meeting, 85, 1, crowded=True).collect() for d in pair} == {1, 2}
 
 
+def test_pairs_of_long_texts_that_differ_much_are_ruled_out_early(spark):
+    """2 has one word of 1 changed; 3 shares half of its words, and 1 comes twice, once without text."""
+    words = [f"w{i}" for i in range(900)]
+    texts = [(1, " ".join(words)), (1, None), (2, " ".join([*words[:-1], "x"])), (3, " ".join(words[:450] + [f"v{i}" for i in range(450)]))]
+    layout = "doc_id long, text string"
+    judged = spark.createDataFrame(texts, layout).mapInArrow(near_dedup._with_parity, f"{layout}, size long, parity array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in near_dedup._possible(judged, pairs, 85).collect()] == [(1, 2)]
+
+
 def test_repeated_passages_match_every_window(documents, rows):
     last = 2**63 - 1
     first: dict[tuple, int] = {}
